@@ -25,8 +25,11 @@ def iso_instant(text: Column) -> Column:
 
 
 def hours_between(start: Column, end: Column) -> Column:
-    """Fractional hours from start to end; negative when end precedes start."""
-    return (F.unix_micros(end) - F.unix_micros(start)).cast("double") / 3.6e9
+    """Fractional hours from start to end; negative when end precedes start.
+
+    Seconds first, then hours, so the double matches ``timedelta.total_seconds() / 3600``.
+    """
+    return (F.unix_micros(end) - F.unix_micros(start)).cast("double") / 1e6 / 3600.0
 
 
 def round_cents_half_even(x: Column) -> Column:

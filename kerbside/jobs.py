@@ -13,11 +13,27 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-
-from kerbside.plans import charging, model_set, script_set
+from pyspark.sql import functions as F
+
+from kerbside.plans import (
+    analytics,
+    approx,
+    audits,
+    capture,
+    charging,
+    clusters,
+    forecast,
+    history,
+    model_set,
+    quality_suites,
+    script_set,
+    zones,
+)
 from kerbside.session import prepare_session
-from kerbside.sources.readers import RawTables
-from kerbside.sources.sinks import LayerStore
+from kerbside.sources import schemas
+from kerbside.sources.readers import RawTables, read_typed
+from kerbside.sources.sinks import LayerStore, write_ndjson
+from kerbside.streaming import streams
 
 
 class Build:
@@ -221,3 +237,437 @@ def mart_charging_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     stg = Build(spark, source_dir).stage_charging()
     df = charging.mart_charging_summary(charging.dim_charging(stg), charging.fact_charging(stg))
     return _recreate(spark, df, "mart_charging_summary")
+
+
+# ---- raw loads, exports and captures ---------------------------------------------
+
+RAW_DESCRIPTIONS = {
+    "raw_garages": "Garage snapshots: one row per garage per scrape and priced parking window.",
+    "raw_places": "Map place fetches: one row per place per fetch.",
+    "raw_tariffs": "Street tariff zones with GeoJSON polygon text and ordered key/value tariffs.",
+}
+
+
+def _load_raw(spark: SparkSession, df: DataFrame, name: str, ddl: str, replace: bool) -> DataFrame:
+    store = LayerStore(spark)
+    store.create_typed("raw", name, ddl, RAW_DESCRIPTIONS[name])
+    return store.load(df, "raw", name, replace)
+
+
+def load_raw_garages(spark: SparkSession, source_dir: str, replace: bool = True) -> DataFrame:
+    """Load garage snapshot files into the typed raw garage table."""
+    return _load_raw(spark, RawTables(spark, source_dir).garages, "raw_garages", schemas.RAW_GARAGES_DDL, replace)
+
+
+def load_raw_places(spark: SparkSession, source_dir: str, replace: bool = True) -> DataFrame:
+    """Load place fetch files into the typed raw place table."""
+    return _load_raw(spark, RawTables(spark, source_dir).places, "raw_places", schemas.RAW_PLACES_DDL, replace)
+
+
+def load_raw_tariffs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create or replace the raw tariff table, key order of every list kept."""
+    return _load_raw(spark, RawTables(spark, source_dir).tariffs, "raw_tariffs", schemas.RAW_TARIFFS_DDL, True)
+
+
+def export_garages_ndjson(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write raw garages as NDJSON (explicit nulls, +01:00 times) and read the
+    written records back as text fields."""
+    folder = output_dir or f"{LayerStore(spark).root}/exports"
+    target, _rows = write_ndjson(RawTables(spark, source_dir).garages, folder)
+    return read_typed(spark, target, schemas.RAW_GARAGES_DDL.replace(" timestamp", " string"), "json")
+
+
+def extract_garage_captures(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Extract garage rows from capture entries, export them as NDJSON and append
+    them to the raw garage table. Returns the extracted rows."""
+    store = LayerStore(spark)
+    extracted = store.publish(capture.extract_garage_captures(RawTables(spark, source_dir).har_entries), "staging", "capture_extract")
+    raw_rows = capture.as_raw_garages(extracted)
+    write_ndjson(raw_rows, output_dir or f"{store.root}/captures", prefix="parkbee_garages")
+    store.create_typed("raw", "raw_garages", schemas.RAW_GARAGES_DDL, RAW_DESCRIPTIONS["raw_garages"])
+    store.load(raw_rows, "raw", "raw_garages", replace=False)
+    return extracted
+
+
+def capture_entry_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return capture.capture_entry_audit(RawTables(spark, source_dir).har_entries)
+
+
+# ---- audits and profiles ----------------------------------------------------------
+
+
+def parking_window_audit(spark: SparkSession, source_dir: str, garage_id: str | None = None) -> DataFrame:
+    """Raw and staged windows of one garage side by side; by default the garage with
+    the most snapshots."""
+    b = Build(spark, source_dir)
+    if garage_id is None:
+        top = b.raw.garages.where(F.col("id").isNotNull()).groupBy("id").count().orderBy(F.desc("count"), "id").first()
+        garage_id = top["id"] if top else ""
+    return audits.parking_window_audit(b.raw.garages, b.stage_garages_v1(), garage_id)
+
+
+def duplicate_place_fetches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.duplicate_place_fetches(RawTables(spark, source_dir).places)
+
+
+def table_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = Build(spark, source_dir)
+    return audits.table_daily_counts(
+        [
+            ("stage_garages", b.stage_garages(), "scrape_datetime_cet"),
+            ("build_fact_garages", b.fact_garages(), "scrape_datetime_cet"),
+            ("stage_places", b.stage_places(), "fetched_at"),
+            ("build_fact_location", b.fact_location(), "scrape_datetime_cet"),
+        ]
+    )
+
+
+def duplicate_dim_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = Build(spark, source_dir)
+    return audits.duplicate_keys(b.dim_garages(), "location_id", "build_dim_garages").unionByName(
+        audits.duplicate_keys(b.dim_location(), "location_id", "build_dim_location")
+    )
+
+
+def orphan_fact_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = Build(spark, source_dir)
+    return audits.orphan_fact_locations(b.fact_location(), b.dim_location())
+
+
+def first_seen_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.first_seen_cohorts(Build(spark, source_dir).dim_garages())
+
+
+def garage_volume_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.garage_volume_profile(RawTables(spark, source_dir).garages)
+
+
+def price_comparison_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = Build(spark, source_dir)
+    return audits.price_comparison_coverage(model_set.mart_price_comparison(b.dim_location(), b.fact_location(), b.fact_tariffs()))
+
+
+def price_trend_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = Build(spark, source_dir)
+    return audits.price_trend_coverage(model_set.mart_price_trend(b.dim_location(), b.fact_location()))
+
+
+def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = Build(spark, source_dir)
+    trend = model_set.mart_price_trend(b.dim_location(), b.fact_location())
+    return audits.reconcile_layers(b.raw.garages, b.fact_garages(), b.dim_garages(), trend)
+
+
+# ---- quality ----------------------------------------------------------------------
+
+
+def _model_tables(b: Build) -> dict[str, DataFrame]:
+    dim, fact = b.dim_location(), b.fact_location()
+    return {
+        "stage_garages": b.stage_garages(),
+        "stage_places": b.stage_places(),
+        "stage_tariffs": b.stage_tariffs(),
+        "build_dim_location": dim,
+        "build_fact_location": fact,
+        "mart_nearest_garage": model_set.mart_nearest_garage(dim, fact),
+        "mart_price_comparison": model_set.mart_price_comparison(dim, fact, b.fact_tariffs()),
+        "mart_price_trend": model_set.mart_price_trend(dim, fact),
+    }
+
+
+def run_model_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the 32 model tests and store the results."""
+    result = quality_suites.run_model_tests(spark, _model_tables(Build(spark, source_dir)))
+    return _publish(spark, result, "audit", "model_test_results")
+
+
+def validate_dim_garages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the garage dimension's expectations and store the result with the run time."""
+    result = quality_suites.validate_dim_garages(spark, Build(spark, source_dir).dim_garages())
+    stored = _publish(spark, result.withColumn("run_time", F.current_timestamp()), "audit", "dim_garages_validation")
+    return stored.drop("run_time")
+
+
+# ---- analytics --------------------------------------------------------------------
+
+
+def garage_hourly_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.garage_hourly_utilization(Build(spark, source_dir).stage_garages())
+
+
+def garage_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.garage_price_changes(Build(spark, source_dir).stage_garages())
+
+
+def city_price_position_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = Build(spark, source_dir)
+    return analytics.city_price_position_daily(b.stage_garages(), b.stage_tariffs())
+
+
+def zone_price_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = Build(spark, source_dir)
+    return analytics.zone_price_summary(b.stage_garages(), b.stage_tariffs())
+
+
+def place_rating_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.place_rating_changes(RawTables(spark, source_dir).places)
+
+
+def garage_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.garage_moves(Build(spark, source_dir).stage_garages())
+
+
+def price_outlier_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.price_outlier_snapshots(Build(spark, source_dir).stage_garages())
+
+
+def stale_garages(spark: SparkSession, source_dir: str, days: float = 7.0) -> DataFrame:
+    return analytics.stale_garages(Build(spark, source_dir).stage_garages(), days)
+
+
+def charging_connector_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.charging_connector_availability(Build(spark, source_dir).stage_places())
+
+
+def weekly_city_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.weekly_city_price_index(Build(spark, source_dir).stage_garages())
+
+
+def garage_availability_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.garage_availability_daily(Build(spark, source_dir).stage_garages())
+
+
+def charging_brand_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.charging_brand_summary(Build(spark, source_dir).stage_places())
+
+
+def nearest_charging_station_per_garage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.nearest_charging_station_per_garage(Build(spark, source_dir).dim_location())
+
+
+def garage_catchment_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = Build(spark, source_dir)
+    return analytics.garage_catchment_demand(model_set.mart_nearest_garage(b.dim_location(), b.fact_location()))
+
+
+def match_places_to_garages(spark: SparkSession, source_dir: str, max_m: float = 100.0) -> DataFrame:
+    b = Build(spark, source_dir)
+    return analytics.match_places_to_garages(b.stage_places(), b.dim_location(), max_m)
+
+
+def places_in_tariff_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = Build(spark, source_dir)
+    return analytics.places_in_tariff_zones(b.stage_places(), b.stage_tariffs())
+
+
+def garage_place_pairs_within_radius(spark: SparkSession, source_dir: str, radius_m: float = 500.0) -> DataFrame:
+    return analytics.garage_place_pairs_within_radius(Build(spark, source_dir).dim_location(), radius_m)
+
+
+def quarantine_invalid_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the quarantined zones apart and the usable zones for loading onward."""
+    raw = RawTables(spark, source_dir).tariffs
+    quarantined = _publish(spark, zones.quarantine_invalid_zones(raw), "staging", "quarantined_zones")
+    _publish(spark, zones.usable_zones(raw), "staging", "usable_tariff_zones")
+    return quarantined
+
+
+def overlapping_tariff_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    return zones.overlapping_tariff_zones(RawTables(spark, source_dir).tariffs)
+
+
+def garage_proximity_clusters(spark: SparkSession, source_dir: str, link_m: float = clusters.LINK_M) -> DataFrame:
+    return clusters.garage_proximity_clusters(Build(spark, source_dir).dim_location(), link_m)
+
+
+def utilization_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train on windows before the cut-off, store the model and the error report,
+    and return the predictions for later windows."""
+    predictions, model, report = forecast.utilization_forecast(Build(spark, source_dir).stage_garages())
+    _publish(spark, model, "models", "utilization_model")
+    _publish(spark, report, "models", "utilization_report")
+    return predictions
+
+
+# ---- approximate ------------------------------------------------------------------
+
+
+def approx_distinct_garages_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_garages_by_day(RawTables(spark, source_dir).garages)
+
+
+def approx_hourly_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_hourly_price_quantiles(Build(spark, source_dir).stage_garages())
+
+
+def approx_demand_terciles(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = Build(spark, source_dir)
+    return approx.approx_demand_terciles(model_set.parking_places_with_demand(b.dim_location(), b.fact_location()))
+
+
+def heavy_hitter_garages(spark: SparkSession, source_dir: str, min_share: float = 0.01) -> DataFrame:
+    return approx.heavy_hitter_garages(RawTables(spark, source_dir).garages, min_share)
+
+
+# ---- merges and history -----------------------------------------------------------
+
+
+def _batches(df: DataFrame, batches: int) -> list[DataFrame]:
+    """Split rows into ``batches`` parts by a hash of the whole row."""
+    if batches <= 1:
+        return [df]
+    part = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(batches))
+    return [df.where(part == i) for i in range(batches)]
+
+
+def merge_snapshots_into_fact(spark: SparkSession, source_dir: str, batches: int = 2) -> DataFrame:
+    """Merge all snapshots into the garage fact, batch by batch."""
+    store = LayerStore(spark)
+    rows = history.fact_batch(Build(spark, source_dir).stage_garages_v1())
+    result = None
+    for part in _batches(rows, batches):
+        result = history.merge_into_fact(LayerStore(spark, store.root), part)
+    return result
+
+
+def upsert_place_dimension(spark: SparkSession, source_dir: str, batches: int = 2) -> DataFrame:
+    """Merge all place fetches into the current-state place dimension, batch by batch."""
+    store = LayerStore(spark)
+    result = None
+    for part in _batches(RawTables(spark, source_dir).places, batches):
+        result = history.upsert_place_dimension(LayerStore(spark, store.root), part)
+    return result
+
+
+def garage_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge all staged snapshots into the versioned garage history."""
+    return history.merge_history(LayerStore(spark), Build(spark, source_dir).stage_garages())
+
+
+# ---- streams ----------------------------------------------------------------------
+
+
+def stream_capture_extraction(spark: SparkSession, source_dir: str, home: str | None = None) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    home = home or streams.stream_home(spark, "capture_extraction", raw.path("har_entries"))
+    streams.start_capture_extraction(spark, raw.path("har_entries"), home)
+    return streams.read_capture_extraction(spark, home)
+
+
+def stream_latest_garage_state(spark: SparkSession, source_dir: str, home: str | None = None) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    home = home or streams.stream_home(spark, "latest_garage_state", raw.path("garages"))
+    streams.start_latest_garage_state(spark, raw.path("garages"), home)
+    return streams.read_latest_garage_state(spark, home)
+
+
+def stream_hourly_utilization_windows(spark: SparkSession, source_dir: str, home: str | None = None) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    home = home or streams.stream_home(spark, "hourly_utilization", raw.path("garages"))
+    streams.start_hourly_utilization(spark, raw.path("garages"), home)
+    return streams.read_hourly_utilization(spark, home)
+
+
+def stream_place_fetch_dedup(spark: SparkSession, source_dir: str, home: str | None = None) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    home = home or streams.stream_home(spark, "place_fetch_dedup", raw.path("places"))
+    streams.start_place_fetch_dedup(spark, raw.path("places"), home)
+    return streams.read_place_fetch_dedup(spark, home)
+
+
+# ---- layer refreshes --------------------------------------------------------------
+
+REFRESH_SCHEMA = "layer string, table_name string, rows bigint"
+
+
+def _run_steps(spark: SparkSession, store: LayerStore, steps) -> tuple[DataFrame, dict[str, DataFrame]]:
+    built: dict[str, DataFrame] = {}
+    counts = []
+    for layer, name, make in steps:
+        table = store.publish_lazy(lambda make=make: make(built), layer, name)
+        built[name] = table
+        counts.append((layer, name, table.count()))
+    return spark.createDataFrame(counts, REFRESH_SCHEMA), built
+
+
+def refresh_model_layers(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
+    """Rebuild the nine model tables layer by layer, each from the stored tables it
+    reads, then run the model tests on them.
+
+    Pass the ``run_id`` of a stopped run to resume it: finished tables are reused.
+    """
+    prepare_session(spark)
+    raw = RawTables(spark, source_dir)
+    store = LayerStore(spark, run_id=run_id)
+    steps = [
+        ("staging", "stage_garages", lambda t: model_set.stage_garages(raw.garages)),
+        ("staging", "stage_places", lambda t: model_set.stage_places(raw.places)),
+        ("staging", "stage_tariffs", lambda t: model_set.stage_tariffs(raw.tariffs)),
+        ("dwh", "build_dim_location", lambda t: model_set.dim_location(t["stage_garages"], t["stage_places"])),
+        ("dwh", "build_fact_location", lambda t: model_set.fact_location(t["stage_garages"], t["stage_places"])),
+        ("dwh", "build_fact_tariffs", lambda t: model_set.fact_tariffs(t["stage_tariffs"])),
+        (
+            "datamart",
+            "mart_price_comparison",
+            lambda t: model_set.mart_price_comparison(t["build_dim_location"], t["build_fact_location"], t["build_fact_tariffs"]),
+        ),
+        ("datamart", "mart_nearest_garage", lambda t: model_set.mart_nearest_garage(t["build_dim_location"], t["build_fact_location"])),
+        (
+            "datamart",
+            "mart_points_of_interest",
+            lambda t: model_set.mart_points_of_interest(t["build_dim_location"], t["build_fact_location"]),
+        ),
+    ]
+    counts, built = _run_steps(spark, store, steps)
+    tables = dict(built)
+    tables["mart_price_trend"] = model_set.mart_price_trend(built["build_dim_location"], built["build_fact_location"])
+    store.publish_lazy(lambda: quality_suites.run_model_tests(spark, tables), "audit", "model_test_results")
+    return counts
+
+
+def refresh_script_layers(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
+    """Rebuild the script-set tables layer by layer; resumable by ``run_id``."""
+    prepare_session(spark)
+    raw = RawTables(spark, source_dir)
+    store = LayerStore(spark, run_id=run_id)
+    steps = [
+        ("staging", "stage_garages_v1", lambda t: script_set.stage_garages_v1(raw.garages)),
+        ("staging", "stage_parking_candidates", lambda t: script_set.stage_parking_candidates(raw.places)),
+        ("staging", "stage_tariffs", lambda t: model_set.stage_tariffs(raw.tariffs)),
+        ("staging", "garage_zone_prices", lambda t: script_set.garage_zone_prices(t["stage_garages_v1"], t["stage_tariffs"])),
+        ("dwh", "build_dim_garages", lambda t: script_set.dim_garages(t["stage_garages_v1"])),
+        ("dwh", "build_dim_places", lambda t: script_set.dim_places(t["stage_parking_candidates"])),
+        ("dwh", "build_fact_garages", lambda t: script_set.fact_garages(t["stage_garages_v1"])),
+        ("dwh", "build_fact_parking_candidates", lambda t: script_set.fact_parking_candidates(t["stage_parking_candidates"])),
+        ("dwh", "build_fact_tariffs", lambda t: model_set.fact_tariffs(t["stage_tariffs"])),
+        (
+            "datamart",
+            "mart_price_comparison_v1",
+            lambda t: script_set.mart_price_comparison_v1(t["build_dim_garages"], t["build_fact_garages"], t["build_fact_tariffs"]),
+        ),
+        (
+            "datamart",
+            "mart_nearest_garage_v1",
+            lambda t: script_set.mart_nearest_garage_v1(t["build_dim_garages"], t["build_dim_places"], t["build_fact_parking_candidates"]),
+        ),
+    ]
+    counts, _ = _run_steps(spark, store, steps)
+    return counts
+
+
+def refresh_charging_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drop and recreate the four charging-star tables, in order, in one database."""
+    prepare_session(spark)
+    raw = RawTables(spark, source_dir)
+    store = LayerStore(spark)
+    stg = store.recreate(charging.stage_charging(raw.places), CHARGING_DB, "stage_charging")
+    fact = store.recreate(charging.fact_charging(stg), CHARGING_DB, "build_fact_charging")
+    dim = store.recreate(charging.dim_charging(stg), CHARGING_DB, "build_dim_charging")
+    mart = store.recreate(charging.mart_charging_summary(dim, fact), CHARGING_DB, "mart_charging_summary")
+    counts = [
+        ("staging", "stage_charging", stg.count()),
+        ("dwh", "build_fact_charging", fact.count()),
+        ("dwh", "build_dim_charging", dim.count()),
+        ("datamart", "mart_charging_summary", mart.count()),
+    ]
+    return spark.createDataFrame(counts, REFRESH_SCHEMA)

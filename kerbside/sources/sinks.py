@@ -114,6 +114,14 @@ class LayerStore:
         self._point_table(layer, name, path)
         return self.table(layer, name)
 
+    def publish_lazy(self, make, layer: str, name: str) -> DataFrame:
+        """Like ``publish``, but builds the DataFrame only if this run has not
+        already finished the table, so a resumed run skips finished tables."""
+        if self.is_finished(layer, name):
+            self._point_table(layer, name, self.version_dir(layer, name))
+            return self.table(layer, name)
+        return self.publish(make(), layer, name)
+
     def recreate(self, df: DataFrame, layer: str, name: str, database: str | None = None) -> DataFrame:
         """Drop the table if present, then create it anew from ``df``."""
         db = database or layer
