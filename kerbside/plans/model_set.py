@@ -398,3 +398,152 @@ def mart_price_trend(dim: DataFrame, fact: DataFrame) -> DataFrame:
         times.utc_hour(F.col("parking_from_cet")).alias("parking_from_hour"),
         "hourly_price",
     )
+
+
+# Reference SQL (DuckDB) over the raw inputs registered as views under their file
+# names; times are compared as UTC wall-clock values.
+
+STAGE_GARAGES_SQL = """
+SELECT 'parkbee' AS platform,
+       'parkbee|' || id AS location_id,
+       name, latitude, longitude,
+       address.city AS city, address.country AS country,
+       pricingAndAvailability.pricing.cost AS price_cost,
+       pricingAndAvailability.pricing.currency AS price_currency,
+       pricingAndAvailability.availability.availableSpaces AS available_spaces,
+       pricingAndAvailability.availability.totalSpaces AS total_spaces,
+       CASE WHEN pricingAndAvailability.availability.totalSpaces > 0
+            THEN (pricingAndAvailability.availability.totalSpaces - pricingAndAvailability.availability.availableSpaces)::DOUBLE
+                 / pricingAndAvailability.availability.totalSpaces END AS utilization_rate,
+       timezone('UTC', scrape_datetime) AS scrape_datetime_cet,
+       timezone('UTC', parking_from) AS parking_from_cet,
+       timezone('UTC', parking_to) AS parking_to_cet,
+       hour(timezone('UTC', parking_from))::BIGINT AS parking_from_hour,
+       hour(timezone('UTC', parking_to))::BIGINT AS parking_to_hour,
+       strftime(timezone('UTC', parking_from), '%a') AS parking_from_weekday,
+       parking_duration_hours,
+       pricingAndAvailability.pricing.cost / nullif(parking_duration_hours, 0) AS hourly_price
+FROM garage_snapshots
+WHERE id IS NOT NULL
+"""
+
+STAGE_PLACES_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY place_id
+    ORDER BY fetched_at DESC, user_ratings_total DESC NULLS LAST, name DESC NULLS LAST,
+             address DESC NULLS LAST, lat DESC NULLS LAST, lng DESC NULLS LAST, types DESC NULLS LAST,
+             rating DESC NULLS LAST, google_maps_url DESC NULLS LAST, search_keyword DESC NULLS LAST,
+             search_radius_m DESC NULLS LAST, connector_type DESC NULLS LAST, power_kw DESC NULLS LAST,
+             available_count DESC NULLS LAST, total_count DESC NULLS LAST, charging_info_raw DESC NULLS LAST,
+             is_parking DESC NULLS LAST, parking_address DESC NULLS LAST, parking_summary DESC NULLS LAST,
+             parking_types_raw DESC NULLS LAST) AS rn
+  FROM place_fetches
+), latest AS (
+  SELECT *, string_split(types, ',')[1] AS primary_type FROM ranked WHERE rn = 1
+)
+SELECT 'google' AS platform, 'google|' || place_id AS location_id, name, address, lat, lng,
+       CASE WHEN lng BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
+            THEN {'lng': lng, 'lat': lat} END AS geom,
+       primary_type, types,
+       CASE WHEN contains(lower(name), 'parkbee') THEN 'parking_parkbee'
+            WHEN primary_type = 'parking' THEN 'parking'
+            WHEN lower(name) LIKE '%charging%station%' OR contains(lower(name), 'recharge')
+                 OR primary_type = 'oplaadpunt' THEN 'charging station'
+            WHEN contains(primary_type, 'store') THEN 'store'
+            WHEN contains(primary_type, 'office') OR contains(primary_type, 'company')
+                 OR primary_type IN ('real_estate_agency', 'plumber', 'accounting', 'finance', 'bank', 'lawyer',
+                                     'general_contractor', 'insurance_agency', 'point_of_interest')
+                 OR contains(types, 'finance') THEN 'office'
+            ELSE 'other' END AS location_type,
+       rating, user_ratings_total, google_maps_url, search_keyword, search_radius_m,
+       connector_type, power_kw, available_count, total_count, charging_info_raw,
+       parking_address, parking_summary, parking_types_raw, timezone('UTC', fetched_at) AS fetched_at
+FROM latest
+"""
+
+BUILD_DIM_LOCATION_SQL = f"""
+WITH g AS ({STAGE_GARAGES_SQL}), p AS ({STAGE_PLACES_SQL}),
+seen AS (
+  SELECT location_id, date_trunc('day', min(scrape_datetime_cet)) AS first_seen_date,
+         date_trunc('day', max(scrape_datetime_cet)) AS last_seen_date
+  FROM g GROUP BY location_id
+), latest AS (
+  SELECT g.* FROM g JOIN (SELECT location_id, max(scrape_datetime_cet) AS m FROM g GROUP BY location_id) x
+    ON g.location_id = x.location_id AND g.scrape_datetime_cet = x.m
+)
+SELECT l.platform, l.location_id, l.location_id AS external_id, l.country, l.city, l.name,
+       NULL::VARCHAR AS address, NULL::VARCHAR AS primary_type, 'parking' AS location_type,
+       l.latitude, l.longitude, NULL::VARCHAR AS url,
+       CASE WHEN l.longitude BETWEEN -180 AND 180 AND l.latitude BETWEEN -90 AND 90
+            THEN {{'lng': l.longitude, 'lat': l.latitude}} END AS geom,
+       s.first_seen_date::TIMESTAMP AS first_seen_date, s.last_seen_date::TIMESTAMP AS last_seen_date
+FROM latest l JOIN seen s ON l.location_id = s.location_id
+UNION ALL
+SELECT platform, location_id, location_id, NULL, NULL, name, address, primary_type, location_type,
+       lat, lng, google_maps_url, geom, fetched_at, fetched_at
+FROM p
+"""
+
+BUILD_FACT_LOCATION_SQL = f"""
+WITH g AS ({STAGE_GARAGES_SQL}), p AS ({STAGE_PLACES_SQL})
+SELECT location_id, scrape_datetime_cet, parking_from_cet, parking_from_weekday,
+       total_spaces::DOUBLE AS total_spaces, available_spaces::DOUBLE AS available_spaces,
+       utilization_rate, hourly_price, NULL::DOUBLE AS avg_rating, NULL::BIGINT AS ratings
+FROM g
+UNION ALL
+SELECT location_id, fetched_at, NULL::TIMESTAMP, NULL::VARCHAR, total_count, available_count,
+       CASE WHEN total_count > 0 THEN (total_count - available_count) / total_count END,
+       NULL::DOUBLE, rating, user_ratings_total
+FROM p
+"""
+
+MART_PRICE_TREND_SQL = f"""
+WITH d AS ({BUILD_DIM_LOCATION_SQL}), f AS ({BUILD_FACT_LOCATION_SQL})
+SELECT d.country, d.city, d.name, f.location_id, f.parking_from_cet,
+       f.parking_from_cet::DATE AS parking_date, hour(f.parking_from_cet)::BIGINT AS parking_from_hour,
+       f.hourly_price
+FROM f JOIN d ON f.location_id = d.location_id
+WHERE d.platform = 'parkbee'
+"""
+
+MART_NEAREST_GARAGE_SQL = f"""
+WITH d AS ({BUILD_DIM_LOCATION_SQL}), f AS ({BUILD_FACT_LOCATION_SQL}),
+places AS (
+  SELECT f.location_id, d.name, d.address, d.primary_type, d.latitude, d.longitude, d.url, d.geom,
+         f.avg_rating, f.ratings, (f.ratings + coalesce(f.avg_rating * 10, 0))::DOUBLE AS demand_score
+  FROM f JOIN d ON f.location_id = d.location_id
+  WHERE d.platform = 'google' AND contains(lower(d.primary_type), 'parking')
+), tiles AS (
+  SELECT *, ntile(3) OVER (ORDER BY demand_score DESC NULLS LAST, location_id) AS bucket FROM places
+), garages AS (
+  SELECT * FROM d WHERE platform = 'parkbee' AND geom IS NOT NULL
+), pairs AS (
+  SELECT t.location_id, g.location_id AS g_id, g.name AS g_name, g.city AS g_city, g.country AS g_country,
+         g.latitude AS g_lat, g.longitude AS g_lng,
+         2 * 6371008.8 * asin(sqrt(least(1.0,
+            pow(sin(radians(g.geom.lat - t.geom.lat) / 2), 2)
+            + cos(radians(t.geom.lat)) * cos(radians(g.geom.lat)) * pow(sin(radians(g.geom.lng - t.geom.lng) / 2), 2)))) AS dist
+  FROM tiles t, garages g WHERE t.geom IS NOT NULL
+), best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY location_id
+      ORDER BY dist, g_id, g_name NULLS FIRST, g_city NULLS FIRST, g_country NULLS FIRST, g_lat NULLS FIRST, g_lng NULLS FIRST) AS rn
+    FROM pairs) WHERE rn = 1
+)
+SELECT t.location_id, t.name AS google_place_name, t.address AS google_place_address, t.primary_type,
+       t.latitude AS google_lat, t.longitude AS google_lng, t.url, t.avg_rating AS google_rating,
+       t.ratings AS google_reviews, t.demand_score,
+       CASE WHEN t.name IN ('Parkeergarage De Opgang', 'Markenhoven', 'Parking Panorama', 'Parking Place Eugène Flagey')
+            THEN 'High - Recommended' WHEN t.bucket = 1 THEN 'High' WHEN t.bucket = 2 THEN 'Medium' ELSE 'Low' END
+         AS demand_category,
+       b.g_id AS parkbee_location_id, b.g_name AS parkbee_name, b.g_city AS parkbee_city,
+       b.g_country AS parkbee_country, b.g_lat AS parkbee_lat, b.g_lng AS parkbee_lng,
+       b.dist AS distance_meters, b.dist / 1000 AS distance_km,
+       CASE WHEN b.dist <= 100 THEN '0–100m (Very Close)' WHEN b.dist <= 300 THEN '100–300m (Close)'
+            WHEN b.dist <= 500 THEN '300–500m (Walkable)' WHEN b.dist <= 1000 THEN '0.5–1 km (Slightly Far)'
+            ELSE '> 1 km (Far)' END AS distance_category,
+       CASE WHEN contains(lower(t.name), 'parkbee') THEN 'Yes' ELSE 'No' END AS on_parkbee
+FROM tiles t LEFT JOIN best b ON t.location_id = b.location_id
+WHERE EXISTS (SELECT 1 FROM garages)
+"""
