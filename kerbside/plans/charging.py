@@ -57,3 +57,31 @@ def mart_charging_summary(dim: DataFrame, fact: DataFrame) -> DataFrame:
     return summary.withColumn(
         "average_rating", F.round(F.try_divide(F.col("rating"), F.col("user_ratings_total").cast("double")), 1)
     )
+
+
+# Reference SQL (DuckDB) over the raw inputs registered as views under their file names.
+
+STAGE_CHARGING_SQL = """
+SELECT p.place_id, timezone('UTC', p.fetched_at)::DATE AS fetched_at, p.name,
+       CASE WHEN lower(p.name) LIKE '%charging%station%' THEN string_split(p.name, ' ')[1] END AS brand,
+       p.address, p.lat, p.lng, p.google_maps_url, p.search_keyword, p.search_radius_m, p.types, p.rating,
+       p.user_ratings_total
+FROM place_fetches p
+JOIN (SELECT place_id, max(fetched_at) AS m FROM place_fetches GROUP BY place_id) x
+  ON p.place_id = x.place_id AND p.fetched_at = x.m
+"""
+
+BUILD_FACT_CHARGING_SQL = f"SELECT place_id, rating, user_ratings_total FROM ({STAGE_CHARGING_SQL})"
+
+BUILD_DIM_CHARGING_SQL = f"""
+SELECT place_id, fetched_at, name, brand, address, lat, lng, google_maps_url, search_keyword, types
+FROM ({STAGE_CHARGING_SQL})
+"""
+
+MART_CHARGING_SUMMARY_SQL = f"""
+SELECT d.search_keyword, count(DISTINCT d.place_id)::BIGINT AS places, sum(f.rating) AS rating,
+       sum(f.user_ratings_total)::BIGINT AS user_ratings_total,
+       round(sum(f.rating) / nullif(sum(f.user_ratings_total), 0), 1) AS average_rating
+FROM ({BUILD_DIM_CHARGING_SQL}) d JOIN ({BUILD_FACT_CHARGING_SQL}) f ON d.place_id = f.place_id
+GROUP BY d.search_keyword
+"""

@@ -230,3 +230,76 @@ def garage_zone_prices(stg: DataFrame, stg_tariffs: DataFrame, low: float = 0.8,
         ),
         labels.price_band(F.col("price_cost"), F.col("hourly_rate"), low, high).alias("price_position"),
     )
+
+
+# Reference SQL (DuckDB) over the raw inputs registered as views under their file
+# names; times are compared as UTC wall-clock values.
+
+STAGE_GARAGES_V1_SQL = """
+SELECT id AS location_id, name, latitude, longitude,
+       address.city AS city, address.country AS country,
+       pricingAndAvailability.pricing.cost AS price_cost,
+       pricingAndAvailability.pricing.currency AS price_currency,
+       pricingAndAvailability.availability.availableSpaces AS available_spaces,
+       pricingAndAvailability.availability.totalSpaces AS total_spaces,
+       timezone('UTC', scrape_datetime) AS scrape_datetime_cet,
+       timezone('UTC', parking_from) AS parking_from_cet,
+       timezone('UTC', parking_to) AS parking_to_cet,
+       parking_duration_hours, hourly_price
+FROM garage_snapshots
+WHERE id IS NOT NULL
+"""
+
+BUILD_FACT_GARAGES_SQL = f"""
+SELECT location_id, scrape_datetime_cet, parking_from_cet, parking_to_cet, price_cost, parking_duration_hours,
+       price_cost / nullif(parking_duration_hours, 0) AS hourly_price, available_spaces, total_spaces,
+       CASE WHEN total_spaces > 0 THEN (total_spaces - available_spaces)::DOUBLE / total_spaces END AS utilization_rate
+FROM ({STAGE_GARAGES_V1_SQL})
+"""
+
+BUILD_DIM_GARAGES_SQL = f"""
+WITH s AS ({STAGE_GARAGES_V1_SQL}),
+seen AS (
+  SELECT location_id, date_trunc('day', min(scrape_datetime_cet))::TIMESTAMP AS first_seen_date,
+         date_trunc('day', max(scrape_datetime_cet))::TIMESTAMP AS last_seen_date
+  FROM s GROUP BY location_id
+)
+SELECT s.location_id, s.country, s.city, s.name, s.latitude, s.longitude,
+       CASE WHEN s.longitude BETWEEN -180 AND 180 AND s.latitude BETWEEN -90 AND 90
+            THEN {{'lng': s.longitude, 'lat': s.latitude}} END AS geom,
+       seen.first_seen_date, seen.last_seen_date
+FROM s JOIN (SELECT location_id, max(scrape_datetime_cet) AS m FROM s GROUP BY location_id) x
+  ON s.location_id = x.location_id AND s.scrape_datetime_cet = x.m
+JOIN seen ON s.location_id = seen.location_id
+"""
+
+STAGE_PARKING_CANDIDATES_SQL = """
+WITH rows AS (
+  SELECT place_id, name, address, lat, lng,
+         CASE WHEN lng BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 THEN {'lng': lng, 'lat': lat} END AS geom,
+         types, rating, user_ratings_total, timezone('UTC', fetched_at) AS fetched_at, google_maps_url,
+         user_ratings_total * rating AS demand_score
+  FROM place_fetches
+  WHERE contains(lower(types), 'parking')
+), tiled AS (
+  SELECT *, ntile(5) OVER (ORDER BY demand_score DESC NULLS LAST, fetched_at, place_id)::BIGINT AS demand_bucket
+  FROM rows
+)
+SELECT *, CASE WHEN name IN ('Parkeergarage De Opgang', 'Markenhoven', 'Parking Panorama', 'Parking Place Eugène Flagey')
+                    THEN 'High - Recommended'
+               WHEN demand_bucket = 1 THEN 'High' WHEN demand_bucket IN (2, 3) THEN 'Medium' ELSE 'Low' END
+            AS demand_category
+FROM tiled
+"""
+
+BUILD_DIM_PLACES_SQL = f"""
+SELECT place_id, name, address, lat, lng, google_maps_url,
+       CASE WHEN lng BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 THEN {{'lng': lng, 'lat': lat}} END AS geom,
+       min(fetched_at) AS first_seen_date, max(fetched_at) AS last_seen_date
+FROM ({STAGE_PARKING_CANDIDATES_SQL})
+GROUP BY place_id, name, address, lat, lng, google_maps_url
+"""
+
+BUILD_FACT_PARKING_CANDIDATES_SQL = f"""
+SELECT place_id, rating, user_ratings_total, demand_score, demand_category FROM ({STAGE_PARKING_CANDIDATES_SQL})
+"""
