@@ -5,8 +5,8 @@
   box touches. A point has one cell, so no pair can appear twice.
 * ``nearest``: the exact nearest target of every query point, with no distance
   cap. A radius join finds the best target within r, which is the true nearest;
-  queries without a match retry with a four times larger radius until the radius
-  spans the globe.
+  queries without a match retry with an eight times larger radius until the
+  radius spans the globe.
 * ``zone_matches``: points strictly inside zone polygons. Each zone's bounding box
   is cut into cells; points join on their one cell, then the ray-casting test runs
   on the candidates only, once per distinct geometry.
@@ -107,8 +107,8 @@ def nearest(
     target_key: str,
     target_xy: tuple[str, str],
     target_payload: list[str],
-    start_radius_m: float = 250.0,
-    growth: float = 4.0,
+    start_radius_m: float = 500.0,
+    growth: float = 8.0,
 ) -> DataFrame:
     """For each query with coordinates, its nearest target.
 
@@ -123,19 +123,21 @@ def nearest(
     tgt = targets.where(F.col(tx).isNotNull() & F.col(ty).isNotNull()).select(target_key, tx, ty, *target_payload)
     qx, qy = query_xy
     remaining = queries.where(F.col(qx).isNotNull() & F.col(qy).isNotNull()).select(query_key, qx, qy)
+    # Every round joins against all targets: build them once.
+    tgt = tgt.checkpoint(eager=True)
     if tgt.isEmpty():
         return _empty_nearest(remaining, tgt, query_key, target_key, target_payload)
-    remaining = remaining.checkpoint(eager=True)
     found: list[DataFrame] = []
     radius = start_radius_m
     while True:
         pairs = radius_pairs(remaining, tgt, radius, (qx, qy), (tx, ty), "distance_m")
         ranked = F.struct(F.col("distance_m"), F.col(target_key), *[F.col(c) for c in target_payload])
-        best = pairs.groupBy(query_key).agg(F.min(ranked).alias("_best"))
-        best = best.select(query_key, "_best.*").checkpoint(eager=True)
+        # Matches of this round are small (one row per query) and reused twice: cached.
+        best = pairs.groupBy(query_key).agg(F.min(ranked).alias("_best")).select(query_key, "_best.*").cache()
         found.append(best)
         if radius >= HALF_CIRCUMFERENCE_M:
             break
+        # The queries still open cut the lineage before the next, wider round.
         remaining = remaining.join(best.select(query_key), query_key, "left_anti").checkpoint(eager=True)
         if remaining.isEmpty():
             break
