@@ -65,8 +65,8 @@ def apply_tables(rows: DataFrame, tables: list[DataFrame], out: str) -> DataFram
         if keys:
             scored = scored.join(t, keys, "left")
         else:
-            # The overall estimate is a single row: a fixed size, broadcast.
-            scored = scored.join(F.broadcast(t), how="left")
+            # The overall estimate is one value: a scalar subquery.
+            scored = scored.withColumn(f"_est{i}", t.select(f"_est{i}").scalar())
     est = F.coalesce(*[F.col(f"_est{i}") for i in range(len(LEVELS))])
     clamped = F.least(F.greatest(est, F.lit(0.0)), F.lit(1.0))
     return scored.withColumn(out, clamped).drop(*[f"_est{i}" for i in range(len(LEVELS))])
