@@ -11,7 +11,14 @@ from kerbside.functions import geo, labels, times
 from kerbside.operators.quantiles import exact_median, exact_quantiles
 from kerbside.operators.sequence import with_previous
 from kerbside.operators.spatial import left_zone_join, nearest, radius_pairs, zone_matches
-from kerbside.plans.model_set import GARAGE_PLATFORM, PLACE_PLATFORM
+from kerbside.plans.model_set import (
+    BUILD_DIM_LOCATION_SQL,
+    GARAGE_PLATFORM,
+    MART_NEAREST_GARAGE_SQL,
+    PLACE_PLATFORM,
+    STAGE_GARAGES_SQL,
+    STAGE_PLACES_SQL,
+)
 
 HIGH_DEMAND = ["High", "High - Recommended"]
 
@@ -306,3 +313,169 @@ def garage_place_pairs_within_radius(dim: DataFrame, radius_m: float = 500.0) ->
     )
     pairs = radius_pairs(garages, places, radius_m, ("_gx", "_gy"), ("_px", "_py"), "distance_meters")
     return pairs.select("garage_location_id", "place_location_id", "place_location_type", "distance_meters")
+
+
+# Reference SQL (DuckDB) over the raw inputs registered as views under their file
+# names; staged tables are rebuilt inline from the model set's reference SQL.
+
+_HAVERSINE = """2 * 6371008.8 * asin(sqrt(least(1.0,
+    pow(sin(radians({lat2} - {lat1}) / 2), 2)
+    + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lng2} - {lng1}) / 2), 2))))"""
+
+
+def _hav(lng1: str, lat1: str, lng2: str, lat2: str) -> str:
+    return _HAVERSINE.format(lng1=lng1, lat1=lat1, lng2=lng2, lat2=lat2)
+
+
+GARAGE_HOURLY_UTILIZATION_SQL = f"""
+SELECT location_id, parking_from_weekday, parking_from_hour, count(*)::BIGINT AS snapshots,
+       avg(utilization_rate) AS avg_utilization, max(utilization_rate) AS max_utilization
+FROM (SELECT DISTINCT * FROM ({STAGE_GARAGES_SQL})
+      WHERE parking_from_cet IS NOT NULL AND utilization_rate BETWEEN 0 AND 1)
+GROUP BY ALL
+"""
+
+GARAGE_PRICE_CHANGES_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT location_id, scrape_datetime_cet, parking_from_cet, parking_duration_hours, hourly_price
+  FROM ({STAGE_GARAGES_SQL})
+  WHERE location_id IS NOT NULL AND scrape_datetime_cet IS NOT NULL AND parking_from_cet IS NOT NULL
+    AND parking_duration_hours IS NOT NULL AND hourly_price IS NOT NULL
+), s AS (
+  SELECT *, lag(hourly_price) OVER (PARTITION BY location_id, parking_duration_hours
+                                    ORDER BY scrape_datetime_cet, parking_from_cet, hourly_price) AS prev
+  FROM r
+)
+SELECT location_id, parking_duration_hours, scrape_datetime_cet AS changed_at, prev AS old_price, hourly_price AS new_price
+FROM s WHERE prev IS NOT NULL AND prev <> hourly_price
+"""
+
+PLACE_RATING_CHANGES_SQL = """
+WITH f AS (
+  SELECT *, row_number() OVER (PARTITION BY place_id ORDER BY fetched_at, user_ratings_total DESC NULLS LAST, rating DESC NULLS LAST) AS a,
+            row_number() OVER (PARTITION BY place_id ORDER BY fetched_at DESC, user_ratings_total DESC NULLS LAST, rating DESC NULLS LAST) AS z,
+            count(DISTINCT fetched_at) OVER (PARTITION BY place_id) AS n
+  FROM place_fetches
+)
+SELECT x.place_id, timezone('UTC', x.fetched_at) AS first_fetched_at, timezone('UTC', y.fetched_at) AS last_fetched_at,
+       x.rating AS rating_first, y.rating AS rating_last, x.user_ratings_total AS reviews_first,
+       y.user_ratings_total AS reviews_last, y.user_ratings_total - x.user_ratings_total AS reviews_gained
+FROM f x JOIN f y ON x.place_id = y.place_id AND x.a = 1 AND y.z = 1
+WHERE x.n >= 2
+"""
+
+STALE_GARAGES_SQL = f"""
+WITH s AS (SELECT * FROM ({STAGE_GARAGES_SQL}) WHERE scrape_datetime_cet IS NOT NULL),
+t AS (SELECT max(scrape_datetime_cet) AS t FROM s),
+g AS (SELECT location_id, max(scrape_datetime_cet) AS last_seen, count(*)::BIGINT AS snapshots FROM s GROUP BY location_id)
+SELECT location_id, last_seen, snapshots, (epoch_us(t.t) - epoch_us(last_seen)) / 8.64e10 AS days_since
+FROM g, t WHERE (epoch_us(t.t) - epoch_us(last_seen)) / 8.64e10 > 7
+"""
+
+CHARGING_CONNECTOR_AVAILABILITY_SQL = f"""
+SELECT connector_type, count(*)::BIGINT AS stations, coalesce(sum(total_count), 0) AS connectors,
+       sum(CASE WHEN available_count IS NOT NULL AND total_count IS NOT NULL THEN available_count END)
+         / nullif(sum(CASE WHEN available_count IS NOT NULL AND total_count IS NOT NULL THEN total_count END), 0) AS free_share,
+       avg(power_kw) AS avg_power_kw
+FROM ({STAGE_PLACES_SQL}) WHERE connector_type IS NOT NULL GROUP BY connector_type
+"""
+
+WEEKLY_CITY_PRICE_INDEX_SQL = f"""
+WITH r AS (
+  SELECT city, date_trunc('week', scrape_datetime_cet)::DATE AS week_start, location_id, hourly_price
+  FROM ({STAGE_GARAGES_SQL}) WHERE scrape_datetime_cet IS NOT NULL AND hourly_price BETWEEN 0 AND 20
+), o AS (
+  SELECT *, row_number() OVER (PARTITION BY city, week_start ORDER BY hourly_price) AS pos,
+            count(*) OVER (PARTITION BY city, week_start) AS n
+  FROM r
+)
+SELECT city, week_start, count(*)::BIGINT AS snapshots, count(DISTINCT location_id)::BIGINT AS garages,
+       median(hourly_price) AS median_price,
+       max(CASE WHEN pos = greatest(ceil(0.9 * n), 1) THEN hourly_price END) AS p90_price
+FROM o GROUP BY city, week_start
+"""
+
+GARAGE_AVAILABILITY_DAILY_SQL = f"""
+SELECT location_id, scrape_datetime_cet::DATE AS scrape_date, count(*)::BIGINT AS snapshots,
+       min(available_spaces) AS min_available, max(available_spaces) AS max_available,
+       avg(available_spaces) AS avg_available,
+       count(*) FILTER (WHERE available_spaces = 0 AND total_spaces > 0)::BIGINT AS full_snapshots
+FROM ({STAGE_GARAGES_SQL}) WHERE location_id IS NOT NULL AND scrape_datetime_cet IS NOT NULL
+GROUP BY ALL
+"""
+
+CHARGING_BRAND_SUMMARY_SQL = f"""
+SELECT CASE WHEN lower(name) LIKE '%charging%station%' THEN string_split(name, ' ')[1] END AS brand,
+       count(*)::BIGINT AS stations, count(rating)::BIGINT AS rated_stations, avg(rating) AS avg_rating,
+       coalesce(sum(user_ratings_total), 0)::BIGINT AS reviews, coalesce(sum(total_count), 0) AS total_connectors
+FROM ({STAGE_PLACES_SQL}) WHERE location_type = 'charging station' GROUP BY 1
+"""
+
+GARAGE_MOVES_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT location_id, latitude, longitude FROM ({STAGE_GARAGES_SQL})
+  WHERE location_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+)
+SELECT a.location_id, count(DISTINCT (a.latitude, a.longitude))::BIGINT AS positions,
+       max({_hav('a.longitude', 'a.latitude', 'b.longitude', 'b.latitude')}) AS max_shift_m
+FROM p a JOIN p b ON a.location_id = b.location_id
+GROUP BY a.location_id HAVING count(DISTINCT (a.latitude, a.longitude)) >= 2
+"""
+
+PRICE_OUTLIER_SNAPSHOTS_SQL = f"""
+WITH r AS (SELECT * FROM ({STAGE_GARAGES_SQL}) WHERE location_id IS NOT NULL AND hourly_price IS NOT NULL),
+m AS (SELECT location_id, median(hourly_price) AS median_price FROM r GROUP BY location_id),
+d AS (SELECT r.location_id, median(abs(r.hourly_price - m.median_price)) AS mad
+      FROM r JOIN m ON r.location_id = m.location_id GROUP BY r.location_id)
+SELECT r.location_id, r.scrape_datetime_cet, r.parking_from_cet, r.hourly_price, m.median_price,
+       (r.hourly_price - m.median_price) / (1.4826 * d.mad) AS robust_z
+FROM r JOIN m ON r.location_id = m.location_id JOIN d ON r.location_id = d.location_id
+WHERE d.mad > 0 AND abs((r.hourly_price - m.median_price) / (1.4826 * d.mad)) > 3.5
+"""
+
+GARAGE_PLACE_PAIRS_WITHIN_RADIUS_SQL = f"""
+WITH d AS ({BUILD_DIM_LOCATION_SQL})
+SELECT g.location_id AS garage_location_id, p.location_id AS place_location_id, p.location_type AS place_location_type,
+       {_hav('g.geom.lng', 'g.geom.lat', 'p.geom.lng', 'p.geom.lat')} AS distance_meters
+FROM d g JOIN d p ON g.platform = 'parkbee' AND p.platform = 'google'
+WHERE g.geom IS NOT NULL AND p.geom IS NOT NULL
+  AND {_hav('g.geom.lng', 'g.geom.lat', 'p.geom.lng', 'p.geom.lat')} <= 500
+"""
+
+NEAREST_CHARGING_STATION_PER_GARAGE_SQL = f"""
+WITH d AS ({BUILD_DIM_LOCATION_SQL}),
+g AS (SELECT DISTINCT location_id, geom FROM d WHERE platform = 'parkbee'),
+s AS (SELECT location_id, name, geom FROM d WHERE location_type = 'charging station' AND geom IS NOT NULL),
+p AS (
+  SELECT g.location_id AS gid, g.geom AS ggeom, s.location_id AS sid, s.name,
+         {_hav('g.geom.lng', 'g.geom.lat', 's.geom.lng', 's.geom.lat')} AS dist,
+         row_number() OVER (PARTITION BY g.location_id, g.geom
+                            ORDER BY {_hav('g.geom.lng', 'g.geom.lat', 's.geom.lng', 's.geom.lat')}, s.location_id, s.name) AS rn
+  FROM g JOIN s ON g.geom IS NOT NULL
+)
+SELECT g.location_id AS garage_location_id, p.sid AS station_location_id, p.name AS station_name, p.dist AS distance_meters
+FROM g LEFT JOIN p ON g.location_id = p.gid AND g.geom = p.ggeom AND p.rn = 1
+"""
+
+MATCH_PLACES_TO_GARAGES_SQL = f"""
+WITH d AS ({BUILD_DIM_LOCATION_SQL}), pl AS ({STAGE_PLACES_SQL}),
+places AS (SELECT location_id, geom FROM pl WHERE location_type = 'parking_parkbee'),
+g AS (SELECT DISTINCT location_id, geom FROM d WHERE platform = 'parkbee' AND geom IS NOT NULL),
+p AS (
+  SELECT places.location_id AS pid, g.location_id AS gid,
+         {_hav('places.geom.lng', 'places.geom.lat', 'g.geom.lng', 'g.geom.lat')} AS dist,
+         row_number() OVER (PARTITION BY places.location_id
+                            ORDER BY {_hav('places.geom.lng', 'places.geom.lat', 'g.geom.lng', 'g.geom.lat')}, g.location_id) AS rn
+  FROM places JOIN g ON places.geom IS NOT NULL
+)
+SELECT places.location_id AS place_location_id, p.gid AS garage_location_id, p.dist AS distance_meters,
+       coalesce(p.dist <= 100, false) AS matched
+FROM places LEFT JOIN p ON places.location_id = p.pid AND p.rn = 1
+"""
+
+GARAGE_CATCHMENT_DEMAND_SQL = f"""
+SELECT parkbee_location_id, count(*)::BIGINT AS places, sum(demand_score) AS total_demand,
+       count(*) FILTER (WHERE demand_category IN ('High', 'High - Recommended'))::BIGINT AS high_demand_places,
+       median(distance_meters) AS median_distance_m
+FROM ({MART_NEAREST_GARAGE_SQL}) WHERE parkbee_location_id IS NOT NULL GROUP BY parkbee_location_id
+"""

@@ -97,3 +97,11 @@ def heavy_hitter_garages(raw_garages: DataFrame, min_share: float = 0.01) -> Dat
     return counts.select("id", "approx_rows", (F.col("approx_rows") / total).alias("share")).where(
         F.col("share") >= min_share
     )
+
+
+# Reference SQL (DuckDB): exact counts, which the heavy-hitter report also gives.
+HEAVY_HITTER_GARAGES_SQL = """
+SELECT id, count(*)::BIGINT AS approx_rows, count(*) / (SELECT count(*) FROM garage_snapshots) AS share
+FROM garage_snapshots GROUP BY id
+HAVING count(*) / (SELECT count(*) FROM garage_snapshots) >= 0.01
+"""

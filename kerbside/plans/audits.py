@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import times
+from kerbside.plans.model_set import (
+    BUILD_DIM_LOCATION_SQL,
+    BUILD_FACT_LOCATION_SQL,
+    MART_PRICE_TREND_SQL,
+    STAGE_GARAGES_SQL,
+    STAGE_PLACES_SQL,
+)
+from kerbside.plans.script_set import BUILD_DIM_GARAGES_SQL, BUILD_FACT_GARAGES_SQL
 
 
 def parking_window_audit(raw_garages: DataFrame, stg_v1: DataFrame, garage_id: str) -> DataFrame:
@@ -128,3 +136,80 @@ def reconcile_layers(raw_garages: DataFrame, fact_garages: DataFrame, dim_garage
         "dwh_locations",
         "datamart_locations",
     )
+
+
+# Reference SQL (DuckDB) over the raw inputs registered as views under their file
+# names; staged tables are rebuilt inline from the model and script sets' SQL.
+
+DUPLICATE_PLACE_FETCHES_SQL = """
+SELECT place_id, timezone('UTC', fetched_at) AS fetched_at FROM place_fetches
+WHERE place_id IN (SELECT place_id FROM place_fetches GROUP BY place_id HAVING count(*) > 1)
+"""
+
+TABLE_DAILY_COUNTS_SQL = f"""
+SELECT 'stage_garages' AS table_name, scrape_datetime_cet::DATE AS scrape_date, count(*)::BIGINT AS n
+FROM ({STAGE_GARAGES_SQL}) GROUP BY 2
+UNION ALL
+SELECT 'build_fact_garages', scrape_datetime_cet::DATE, count(*)::BIGINT FROM ({BUILD_FACT_GARAGES_SQL}) GROUP BY 2
+UNION ALL
+SELECT 'stage_places', fetched_at::DATE, count(*)::BIGINT FROM ({STAGE_PLACES_SQL}) GROUP BY 2
+UNION ALL
+SELECT 'build_fact_location', scrape_datetime_cet::DATE, count(*)::BIGINT FROM ({BUILD_FACT_LOCATION_SQL}) GROUP BY 2
+"""
+
+DUPLICATE_DIM_KEYS_SQL = f"""
+SELECT 'build_dim_garages' AS table_name, location_id, count(*)::BIGINT AS n
+FROM ({BUILD_DIM_GARAGES_SQL}) WHERE location_id IS NOT NULL GROUP BY location_id HAVING count(*) > 1
+UNION ALL
+SELECT 'build_dim_location', location_id, count(*)::BIGINT
+FROM ({BUILD_DIM_LOCATION_SQL}) WHERE location_id IS NOT NULL GROUP BY location_id HAVING count(*) > 1
+"""
+
+ORPHAN_FACT_LOCATIONS_SQL = f"""
+SELECT location_id, scrape_datetime_cet FROM ({BUILD_FACT_LOCATION_SQL}) f
+WHERE location_id IS NOT NULL AND location_id NOT IN (SELECT location_id FROM ({BUILD_DIM_LOCATION_SQL}) WHERE location_id IS NOT NULL)
+"""
+
+FIRST_SEEN_COHORTS_SQL = f"""
+SELECT country, first_seen_date, count(*)::BIGINT AS n, count(DISTINCT location_id)::BIGINT AS distinct_locations
+FROM ({BUILD_DIM_GARAGES_SQL}) GROUP BY country, first_seen_date
+"""
+
+GARAGE_VOLUME_PROFILE_SQL = """
+SELECT address.country AS country, timezone('UTC', scrape_datetime)::DATE AS scrape_date,
+       hour(timezone('UTC', parking_from))::BIGINT AS parking_from_hour, count(*)::BIGINT AS n
+FROM garage_snapshots GROUP BY ALL
+"""
+
+PRICE_TREND_COVERAGE_SQL = f"""
+SELECT country, parking_date, parking_from_hour, count(DISTINCT location_id)::BIGINT AS locations
+FROM ({MART_PRICE_TREND_SQL}) GROUP BY ALL
+"""
+
+RECONCILE_LAYERS_SQL = f"""
+WITH raw AS (
+  SELECT address.country AS country, timezone('UTC', scrape_datetime)::DATE AS scrape_date,
+         hour(timezone('UTC', parking_from))::BIGINT AS parking_from_hour,
+         count(*)::BIGINT AS raw_count, count(DISTINCT id)::BIGINT AS raw_locations
+  FROM garage_snapshots GROUP BY ALL
+), dwh AS (
+  SELECT d.country, f.parking_from_cet::DATE AS scrape_date, hour(f.parking_from_cet)::BIGINT AS parking_from_hour,
+         count(*)::BIGINT AS dwh_count, count(DISTINCT f.location_id)::BIGINT AS dwh_locations
+  FROM ({BUILD_FACT_GARAGES_SQL}) f JOIN ({BUILD_DIM_GARAGES_SQL}) d ON f.location_id = d.location_id GROUP BY ALL
+), mart AS (
+  SELECT country, parking_date AS scrape_date, parking_from_hour,
+         count(*)::BIGINT AS datamart_count, count(DISTINCT location_id)::BIGINT AS datamart_locations
+  FROM ({MART_PRICE_TREND_SQL}) GROUP BY ALL
+), rd AS (
+  SELECT coalesce(r.country, d.country) AS country, coalesce(r.scrape_date, d.scrape_date) AS scrape_date,
+         coalesce(r.parking_from_hour, d.parking_from_hour) AS parking_from_hour,
+         raw_count, dwh_count, raw_locations, dwh_locations
+  FROM raw r FULL JOIN dwh d
+    ON r.country = d.country AND r.scrape_date = d.scrape_date AND r.parking_from_hour = d.parking_from_hour
+)
+SELECT coalesce(rd.country, m.country) AS country, coalesce(rd.scrape_date, m.scrape_date) AS scrape_date,
+       coalesce(rd.parking_from_hour, m.parking_from_hour) AS parking_from_hour,
+       raw_count, dwh_count, datamart_count, raw_locations, dwh_locations, datamart_locations
+FROM rd FULL JOIN mart m
+  ON rd.country = m.country AND rd.scrape_date = m.scrape_date AND rd.parking_from_hour = m.parking_from_hour
+"""

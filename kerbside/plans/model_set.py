@@ -547,3 +547,29 @@ SELECT t.location_id, t.name AS google_place_name, t.address AS google_place_add
 FROM tiles t LEFT JOIN best b ON t.location_id = b.location_id
 WHERE EXISTS (SELECT 1 FROM garages)
 """
+
+MART_POINTS_OF_INTEREST_SQL = f"""
+WITH d AS ({BUILD_DIM_LOCATION_SQL}), f AS ({BUILD_FACT_LOCATION_SQL}),
+rows AS (
+  SELECT f.parking_from_cet, f.utilization_rate, g.name, g.latitude, g.longitude
+  FROM f JOIN d g ON f.location_id = g.location_id
+  WHERE g.platform = 'parkbee'
+    AND f.scrape_datetime_cet >= TIMESTAMP '2025-12-18 00:00:00' AND f.scrape_datetime_cet < TIMESTAMP '2025-12-19 00:00:00'
+), pois AS (
+  SELECT * FROM d WHERE platform = 'google' AND location_type IN ('office', 'parking')
+), counted AS (
+  SELECT r.*, (SELECT count(*) FROM pois p WHERE p.geom IS NOT NULL
+                 AND 2 * 6371008.8 * asin(sqrt(least(1.0,
+                       pow(sin(radians(p.geom.lat - r.latitude) / 2), 2)
+                       + cos(radians(r.latitude)) * cos(radians(p.geom.lat))
+                         * pow(sin(radians(p.geom.lng - r.longitude) / 2), 2)))) <= 500) AS n
+  FROM rows r
+)
+SELECT 'parkbee' AS record_type, name, 'park bee' AS location_type, latitude AS lat, longitude AS lng,
+       CASE WHEN longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90
+            THEN {{'lng': longitude, 'lat': latitude}} END AS geom,
+       NULL::VARCHAR AS url, utilization_rate, sum(n)::BIGINT AS poi_count_500m
+FROM counted GROUP BY parking_from_cet, name, latitude, longitude, utilization_rate
+UNION ALL
+SELECT 'google_poi', name, location_type, geom.lat, geom.lng, geom, url, NULL::DOUBLE, NULL::BIGINT FROM pois
+"""
