@@ -481,8 +481,8 @@ def garage_proximity_clusters(spark: SparkSession, source_dir: str, link_m: floa
 
 
 def utilization_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Train on windows before the cut-off, store the model and the error report,
-    and return the predictions for later windows."""
+    """Train on windows before the cut-off, store the model tables and the error
+    report, and return the predictions for later windows."""
     predictions, model, report = forecast.utilization_forecast(Build(spark, source_dir).stage_garages())
     _publish(spark, model, "models", "utilization_model")
     _publish(spark, report, "models", "utilization_report")

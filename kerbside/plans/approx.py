@@ -39,40 +39,43 @@ def approx_hourly_price_quantiles(stg: DataFrame) -> DataFrame:
 def approx_demand_terciles(places: DataFrame) -> DataFrame:
     """Demand tier (1-3, decreasing score) of each place from approximate cut points.
 
-    The two cut scores come from ``percentile_approx`` over the non-null scores.
+    The two cut scores come from ``percentile_approx`` over the non-null scores, at
+    the tile boundaries counted over all places (NULL scores last).
     A place strictly above or below a cut takes its tier from the comparison; only
     places whose score equals a cut, and places without a score (ordered last),
     are placed exactly, by counting the rows ahead of them and numbering the tied
     rows by location id on all partitions.
     """
     scored = places.select("location_id", "demand_score")
-    stats = scored.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count("demand_score").alias("nn"),
-        F.percentile_approx("demand_score", [1.0 / 3.0, 2.0 / 3.0], QUANTILE_ACCURACY).alias("q"),
-    )
-    row = stats.first()
+    row = scored.agg(F.count(F.lit(1)).alias("n"), F.count("demand_score").alias("nn")).first()
     n, nn = int(row["n"]), int(row["nn"])
     if n == 0:
         return scored.withColumn("demand_bucket", F.lit(None).cast("bigint")).where(F.lit(False))
-    q = row["q"] or [None, None]
-    # Descending score: tier 1 holds scores above the upper cut.
-    cut_hi, cut_lo = q[1], q[0]
+    # Tile boundaries over all n places (NULL scores sort last): the first
+    # n mod 3 tiles hold one extra place.
+    q3, m3 = divmod(n, 3)
+    b1 = q3 + (1 if m3 > 0 else 0)
+    b2 = b1 + q3 + (1 if m3 > 1 else 0)
+    cut_hi = _desc_cut(scored, nn, b1)
+    cut_lo = _desc_cut(scored, nn, b2)
     s = F.col("demand_score")
+    hi = F.lit(cut_hi).cast("double")
+    lo = F.lit(cut_lo).cast("double")
+    # A missing cut means the boundary lies among the NULL scores: every score is above it.
+    above_hi = (s > hi) | hi.isNull()
+    above_lo = (s > lo) | lo.isNull()
     plain = (
         F.when(s.isNull(), F.lit(None))
-        .when(s > F.lit(cut_hi), F.lit(1))
-        .when((s < F.lit(cut_hi)) & (s > F.lit(cut_lo)), F.lit(2))
-        .when(s < F.lit(cut_lo), F.lit(3))
+        .when(above_hi & ~s.eqNullSafe(hi), F.lit(1))
+        .when(~above_hi & above_lo & ~s.eqNullSafe(hi) & ~s.eqNullSafe(lo), F.lit(2))
+        .when(~above_lo & ~s.eqNullSafe(lo) & ~s.eqNullSafe(hi), F.lit(3))
     )
     decided = scored.withColumn("demand_bucket", plain.cast("bigint"))
     open_rows = decided.where(F.col("demand_bucket").isNull()).drop("demand_bucket")
-    ahead = scored.agg(
-        F.count_if(s > F.lit(cut_hi)).alias("above_hi"), F.count_if(s > F.lit(cut_lo)).alias("above_lo")
-    ).first()
+    ahead = scored.agg(F.count_if(s > hi).alias("above_hi"), F.count_if(s > lo).alias("above_lo")).first()
     base = (
         F.when(s.isNull(), F.lit(nn))
-        .when(s == F.lit(cut_hi), F.lit(int(ahead["above_hi"])))
+        .when(s.eqNullSafe(hi), F.lit(int(ahead["above_hi"])))
         .otherwise(F.lit(int(ahead["above_lo"])))
     )
     groups = open_rows.withColumn("_grp", F.coalesce(s.cast("string"), F.lit("null")))
@@ -86,6 +89,17 @@ def approx_demand_terciles(places: DataFrame) -> DataFrame:
     return decided.where(F.col("demand_bucket").isNotNull()).unionByName(exact)
 
 
+def _desc_cut(scored: DataFrame, nn: int, boundary: int):
+    """Approximate score at 0-based descending position ``boundary - 1`` among the
+    ``nn`` non-null scores, or None when the boundary lies past them."""
+    if boundary <= 0 or boundary > nn:
+        return None
+    # percentile_approx(p) is the least value with at least p of the values at or
+    # below it; the wanted value has ascending rank nn - boundary + 1.
+    frac = (nn - boundary + 1) / nn
+    return scored.agg(F.percentile_approx("demand_score", frac, QUANTILE_ACCURACY)).first()[0]
+
+
 def heavy_hitter_garages(raw_garages: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Garage ids holding at least ``min_share`` of all snapshot rows.
 

@@ -1,16 +1,20 @@
 """Garage occupancy forecast for later parking windows.
 
-The model is a back-off table of training medians: per garage, weekday and hour
-of the window start; else per garage and hour; else per garage; else overall.
-The median is the value that minimises absolute error, so it is the natural
-estimate when the forecast is judged by mean absolute error; the reference point
-is the same back-off with training means. Both are learned with grouped
-aggregates only, so training scales with the snapshot history.
+Reference point: the training mean of the same garage, weekday and hour of the
+window start, else of the garage, else of all training rows.
+
+Model: a back-off table of training *medians*: per garage, weekday and hour;
+else per garage and hour; else per garage; else overall. The median minimises
+absolute error, which is how the forecast is judged, and it is robust to the
+outlying occupancies that pull means around. The table is checked on the last
+training week (fitted on the weeks before it); if it does not beat the reference
+point there, the forecast falls back to the reference point. Everything is
+grouped aggregation, so training scales with the snapshot history.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +23,16 @@ from kerbside.operators.quantiles import exact_median
 
 # Snapshots whose window starts before this instant train the model; later ones test it.
 TRAIN_CUTOFF = datetime(2026, 1, 18, tzinfo=timezone.utc)
+VALIDATION_DAYS = 7
 
-LEVELS = [
+MODEL_LEVELS = [
     ["location_id", "parking_from_weekday", "parking_from_hour"],
     ["location_id", "parking_from_hour"],
     ["location_id"],
-    [],
+]
+BASELINE_LEVELS = [
+    ["location_id", "parking_from_weekday", "parking_from_hour"],
+    ["location_id"],
 ]
 
 
@@ -42,44 +50,61 @@ def split(rows: DataFrame, cutoff: datetime = TRAIN_CUTOFF) -> tuple[DataFrame,
     return rows.where(before), rows.where(~before)
 
 
-def fit_tables(train: DataFrame, statistic: str) -> list[DataFrame]:
-    """One table per back-off level: group columns plus ``_est``."""
+def fit_tables(train: DataFrame, levels: list[list[str]], statistic: str) -> tuple[list[DataFrame], object]:
+    """One table per level (its keys plus ``_est<i>``) and the overall estimate."""
     tables = []
-    for i, keys in enumerate(LEVELS):
+    for i, keys in enumerate(levels):
         if statistic == "median":
-            if keys:
-                t = exact_median(train, keys, "utilization_rate", f"_est{i}")
-            else:
-                t = exact_median(train.withColumn("_all", F.lit(1)), ["_all"], "utilization_rate", f"_est{i}").drop("_all")
+            tables.append(exact_median(train, keys, "utilization_rate", f"_est{i}"))
         else:
-            g = train.groupBy(*keys) if keys else train.groupBy()
-            t = g.agg(F.avg("utilization_rate").alias(f"_est{i}"))
-        tables.append(t)
-    return tables
+            tables.append(train.groupBy(*keys).agg(F.avg("utilization_rate").alias(f"_est{i}")))
+    if statistic == "median":
+        overall = exact_median(train.withColumn("_all", F.lit(1)), ["_all"], "utilization_rate", "_o").select("_o").scalar()
+    else:
+        overall = train.select(F.avg("utilization_rate")).scalar()
+    return tables, overall
 
 
-def apply_tables(rows: DataFrame, tables: list[DataFrame], out: str) -> DataFrame:
+def apply_tables(rows: DataFrame, levels: list[list[str]], fitted: tuple[list[DataFrame], object], out: str) -> DataFrame:
     """Attach the most specific available estimate, clamped to [0, 1]."""
+    tables, overall = fitted
     scored = rows
-    for i, (keys, t) in enumerate(zip(LEVELS, tables)):
-        if keys:
-            scored = scored.join(t, keys, "left")
-        else:
-            # The overall estimate is one value: a scalar subquery.
-            scored = scored.withColumn(f"_est{i}", t.select(f"_est{i}").scalar())
-    est = F.coalesce(*[F.col(f"_est{i}") for i in range(len(LEVELS))])
+    for keys, t in zip(levels, tables):
+        scored = scored.join(t, keys, "left")
+    est = F.coalesce(*[F.col(f"_est{i}") for i in range(len(levels))], overall)
     clamped = F.least(F.greatest(est, F.lit(0.0)), F.lit(1.0))
-    return scored.withColumn(out, clamped).drop(*[f"_est{i}" for i in range(len(LEVELS))])
+    return scored.withColumn(out, clamped).drop(*[f"_est{i}" for i in range(len(levels))])
+
+
+def _mae(df: DataFrame, col: str) -> float | None:
+    return df.select(F.avg(F.abs(F.col(col) - F.col("utilization_rate")))).first()[0]
+
+
+def validate(train: DataFrame, cutoff: datetime) -> dict:
+    """Model and reference error on the last training week, fitted on the weeks before."""
+    valid_from = cutoff - timedelta(days=VALIDATION_DAYS)
+    early = train.where(F.col("parking_from_cet") < F.lit(valid_from))
+    late = train.where(F.col("parking_from_cet") >= F.lit(valid_from))
+    scored = apply_tables(late, MODEL_LEVELS, fit_tables(early, MODEL_LEVELS, "median"), "_m")
+    scored = apply_tables(scored, BASELINE_LEVELS, fit_tables(early, BASELINE_LEVELS, "mean"), "_b")
+    return {"validation_mae_model": _mae(scored, "_m"), "validation_mae_baseline": _mae(scored, "_b")}
 
 
 def utilization_forecast(stg: DataFrame, cutoff: datetime = TRAIN_CUTOFF) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Predictions for every test row, the learned model tables (stacked, with the
-    cut-off) and a one-row report of model and baseline mean absolute error."""
+    cut-off) and a one-row report of model and reference test error."""
     train, test = split(forecast_rows(stg), cutoff)
-    model = fit_tables(train, "median")
-    baseline = fit_tables(train, "mean")
-    scored = apply_tables(test, model, "predicted_utilization")
-    scored = apply_tables(scored, baseline, "_baseline")
+    train = train.cache()
+    checked = validate(train, cutoff)
+    m, b = checked["validation_mae_model"], checked["validation_mae_baseline"]
+    use_model = m is None or b is None or m <= b
+    model = fit_tables(train, MODEL_LEVELS, "median")
+    baseline = fit_tables(train, BASELINE_LEVELS, "mean")
+    scored = apply_tables(test, BASELINE_LEVELS, baseline, "_baseline")
+    if use_model:
+        scored = apply_tables(scored, MODEL_LEVELS, model, "predicted_utilization")
+    else:
+        scored = scored.withColumn("predicted_utilization", F.col("_baseline"))
     predictions = scored.select(
         "location_id", "scrape_datetime_cet", "parking_from_cet", "utilization_rate", "predicted_utilization", "_baseline"
     )
@@ -87,9 +112,16 @@ def utilization_forecast(stg: DataFrame, cutoff: datetime = TRAIN_CUTOFF) -> tup
         F.count(F.lit(1)).alias("test_rows"),
         F.avg(F.abs(F.col("predicted_utilization") - F.col("utilization_rate"))).alias("mae_model"),
         F.avg(F.abs(F.col("_baseline") - F.col("utilization_rate"))).alias("mae_baseline"),
-    ).withColumn("train_cutoff", F.lit(cutoff))
+    ).select(
+        "*",
+        F.lit(cutoff).alias("train_cutoff"),
+        F.lit(use_model).alias("uses_model"),
+        F.lit(m).cast("double").alias("validation_mae_model"),
+        F.lit(b).cast("double").alias("validation_mae_baseline"),
+    )
+    tables, overall = model
     stacked = None
-    for i, (keys, t) in enumerate(zip(LEVELS, model)):
+    for i, (keys, t) in enumerate(zip(MODEL_LEVELS, tables)):
         part = t.select(
             F.lit(i).alias("level"),
             *[
@@ -99,5 +131,5 @@ def utilization_forecast(stg: DataFrame, cutoff: datetime = TRAIN_CUTOFF) -> tup
             F.col(f"_est{i}").alias("estimate"),
         )
         stacked = part if stacked is None else stacked.unionByName(part)
-    stacked = stacked.withColumn("train_cutoff", F.lit(cutoff))
+    stacked = stacked.withColumn("train_cutoff", F.lit(cutoff)).withColumn("overall_estimate", F.lit(overall).cast("double"))
     return predictions.drop("_baseline"), stacked, report
