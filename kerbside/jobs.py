@@ -10,6 +10,7 @@ read it back, which cuts the lineage between layers.
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from kerbside.plans import (
     script_set,
     zones,
 )
+from kerbside.operators.quality import check_unique_combination
 from kerbside.session import prepare_session
 from kerbside.sources import schemas
 from kerbside.sources.readers import RawTables, read_typed
@@ -36,6 +38,9 @@ from kerbside.sources.sinks import LayerStore, write_ndjson
 from kerbside.streaming import streams
 
 
+log = logging.getLogger(__name__)
+
+
 class Build:
     """Lazily built tables of one source folder, shared by the jobs below."""
 
@@ -156,10 +161,16 @@ def mart_points_of_interest(
 
 
 def mart_price_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hourly price of every garage snapshot by parking day and hour."""
+    """Hourly price of every garage snapshot by parking day and hour. Repeated
+    (location_id, parking_from_cet) pairs are expected to be rare: they are logged
+    as a warning, never an error."""
     b = Build(spark, source_dir)
     df = model_set.mart_price_trend(b.dim_location(), b.fact_location())
-    return _publish(spark, df, "datamart", "mart_price_trend")
+    stored = _publish(spark, df, "datamart", "mart_price_trend")
+    repeats = check_unique_combination(stored, ["location_id", "parking_from_cet"]).count()
+    if repeats:
+        log.warning("mart_price_trend: %d (location_id, parking_from_cet) pairs repeat", repeats)
+    return stored
 
 
 # ---- script set ------------------------------------------------------------------

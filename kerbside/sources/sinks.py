@@ -47,6 +47,13 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def _nullable(schema):
+    """The schema as Parquet stores it: every top-level field nullable."""
+    from pyspark.sql.types import StructField, StructType
+
+    return StructType([StructField(f.name, f.dataType, True, f.metadata) for f in schema.fields])
+
+
 @dataclass(frozen=True)
 class TableRef:
     layer: str
@@ -88,12 +95,12 @@ class LayerStore:
     def _ensure_database(self, layer: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}.db'")
 
-    def _point_table(self, layer: str, name: str, path: str) -> None:
+    def _point_table(self, layer: str, name: str, path: str, schema=None) -> None:
         ref = TableRef(layer, name)
         self._ensure_database(layer)
         if self.exists(layer, name):
             current = self.spark.table(ref.qualified).schema
-            written = self.spark.read.parquet(path).schema
+            written = schema if schema is not None else self.spark.read.parquet(path).schema
             if [(f.name, f.dataType) for f in current] == [(f.name, f.dataType) for f in written]:
                 self.spark.sql(f"ALTER TABLE {ref.qualified} SET LOCATION '{path}'")
                 self.spark.catalog.refreshTable(f"{layer}.{name}")
@@ -111,7 +118,7 @@ class LayerStore:
         path = self.version_dir(layer, name)
         if not self.is_finished(layer, name):
             df.write.mode("overwrite").parquet(path)
-        self._point_table(layer, name, path)
+        self._point_table(layer, name, path, _nullable(df.schema))
         return self.table(layer, name)
 
     def publish_lazy(self, make, layer: str, name: str) -> DataFrame:
