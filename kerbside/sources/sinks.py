@@ -167,4 +167,8 @@ class LayerStore:
         if drop:
             self.spark.sql(f"DROP TABLE IF EXISTS {ref.qualified}")
         elif self.exists(layer, name):
-            self.spark.sql(f"TRUNCATE TABLE {ref.qualified}")
+            # The tables live at explicit locations, where TRUNCATE is not allowed:
+            # overwrite with no rows instead.
+            empty = self.spark.createDataFrame([], self.spark.table(ref.qualified).schema)
+            empty.write.insertInto(ref.qualified, overwrite=True)
+            self.spark.catalog.refreshTable(f"{layer}.{name}")
