@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.labels import NO_PUBLIC_DATA, OPERATOR_CHEAPER, PUBLIC_CHEAPER
 from kerbside.operators.quality import Check, run_suite
+from kerbside.plans.script_set import BUILD_DIM_GARAGES_SQL
 
 
 def model_checks() -> list[Check]:
@@ -91,3 +92,34 @@ def validate_dim_garages(spark: SparkSession, dim: DataFrame) -> DataFrame:
         F.col("failures").alias("unexpected"),
         (F.col("failures") == 0).alias("success"),
     )
+
+
+# Reference SQL (DuckDB): the ten expectations over the garage dimension.
+
+VALIDATE_DIM_GARAGES_SQL = f"""
+WITH d AS ({BUILD_DIM_GARAGES_SQL})
+SELECT 'expect_column_values_to_not_be_null' AS expectation, c AS column_name, n::BIGINT AS unexpected, n = 0 AS success
+FROM (
+  SELECT 'location_id' AS c, count(*) FILTER (WHERE location_id IS NULL) AS n FROM d
+  UNION ALL SELECT 'country', count(*) FILTER (WHERE country IS NULL) FROM d
+  UNION ALL SELECT 'city', count(*) FILTER (WHERE city IS NULL) FROM d
+  UNION ALL SELECT 'name', count(*) FILTER (WHERE name IS NULL) FROM d
+  UNION ALL SELECT 'geom', count(*) FILTER (WHERE geom IS NULL) FROM d
+  UNION ALL SELECT 'first_seen_date', count(*) FILTER (WHERE first_seen_date IS NULL) FROM d
+  UNION ALL SELECT 'last_seen_date', count(*) FILTER (WHERE last_seen_date IS NULL) FROM d
+)
+UNION ALL
+SELECT 'expect_column_values_to_be_between', 'latitude',
+       count(*) FILTER (WHERE latitude IS NOT NULL AND NOT latitude BETWEEN -90 AND 90)::BIGINT,
+       count(*) FILTER (WHERE latitude IS NOT NULL AND NOT latitude BETWEEN -90 AND 90) = 0 FROM d
+UNION ALL
+SELECT 'expect_column_values_to_be_between', 'longitude',
+       count(*) FILTER (WHERE longitude IS NOT NULL AND NOT longitude BETWEEN -180 AND 180)::BIGINT,
+       count(*) FILTER (WHERE longitude IS NOT NULL AND NOT longitude BETWEEN -180 AND 180) = 0 FROM d
+UNION ALL
+SELECT 'expect_column_pair_values_A_to_be_less_than_B', 'first_seen_date',
+       count(*) FILTER (WHERE NOT (first_seen_date IS NULL AND last_seen_date IS NULL)
+                          AND NOT coalesce(first_seen_date < last_seen_date, false))::BIGINT,
+       count(*) FILTER (WHERE NOT (first_seen_date IS NULL AND last_seen_date IS NULL)
+                          AND NOT coalesce(first_seen_date < last_seen_date, false)) = 0 FROM d
+"""

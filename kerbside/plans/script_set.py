@@ -303,3 +303,42 @@ GROUP BY place_id, name, address, lat, lng, google_maps_url
 BUILD_FACT_PARKING_CANDIDATES_SQL = f"""
 SELECT place_id, rating, user_ratings_total, demand_score, demand_category FROM ({STAGE_PARKING_CANDIDATES_SQL})
 """
+
+MART_NEAREST_GARAGE_V1_SQL = f"""
+WITH f AS ({BUILD_FACT_PARKING_CANDIDATES_SQL}), d AS ({BUILD_DIM_PLACES_SQL}), g AS ({BUILD_DIM_GARAGES_SQL}),
+pairs AS (
+  SELECT f.place_id, f.rating, f.user_ratings_total, f.demand_score, f.demand_category,
+         d.name, d.address, d.lat, d.lng, d.google_maps_url, d.geom, d.last_seen_date
+  FROM f JOIN d ON f.place_id = d.place_id
+), best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY place_id ORDER BY
+      demand_score DESC NULLS LAST, rating DESC NULLS LAST, user_ratings_total DESC NULLS LAST,
+      last_seen_date DESC NULLS LAST, demand_category DESC NULLS LAST, name DESC NULLS LAST,
+      address DESC NULLS LAST, lat DESC NULLS LAST, lng DESC NULLS LAST, google_maps_url DESC NULLS LAST,
+      geom.lng DESC NULLS LAST, geom.lat DESC NULLS LAST) AS rn
+    FROM pairs) WHERE rn = 1
+), garages AS (SELECT * FROM g WHERE geom IS NOT NULL),
+near AS (
+  SELECT * FROM (
+    SELECT b.place_id, g.location_id AS g_id, g.name AS g_name, g.city AS g_city, g.country AS g_country,
+           g.latitude AS g_lat, g.longitude AS g_lng,
+           2 * 6371008.8 * asin(sqrt(least(1.0,
+              pow(sin(radians(g.geom.lat - b.geom.lat) / 2), 2)
+              + cos(radians(b.geom.lat)) * cos(radians(g.geom.lat)) * pow(sin(radians(g.geom.lng - b.geom.lng) / 2), 2)))) AS dist
+    FROM best b, garages g WHERE b.geom IS NOT NULL)
+  QUALIFY row_number() OVER (PARTITION BY place_id
+    ORDER BY dist, g_id, g_name NULLS FIRST, g_city NULLS FIRST, g_country NULLS FIRST, g_lat NULLS FIRST, g_lng NULLS FIRST) = 1
+)
+SELECT b.place_id, b.name AS google_place_name, b.address AS google_place_address, b.lat AS google_lat, b.lng AS google_lng,
+       b.google_maps_url, b.rating AS google_rating, b.user_ratings_total AS google_reviews, b.demand_score,
+       b.demand_category, n.g_id AS parkbee_location_id, n.g_name AS parkbee_name, n.g_city AS parkbee_city,
+       n.g_country AS parkbee_country, n.g_lat AS parkbee_lat, n.g_lng AS parkbee_lng, n.dist AS distance_meters,
+       n.dist / 1000 AS distance_km,
+       CASE WHEN n.dist <= 100 THEN '0–100m (Very Close)' WHEN n.dist <= 300 THEN '100–300m (Close)'
+            WHEN n.dist <= 500 THEN '300–500m (Walkable)' WHEN n.dist <= 1000 THEN '0.5–1 km (Slightly Far)'
+            ELSE '> 1 km (Far)' END AS distance_category,
+       CASE WHEN contains(lower(b.name), 'parkbee') THEN 'Yes' ELSE 'No' END AS on_parkbee
+FROM best b LEFT JOIN near n ON b.place_id = n.place_id
+WHERE EXISTS (SELECT 1 FROM garages)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from kerbside import jobs
-from kerbside.plans import approx, audits, model_set
+from kerbside.plans import approx, audits, model_set, quality_suites
 from tests.reference import assert_same_rows
 
 CASES = [
@@ -19,6 +19,7 @@ CASES = [
     ("reconcile_layers", jobs.reconcile_layers, audits.RECONCILE_LAYERS_SQL),
     ("heavy_hitter_garages", jobs.heavy_hitter_garages, approx.HEAVY_HITTER_GARAGES_SQL),
     ("mart_points_of_interest", jobs.mart_points_of_interest, model_set.MART_POINTS_OF_INTEREST_SQL),
+    ("validate_dim_garages", jobs.validate_dim_garages, quality_suites.VALIDATE_DIM_GARAGES_SQL),
 ]
 
 

@@ -19,10 +19,12 @@ CASES = [
     ("build_fact_charging", jobs.build_fact_charging, charging.BUILD_FACT_CHARGING_SQL),
     ("build_dim_charging", jobs.build_dim_charging, charging.BUILD_DIM_CHARGING_SQL),
     ("mart_charging_summary", jobs.mart_charging_summary, charging.MART_CHARGING_SUMMARY_SQL),
+    ("mart_nearest_garage_v1", jobs.mart_nearest_garage_v1, script_set.MART_NEAREST_GARAGE_V1_SQL),
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_dir, name, job, sql):
-    source = f"{data_dir}/sf0.01"
+def test_matches_reference_sql(spark, data_dir, name, job, sql, scale):
+    source = f"{data_dir}/{scale}"
     assert_same_rows(job(spark, source), source, sql)
