@@ -187,28 +187,34 @@ def stage_parking_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_dim_garages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Script-set garage dimension: latest attributes of each garage, first and last day seen."""
     return _publish(spark, Build(spark, source_dir).dim_garages(), "dwh", "build_dim_garages")
 
 
 def build_dim_places(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Script-set place dimension: one row per attribute version of a parking place."""
     return _publish(spark, Build(spark, source_dir).dim_places(), "dwh", "build_dim_places")
 
 
 def build_fact_garages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Script-set garage fact: every staged snapshot with a recomputed, unrounded hourly price."""
     return _publish(spark, Build(spark, source_dir).fact_garages(), "dwh", "build_fact_garages")
 
 
 def build_fact_parking_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Script-set demand fact: rating, reviews, score and category of every parking fetch."""
     return _publish(spark, Build(spark, source_dir).fact_parking_candidates(), "dwh", "build_fact_parking_candidates")
 
 
 def mart_price_comparison_v1(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Script-set price comparison: latest snapshot per garage against every containing zone tariff."""
     b = Build(spark, source_dir)
     df = script_set.mart_price_comparison_v1(b.dim_garages(), b.fact_garages(), b.fact_tariffs())
     return _publish(spark, df, "datamart", "mart_price_comparison_v1")
 
 
 def mart_nearest_garage_v1(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Script-set nearest garage: each parking candidate place with quintile demand and nearest garage."""
     b = Build(spark, source_dir)
     df = script_set.mart_nearest_garage_v1(b.dim_garages(), b.dim_places(), b.fact_parking_candidates())
     return _publish(spark, df, "datamart", "mart_nearest_garage_v1")
@@ -231,20 +237,24 @@ def _recreate(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def stage_charging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Charging-star staging: latest fetch of each place (ties kept) with brand and fetch day."""
     return _publish(spark, Build(spark, source_dir).stage_charging(), "staging", "stage_charging")
 
 
 def build_fact_charging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Charging-star fact: rating measures of each latest fetch; dropped and recreated."""
     df = charging.fact_charging(Build(spark, source_dir).stage_charging())
     return _recreate(spark, df, "build_fact_charging")
 
 
 def build_dim_charging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Charging-star dimension: descriptive attributes of each latest fetch; dropped and recreated."""
     df = charging.dim_charging(Build(spark, source_dir).stage_charging())
     return _recreate(spark, df, "build_dim_charging")
 
 
 def mart_charging_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Charging-star summary per search keyword; dropped and recreated."""
     stg = Build(spark, source_dir).stage_charging()
     df = charging.mart_charging_summary(charging.dim_charging(stg), charging.fact_charging(stg))
     return _recreate(spark, df, "mart_charging_summary")
@@ -301,6 +311,7 @@ def extract_garage_captures(spark: SparkSession, source_dir: str, output_dir: st
 
 
 def capture_entry_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per capture file: entries, usable entries, listed, dropped and kept garages."""
     return capture.capture_entry_audit(RawTables(spark, source_dir).har_entries)
 
 
@@ -318,10 +329,12 @@ def parking_window_audit(spark: SparkSession, source_dir: str, garage_id: str |
 
 
 def duplicate_place_fetches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every fetch of a place fetched more than once, with its fetch time."""
     return audits.duplicate_place_fetches(RawTables(spark, source_dir).places)
 
 
 def table_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily row counts of the staged and warehouse garage and place tables, stacked."""
     b = Build(spark, source_dir)
     return audits.table_daily_counts(
         [
@@ -334,6 +347,7 @@ def table_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_dim_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Location ids that occur more than once in the garage and location dimensions."""
     b = Build(spark, source_dir)
     return audits.duplicate_keys(b.dim_garages(), "location_id", "build_dim_garages").unionByName(
         audits.duplicate_keys(b.dim_location(), "location_id", "build_dim_location")
@@ -341,29 +355,35 @@ def duplicate_dim_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_fact_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Location fact rows whose location has no dimension row."""
     b = Build(spark, source_dir)
     return audits.orphan_fact_locations(b.fact_location(), b.dim_location())
 
 
 def first_seen_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newly discovered garages per country and first-seen day."""
     return audits.first_seen_cohorts(Build(spark, source_dir).dim_garages())
 
 
 def garage_volume_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw garage rows per country, scrape day and parking hour."""
     return audits.garage_volume_profile(RawTables(spark, source_dir).garages)
 
 
 def price_comparison_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and distinct garages of the price comparison mart per country and day."""
     b = Build(spark, source_dir)
     return audits.price_comparison_coverage(model_set.mart_price_comparison(b.dim_location(), b.fact_location(), b.fact_tariffs()))
 
 
 def price_trend_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct garages with a price per country, parking day and hour."""
     b = Build(spark, source_dir)
     return audits.price_trend_coverage(model_set.mart_price_trend(b.dim_location(), b.fact_location()))
 
 
 def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row and garage counts per country, day and hour across raw, warehouse and mart."""
     b = Build(spark, source_dir)
     trend = model_set.mart_price_trend(b.dim_location(), b.fact_location())
     return audits.reconcile_layers(b.raw.garages, b.fact_garages(), b.dim_garages(), trend)
@@ -403,75 +423,92 @@ def validate_dim_garages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def garage_hourly_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typical occupancy per garage, weekday and hour of the window start."""
     return analytics.garage_hourly_utilization(Build(spark, source_dir).stage_garages())
 
 
 def garage_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every change of a garage hourly price over time, for windows of the same length."""
     return analytics.garage_price_changes(Build(spark, source_dir).stage_garages())
 
 
 def city_price_position_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per city and day: snapshots cheaper or dearer than the cheapest street tariff."""
     b = Build(spark, source_dir)
     return analytics.city_price_position_daily(b.stage_garages(), b.stage_tariffs())
 
 
 def zone_price_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per tariff zone: rate range and the garage snapshots and prices inside it."""
     b = Build(spark, source_dir)
     return analytics.zone_price_summary(b.stage_garages(), b.stage_tariffs())
 
 
 def place_rating_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rating and review count at first and last fetch of places fetched twice or more."""
     return analytics.place_rating_changes(RawTables(spark, source_dir).places)
 
 
 def garage_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Garages reported at more than one position, with the greatest shift."""
     return analytics.garage_moves(Build(spark, source_dir).stage_garages())
 
 
 def price_outlier_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Snapshots whose hourly price is far from the garage usual price (robust z-score)."""
     return analytics.price_outlier_snapshots(Build(spark, source_dir).stage_garages())
 
 
 def stale_garages(spark: SparkSession, source_dir: str, days: float = 7.0) -> DataFrame:
+    """Garages not seen in the last days of scraping, with when they were last seen."""
     return analytics.stale_garages(Build(spark, source_dir).stage_garages(), days)
 
 
 def charging_connector_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per connector type: stations, connectors, share free and mean power."""
     return analytics.charging_connector_availability(Build(spark, source_dir).stage_places())
 
 
 def weekly_city_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and 90th-percentile hourly price per city and ISO week."""
     return analytics.weekly_city_price_index(Build(spark, source_dir).stage_garages())
 
 
 def garage_availability_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per garage and day: snapshots, least, greatest and mean free spaces, full snapshots."""
     return analytics.garage_availability_daily(Build(spark, source_dir).stage_garages())
 
 
 def charging_brand_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per charging brand: current stations, average rating and total reviews."""
     return analytics.charging_brand_summary(Build(spark, source_dir).stage_places())
 
 
 def nearest_charging_station_per_garage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each current garage position, the nearest charging station."""
     return analytics.nearest_charging_station_per_garage(Build(spark, source_dir).dim_location())
 
 
 def garage_catchment_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per garage: parking places that have it as nearest garage and their demand."""
     b = Build(spark, source_dir)
     return analytics.garage_catchment_demand(model_set.mart_nearest_garage(b.dim_location(), b.fact_location()))
 
 
 def match_places_to_garages(spark: SparkSession, source_dir: str, max_m: float = 100.0) -> DataFrame:
+    """Places named after the operator linked to their nearest garage within max_m."""
     b = Build(spark, source_dir)
     return analytics.match_places_to_garages(b.stage_places(), b.dim_location(), max_m)
 
 
 def places_in_tariff_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current place with the tariff rows of every zone containing it."""
     b = Build(spark, source_dir)
     return analytics.places_in_tariff_zones(b.stage_places(), b.stage_tariffs())
 
 
 def garage_place_pairs_within_radius(spark: SparkSession, source_dir: str, radius_m: float = 500.0) -> DataFrame:
+    """All (garage, place) pairs of current locations within radius_m."""
     return analytics.garage_place_pairs_within_radius(Build(spark, source_dir).dim_location(), radius_m)
 
 
@@ -484,10 +521,12 @@ def quarantine_invalid_zones(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def overlapping_tariff_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of tariff zones whose areas overlap, with containment flags."""
     return zones.overlapping_tariff_zones(RawTables(spark, source_dir).tariffs)
 
 
 def garage_proximity_clusters(spark: SparkSession, source_dir: str, link_m: float = clusters.LINK_M) -> DataFrame:
+    """Clusters of garages chained by links of at most link_m metres."""
     return clusters.garage_proximity_clusters(Build(spark, source_dir).dim_location(), link_m)
 
 
@@ -504,19 +543,23 @@ def utilization_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_garages_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and an estimate of distinct garages per country and scrape day."""
     return approx.approx_distinct_garages_by_day(RawTables(spark, source_dir).garages)
 
 
 def approx_hourly_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile hourly price per city."""
     return approx.approx_hourly_price_quantiles(Build(spark, source_dir).stage_garages())
 
 
 def approx_demand_terciles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Demand tier of each parking place from approximate score cut points."""
     b = Build(spark, source_dir)
     return approx.approx_demand_terciles(model_set.parking_places_with_demand(b.dim_location(), b.fact_location()))
 
 
 def heavy_hitter_garages(spark: SparkSession, source_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Garage ids holding at least min_share of all snapshot rows."""
     return approx.heavy_hitter_garages(RawTables(spark, source_dir).garages, min_share)
 
 
@@ -559,6 +602,7 @@ def garage_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_capture_extraction(spark: SparkSession, source_dir: str, home: str | None = None) -> DataFrame:
+    """Capture extraction as a resumable stream over arriving entry files."""
     raw = RawTables(spark, source_dir)
     home = home or streams.stream_home(spark, "capture_extraction", raw.path("har_entries"))
     streams.start_capture_extraction(spark, raw.path("har_entries"), home)
@@ -566,6 +610,7 @@ def stream_capture_extraction(spark: SparkSession, source_dir: str, home: str |
 
 
 def stream_latest_garage_state(spark: SparkSession, source_dir: str, home: str | None = None) -> DataFrame:
+    """Current state of every garage, maintained from a stream of snapshots."""
     raw = RawTables(spark, source_dir)
     home = home or streams.stream_home(spark, "latest_garage_state", raw.path("garages"))
     streams.start_latest_garage_state(spark, raw.path("garages"), home)
@@ -573,6 +618,7 @@ def stream_latest_garage_state(spark: SparkSession, source_dir: str, home: str |
 
 
 def stream_hourly_utilization_windows(spark: SparkSession, source_dir: str, home: str | None = None) -> DataFrame:
+    """Per garage and scrape hour: counts and mean utilization, from a stream."""
     raw = RawTables(spark, source_dir)
     home = home or streams.stream_home(spark, "hourly_utilization", raw.path("garages"))
     streams.start_hourly_utilization(spark, raw.path("garages"), home)
@@ -580,6 +626,7 @@ def stream_hourly_utilization_windows(spark: SparkSession, source_dir: str, home
 
 
 def stream_place_fetch_dedup(spark: SparkSession, source_dir: str, home: str | None = None) -> DataFrame:
+    """Place fetches appended from a stream with exact repeats dropped."""
     raw = RawTables(spark, source_dir)
     home = home or streams.stream_home(spark, "place_fetch_dedup", raw.path("places"))
     streams.start_place_fetch_dedup(spark, raw.path("places"), home)
