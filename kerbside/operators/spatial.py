@@ -6,7 +6,7 @@
 * ``nearest``: the exact nearest target of every query point, with no distance
   cap. A radius join finds the best target within r, which is the true nearest;
   queries without a match retry with an eight times larger radius until the
-  radius spans the globe.
+  radius spans the globe. The first radius is the targets' typical spacing.
 * ``zone_matches``: points strictly inside zone polygons. Each zone's bounding box
   is cut into cells; points join on their one cell, then the ray-casting test runs
   on the candidates only, once per distinct geometry.
@@ -107,7 +107,7 @@ def nearest(
     target_key: str,
     target_xy: tuple[str, str],
     target_payload: list[str],
-    start_radius_m: float = 500.0,
+    start_radius_m: float | None = None,
     growth: float = 8.0,
 ) -> DataFrame:
     """For each query with coordinates, its nearest target.
@@ -128,7 +128,7 @@ def nearest(
     if tgt.isEmpty():
         return _empty_nearest(remaining, tgt, query_key, target_key, target_payload)
     found: list[DataFrame] = []
-    radius = start_radius_m
+    radius = start_radius_m or _typical_spacing_m(tgt, tx, ty)
     while True:
         pairs = radius_pairs(remaining, tgt, radius, (qx, qy), (tx, ty), "distance_m")
         ranked = F.struct(F.col("distance_m"), F.col(target_key), *[F.col(c) for c in target_payload])
@@ -148,6 +148,22 @@ def nearest(
     return out
 
 
+def _typical_spacing_m(targets: DataFrame, x: str, y: str) -> float:
+    """Mean spacing of the targets over their bounding box, clamped to 250 m - 5 km:
+    a first radius that finds most neighbours in one round on sparse data without
+    flooding dense areas with candidates."""
+    s = targets.agg(
+        F.count(F.lit(1)).alias("n"), F.min(x).alias("x0"), F.max(x).alias("x1"), F.min(y).alias("y0"), F.max(y).alias("y1")
+    ).first()
+    if not s["n"] or s["n"] < 2:
+        return 500.0
+    mid = math.radians((s["y0"] + s["y1"]) / 2)
+    metres_per_deg = math.pi * EARTH_RADIUS_M / 180.0
+    area = (s["y1"] - s["y0"]) * metres_per_deg * (s["x1"] - s["x0"]) * metres_per_deg * max(math.cos(mid), 0.01)
+    spacing = math.sqrt(area / s["n"]) if area > 0 else 500.0
+    return min(max(spacing, 250.0), 5000.0)
+
+
 def _empty_nearest(remaining: DataFrame, tgt: DataFrame, query_key: str, target_key: str, payload: list[str]) -> DataFrame:
     cols = [F.col(query_key), F.lit(None).cast("double").alias("distance_m")]
     cols += [F.lit(None).cast(tgt.schema[c].dataType).alias(c) for c in [target_key, *payload]]
