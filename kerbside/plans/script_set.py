@@ -56,10 +56,13 @@ def stage_parking_candidates(raw_places: DataFrame) -> DataFrame:
         "google_maps_url",
         (F.col("user_ratings_total") * F.col("rating")).alias("demand_score"),
     )
+    # Rows equal in score, fetch time and place may come in any order; the other
+    # columns break such ties so a rerun gives every row the same bucket.
     order = [
         F.col("demand_score").desc_nulls_last(),
         F.col("fetched_at").asc_nulls_last(),
         F.col("place_id").asc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in ["name", "address", "lat", "lng", "types", "rating", "user_ratings_total", "google_maps_url"]],
     ]
     tiled = exact_ntile(rows, 5, order, "demand_bucket")
     return tiled.withColumn(
@@ -282,7 +285,8 @@ WITH rows AS (
   FROM place_fetches
   WHERE contains(lower(types), 'parking')
 ), tiled AS (
-  SELECT *, ntile(5) OVER (ORDER BY demand_score DESC NULLS LAST, fetched_at, place_id)::BIGINT AS demand_bucket
+  SELECT *, ntile(5) OVER (ORDER BY demand_score DESC NULLS LAST, fetched_at, place_id, name, address, lat, lng,
+                                   types, rating, user_ratings_total, google_maps_url)::BIGINT AS demand_bucket
   FROM rows
 )
 SELECT *, CASE WHEN name IN ('Parkeergarage De Opgang', 'Markenhoven', 'Parking Panorama', 'Parking Place Eugène Flagey')
