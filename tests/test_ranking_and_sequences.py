@@ -31,6 +31,17 @@ def test_exact_ntile_equals_window_ntile(spark, n, k):
     assert got == want
 
 
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_positions_do_not_depend_on_partitioning(spark, partitions):
+    from kerbside.operators.ranking import global_positions
+
+    df = _scores(spark, 500, 42).repartition(7)
+    order = [F.col("score").desc_nulls_last(), F.col("id").asc()]
+    got = {r.id: r._pos for r in global_positions(df, order, partitions).collect()}
+    want = {r.id: r.p - 1 for r in df.withColumn("p", F.row_number().over(Window.orderBy(*order))).collect()}
+    assert got == want
+
+
 def test_exact_quantiles_match_python(spark):
     rnd = random.Random(7)
     rows = [(g, float(rnd.randint(0, 50))) for g in ["a", "b", "c"] for _ in range(rnd.randint(1, 40))]

@@ -76,3 +76,25 @@ def test_zone_matches_equal_brute_force(spark):
     want = {(r.pid, r.zone_id) for r in brute.collect()}
     assert got == want
     assert not any(p in ("on_edge", "in_hole") for p, _ in got)
+
+
+@pytest.mark.parametrize("cell_deg", [0.0005, 0.02, 1.0, 45.0])
+def test_radius_pairs_any_cell_size(spark, cell_deg):
+    c = _points(spark, 40, 8, "c").select(F.col("id").alias("cid"), F.col("x").alias("cx"), F.col("y").alias("cy"))
+    p = _points(spark, 120, 9, "p").select(F.col("id").alias("pid"), F.col("x").alias("px"), F.col("y").alias("py"))
+    got = {(r.cid, r.pid) for r in radius_pairs(c, p, 800.0, ("cx", "cy"), ("px", "py"), cell_deg=cell_deg).collect()}
+    brute = c.crossJoin(p).where(geo.haversine_m(F.col("cx"), F.col("cy"), F.col("px"), F.col("py")) <= 800.0)
+    assert got == {(r.cid, r.pid) for r in brute.collect()}
+
+
+@pytest.mark.parametrize("cell_deg", [0.001, 0.3])
+def test_zone_matches_any_cell_size(spark, cell_deg):
+    # Made-up zone: an L-shaped polygon.
+    zones = spark.createDataFrame(
+        [("L", [[[[4.88, 52.35], [4.94, 52.35], [4.94, 52.37], [4.90, 52.37], [4.90, 52.40], [4.88, 52.40], [4.88, 52.35]]]])],
+        "zone_id string, geom array<array<array<array<double>>>>",
+    )
+    pts = _points(spark, 300, 10, "p", spread=0.05).select(F.col("id").alias("pid"), "x", "y")
+    got = {r.pid for r in zone_matches(pts, zones, ("x", "y"), "geom", ["zone_id"], cell_deg=cell_deg).collect()}
+    want = {r.pid for r in pts.crossJoin(zones).where(geo.geometry_contains(F.col("geom"), F.col("x"), F.col("y"))).collect()}
+    assert got == want and want
