@@ -4,9 +4,7 @@ faults; clusters, approximations and the forecast meet their bounds."""
 from __future__ import annotations
 
 import math
-import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from kerbside import jobs
