@@ -18,6 +18,15 @@ def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def source_for(data_dir: str, scale: str) -> str:
+    """Folder of one scale; the copy with nulls and repeated keys ("odd") is
+    optional and its cases are skipped where it is absent."""
+    path = f"{data_dir}/{scale}"
+    if scale == "odd" and not os.path.isdir(path):
+        pytest.skip("no odd tables beside the scales")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

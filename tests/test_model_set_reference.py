@@ -6,6 +6,7 @@ import pytest
 
 from kerbside import jobs
 from kerbside.plans import model_set
+from tests.conftest import source_for
 from tests.reference import assert_same_rows
 
 CASES = [
@@ -21,6 +22,5 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_dir, name, job, sql, scale):
-    # The odd copy sits beside the scales, with nulls, repeated rows and repeated keys.
-    source = f"{data_dir}/{scale}"
+    source = source_for(data_dir, scale)
     assert_same_rows(job(spark, source), source, sql)

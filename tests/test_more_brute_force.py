@@ -11,11 +11,12 @@ from kerbside import jobs
 from kerbside.functions import geo
 from kerbside.plans import analytics, history, zones
 from kerbside.sources.readers import read_raw_tariffs
+from tests.conftest import source_for
 from tests.test_zone_marts import _py_geom, _py_rate
 
 
 def test_quarantine_reasons_match_python(spark, data_dir):
-    raw = read_raw_tariffs(spark, f"{data_dir}/odd/tariff_zones.parquet")
+    raw = read_raw_tariffs(spark, f"{source_for(data_dir, 'odd')}/tariff_zones.parquet")
     want = {}
     for z in raw.collect():
         texts = [kv["key"] for t in (z.tarieven or []) for kv in ((t["__invalid_keys__"] or []) if t else []) if kv["key"] is not None]

@@ -6,6 +6,7 @@ import pytest
 
 from kerbside import jobs
 from kerbside.plans import charging, script_set
+from tests.conftest import source_for
 from tests.reference import assert_same_rows
 
 CASES = [
@@ -26,5 +27,5 @@ CASES = [
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, data_dir, name, job, sql, scale):
-    source = f"{data_dir}/{scale}"
+    source = source_for(data_dir, scale)
     assert_same_rows(job(spark, source), source, sql)
