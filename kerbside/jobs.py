@@ -319,12 +319,13 @@ def capture_entry_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parking_window_audit(spark: SparkSession, source_dir: str, garage_id: str | None = None) -> DataFrame:
-    """Raw and staged windows of one garage side by side; by default the garage with
-    the most snapshots."""
+    """Raw and staged windows of one garage side by side (every raw row with every
+    staged row of the id). By default the smallest non-empty garage id: a typical
+    garage, since the pairing is quadratic in the garage's snapshot count and the
+    busiest garage holds a large share of all rows."""
     b = Build(spark, source_dir)
     if garage_id is None:
-        top = b.raw.garages.where(F.col("id").isNotNull()).groupBy("id").count().orderBy(F.desc("count"), "id").first()
-        garage_id = top["id"] if top else ""
+        garage_id = b.raw.garages.where(F.length("id") > 0).select(F.min("id")).first()[0] or ""
     return audits.parking_window_audit(b.raw.garages, b.stage_garages_v1(), garage_id)
 
 

@@ -31,9 +31,12 @@ def test_price_comparison_v1_equals_brute_force(spark, data_dir):
 def test_parking_window_audit_pairs_every_row(spark, data_dir):
     source = f"{data_dir}/sf0.001"
     raw = jobs.RawTables(spark, source).garages
-    top = raw.where(F.col("id").isNotNull()).groupBy("id").count().orderBy(F.desc("count"), "id").first()
+    first_id = raw.where(F.length("id") > 0).select(F.min("id")).first()[0]
+    n = raw.where(F.col("id") == first_id).count()
     got = jobs.parking_window_audit(spark, source)
-    assert got.count() == top["count"] ** 2
+    assert got.count() == n * n
+    busiest = raw.where(F.col("id").isNotNull()).groupBy("id").count().orderBy(F.desc("count"), "id").first()
+    assert jobs.parking_window_audit(spark, source, busiest["id"]).count() == busiest["count"] ** 2
     assert jobs.parking_window_audit(spark, source, garage_id="no such id").count() == 0
 
 
