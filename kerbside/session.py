@@ -51,7 +51,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this setting must name shared storage. Only a local session without
     the setting gets a fresh folder of its own, so tests run anywhere.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(root)
@@ -60,7 +60,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running on a cluster")
     root = tempfile.mkdtemp(prefix="kerbside-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
+    # The setting itself cannot change at runtime; the context's folder can.
     spark.sparkContext.setCheckpointDir(root)
     return root
 
