@@ -33,12 +33,12 @@ class WordPatterns:
         self.block = min(2, length)
         self.furthest = length - self.block + 1
         self.shift: dict = {}
-        self.bucket: dict = defaultdict(list)
+        self.bucket: dict = {}
         for pattern in patterns:
             for end in range(self.block, length + 1):
                 key = self._key(pattern, end)
                 self.shift[key] = min(self.shift.get(key, self.furthest), length - end)
-            self.bucket[self._key(pattern, length)].append(pattern)
+            self.bucket.setdefault(self._key(pattern, length), []).append(pattern)
 
     def _key(self, words, end: int):
         return (words[end - 2], words[end - 1]) if self.block == 2 else words[end - 1]
@@ -102,17 +102,14 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterable[list[tuple[
 
 
 def _occurrences(docs: DataFrame, items: list[tuple[str, bytes]], window: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(items)
-    compiled: list = []
+    shared = docs.sparkSession.sparkContext.broadcast(compile_items(items, window))
 
     def run(batches):
-        if not compiled:
-            compiled.append(compile_items(shared.value, window))
         for batch in small_batches(batches, "text"):
             rows = []
             for text in batch.column("text").to_pylist():
                 words = alnum_words(text)
-                ranges, found = search(words, compiled[0])
+                ranges, found = search(words, shared.value)
                 rows.append((len(words), [{"a": a, "b": b} for a, b in ranges], sorted(found)))
             n_words, ranges, found = zip(*rows)
             yield pa.RecordBatch.from_arrays(
