@@ -23,6 +23,7 @@ A shard is one row of a Parquet table:
 from __future__ import annotations
 
 import os
+from array import array
 from typing import NamedTuple
 
 import numpy as np
@@ -37,17 +38,18 @@ from kerbside.session import scratch_dir
 END_ID = 2
 SHARD_TOKENS = 1_000_000
 #: Rounds of pair replacement, nonterminals made in each, and the fewest uses that pay for one.
-ROUNDS, ROUND_RULES, LEAST_USES = 10, 1024, 8
-#: Words whose ids an encoder remembers before it starts afresh.
+ROUNDS, ROUND_RULES, LEAST_USES = 5, 4096, 8
+#: Word stems whose ids an encoder remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 _TABLE_BITS = 20
 
 
 class Encoder:
-    """Encodes texts with a tokenizer that drops white space between words.
+    """Encodes texts with a tokenizer from its JSON form.
 
-    Such a tokenizer never joins words, so a text's ids are those of its words, and
-    words seen before need no second look. Other tokenizers get each text in one piece.
+    Many tokenizers drop white space, never join words, fold case and cut a word before its closing
+    marks. With such a one, ids of words and word stems are remembered, and only new stems go through the
+    tokenizer. Whether a tokenizer does so is tried out first; others get each text in one piece.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -55,12 +57,34 @@ class Encoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        apart = b"".join(self._ids(["ab", "cd"]))
-        self.by_word = self._ids(["ab cd", " ab\n\tcd\r"]) == [apart, apart]
-        self.known: dict[bytes, bytes] = {}
+        parts = self._ids(["ab", "c3", ".,!", "\u00e9"])
+        self.by_word = self._ids([" AB\n\tc3.,! \u00e9.,!\r"])[0] == b"".join((*parts[:3], parts[3], parts[2]))
+        self.words: dict[bytes, bytes] = {}
+        self.stems: dict[bytes, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    @staticmethod
+    def _cut(word: bytes) -> tuple[bytes, bytes]:
+        """Stem and closing marks of a word; anything unusual is all stem."""
+        if b"<|" in word:
+            return word, b""
+        stem = word.rstrip(b".,!?;:")
+        if stem[-1:].isalnum() or stem.decode("utf-8", "replace")[-1:].isalpha():
+            return stem.lower(), word[len(stem) :]
+        return word, b""
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember the ids of new words."""
+        if len(self.stems) > REMEMBERED_WORDS:
+            self.stems.clear()
+        cuts = [self._cut(w) for w in words]
+        new = list({part for cut in cuts for part in cut if part not in self.stems})
+        for i in range(0, len(new), 10_000):
+            part = new[i : i + 10_000]
+            self.stems.update(zip(part, self._ids([w.decode("utf-8", "replace") for w in part])))
+        self.words.update((w, self.stems[a] + self.stems[b]) for w, (a, b) in zip(words, cuts))
 
     def encode(self, text: bytes | None) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
@@ -68,16 +92,13 @@ class Encoder:
             return b""
         if not self.by_word:
             return self._ids([text.decode("utf-8", "replace")])[0]
-        words, known = text.split(), self.known
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) + len(new) > REMEMBERED_WORDS:
-                known.clear()
-                new = list(set(words))
-            for i in range(0, len(new), 10_000):
-                part = new[i : i + 10_000]
-                known.update(zip(part, self._ids([w.decode("utf-8", "replace") for w in part])))
-        return b"".join(map(known.__getitem__, words))
+        words = text.split()
+        if new := set(words).difference(self.words):
+            if len(self.words) > REMEMBERED_WORDS // 2:
+                self.words.clear()
+                new = set(words)
+            self._learn(list(new))
+        return b"".join(map(self.words.__getitem__, words))
 
 
 _encoders: dict[int, Encoder] = {}
@@ -152,17 +173,26 @@ def compress(ids: np.ndarray, doc_tokens: np.ndarray) -> Grammar:
     return Grammar(terminals, seq, np.concatenate(rules), np.concatenate(lengths), first)
 
 
-def expand(symbols: np.ndarray, terminals: int, rules: np.ndarray) -> np.ndarray:
-    """Token ids behind ``symbols``."""
-    while len(symbols) and (inner := symbols >= terminals).any():
-        count = 1 + inner
-        at = np.cumsum(count) - count
-        out = np.empty(int(count.sum()), dtype=np.uint32)
-        out[at] = np.where(inner, 0, symbols)
-        pairs = rules[symbols[inner].astype(np.int64) - terminals]
+def _unfold(symbols: np.ndarray, terminals: int, rules: np.ndarray) -> np.ndarray:
+    """Replace nonterminals by their pairs until only ids are left."""
+    while (inner := symbols >= terminals).any():
+        at = np.cumsum(1 + inner) - 1 - inner
+        out = np.empty(len(symbols) + int(inner.sum()), dtype=np.uint32)
+        out[at] = symbols
+        pairs = rules[symbols[inner] - terminals]
         out[at[inner]], out[at[inner] + 1] = pairs[:, 0], pairs[:, 1]
         symbols = out
-    return symbols.astype(np.uint32)
+    return symbols
+
+
+def expand(symbols: np.ndarray, terminals: int, rules: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Token ids behind ``symbols``."""
+    used, place = np.unique(symbols, return_inverse=True)
+    size = np.where(used < terminals, 1, lengths[np.maximum(used, terminals) - terminals] if len(lengths) else 1) if len(used) else used
+    size = size.astype(np.int64)
+    begin = np.cumsum(size) - size
+    count = size[place]
+    return _unfold(used, terminals, rules)[np.repeat(begin[place] - np.cumsum(count) + count, count) + np.arange(count.sum())]
 
 
 def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID, shard_tokens: int = SHARD_TOKENS) -> None:
@@ -222,7 +252,7 @@ def read_document(shard: dict, place: int, first: int = 0, last: int | None = No
     last = int(upto[-1]) if last is None else min(last, int(upto[-1]))
     a, b = np.searchsorted(upto, first, "right"), np.searchsorted(upto, last, "left") + 1
     before = int(upto[a - 1]) if a else 0
-    return expand(symbols[a:b], terminals, u4("rules").reshape(-1, 2))[first - before : max(first, last) - before]
+    return expand(symbols[a:b], terminals, u4("rules").reshape(-1, 2), u4("lengths"))[first - before : max(first, last) - before]
 
 
 def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
@@ -234,9 +264,9 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     def run(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                shard = {name: batch.column(name)[row].as_py() for name in ("terminals", "symbols", "rules")}
+                shard = {name: batch.column(name)[row].as_py() for name in ("terminals", "symbols", "rules", "lengths")}
                 u4 = lambda name: np.frombuffer(shard[name], dtype="<u4")
-                ids = expand(u4("symbols"), shard["terminals"], u4("rules").reshape(-1, 2)).astype("<u4").tobytes()
+                ids = expand(u4("symbols"), shard["terminals"], u4("rules").reshape(-1, 2), u4("lengths")).astype("<u4").tobytes()
                 n_tokens = batch.column("n_tokens")[row].values.to_numpy()
                 ends = np.cumsum(n_tokens)
                 texts = [ids[4 * (e - n) : 4 * e] for e, n in zip(ends.tolist(), n_tokens.tolist())]

@@ -19,9 +19,9 @@ def test_grammar_round_trip(seed):
     docs = [rng.zipf(1.3, n) % 500 for n in rng.integers(1, 3000, 30)] + [np.full(5000, 7), np.array([2])] * 3
     sizes = np.array([len(d) for d in docs])
     g = tokens.compress(np.concatenate(docs), sizes)
-    assert tokens.expand(g.symbols, g.terminals, g.rules).tolist() == np.concatenate(docs).tolist()
+    assert tokens.expand(g.symbols, g.terminals, g.rules, g.lengths).tolist() == np.concatenate(docs).tolist()
     assert len(g.symbols) < 0.7 * sizes.sum() and len(g.rules) == len(g.lengths)
-    assert all(len(tokens.expand(np.array([g.terminals + i], dtype=np.uint32), g.terminals, g.rules)) == n for i, n in enumerate(g.lengths))
+    assert all(len(tokens.expand(np.array([g.terminals + i], dtype=np.uint32), g.terminals, g.rules, g.lengths)) == n for i, n in enumerate(g.lengths))
     shard = {"terminals": g.terminals, "first_symbol": g.first_symbol.tolist(), "symbols": g.symbols.astype("<u4").tobytes(),
              "rules": g.rules.astype("<u4").tobytes(), "lengths": g.lengths.astype("<u4").tobytes()}
     for place, doc in enumerate(docs):
