@@ -10,13 +10,13 @@ Most words of a clean text are never looked at.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm.text import alnum_words, small_batches, utf8
+from kerbside.llm.text import alnum_words, map_texts, utf8
 
 WINDOW_WORDS = 13
 #: A document is contaminated when at least one word in this many is hit.
@@ -101,33 +101,31 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterable[list[tuple[
         yield block
 
 
-def _occurrences(docs: DataFrame, items: list[tuple[str, bytes]], window: int) -> DataFrame:
+_RANGES = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))
+
+
+def _occurrences(docs: DataFrame, items: list[tuple[str, bytes]], window: int, carry: Sequence[str]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(compile_items(items, window))
 
-    def run(batches):
-        for batch in small_batches(batches, "text"):
-            rows = []
-            for text in batch.column("text").to_pylist():
-                words = alnum_words(text)
-                ranges, found = search(words, shared.value)
-                rows.append((len(words), [{"a": a, "b": b} for a, b in ranges], sorted(found)))
-            n_words, ranges, found = zip(*rows)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n_words, pa.int64()),
-                 pa.array(ranges, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))), pa.array(found, pa.list_(pa.string()))],
-                ["doc_id", "n_words", "ranges", "items"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", utf8("text")).mapInArrow(
-        run, f"doc_id {kind}, n_words bigint, ranges array<struct<a:bigint,b:bigint>>, items array<string>")
-
-
-def _merge_passes(passes: list[DataFrame]) -> DataFrame:
+    def find(texts):
+        n_words, ranges, found = [], [], []
+        for text in texts:
+            words = alnum_words(text)
+            spots, items = search(words, shared.value)
+            n_words.append(len(words))
+            ranges.append([{"a": a, "b": b} for a, b in spots])
+            found.append(sorted(items))
+        return [pa.array(n_words, pa.int64()), pa.array(ranges, _RANGES), pa.array(found, pa.list_(pa.string()))]
+
+    return map_texts(docs, find, "n_words bigint, ranges array<struct<a:bigint,b:bigint>>, items array<string>", carry)
+
+
+def _merge_passes(passes: list[DataFrame], carry: Sequence[str]) -> DataFrame:
     """One row per document from the passes over the blocks of a large benchmark."""
     every = passes[0]
     for more in passes[1:]:
         every = every.unionByName(more)
-    joined = every.groupBy("doc_id").agg(
+    joined = every.groupBy(*carry).agg(
         F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("ranges"))).alias("ranges"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
     merged = F.expr("""aggregate(ranges, cast(array() as array<struct<a:bigint,b:bigint>>), (done, r) ->
@@ -137,17 +135,18 @@ def _merge_passes(passes: list[DataFrame]) -> DataFrame:
     return joined.withColumn("ranges", merged)
 
 
-def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES,
+                        carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Where each document repeats benchmark items.
 
-    Returns one row per document: doc_id, n_words, ranges (merged word ranges inside
+    Returns one row per document: the columns ``carry``, n_words, ranges (merged word ranges inside
     occurrences, end exclusive) and items (ids as text, of items with any occurrence).
     NULL and empty texts have no words and no hits; items without words or id match
-    nothing; repeated documents get a row each (one row per doc_id if the benchmark is
+    nothing; repeated documents get a row each (one row for equal ones if the benchmark is
     so large that it takes several passes). Other columns are not read.
     """
-    passes = [_occurrences(docs, block, window) for block in _item_blocks(benchmark, block_bytes)]
-    return passes[0] if len(passes) == 1 else _merge_passes(passes)
+    passes = [_occurrences(docs, block, window, carry) for block in _item_blocks(benchmark, block_bytes)]
+    return passes[0] if len(passes) == 1 else _merge_passes(passes, carry)
 
 
 def judge(found: DataFrame, words_per_hit: int = WORDS_PER_HIT) -> DataFrame:

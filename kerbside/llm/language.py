@@ -12,14 +12,14 @@ The automata are the only thing learned from a sample: up to ``PIECES`` pieces o
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm.text import held_out, small_batches, utf8
+from kerbside.llm.text import held_out, map_texts
 
 PIECES = 64
 PIECE_CHARS = 600
@@ -154,8 +154,8 @@ def labelled_pieces(docs: DataFrame, pieces: int = PIECES, chars: int = PIECE_CH
     return found
 
 
-def identify_languages(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
-    """(doc_id, lang_pred, score) of every document.
+def identify_languages(docs: DataFrame, labelled: DataFrame | None = None, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``carry``, lang_pred and score of every document.
 
     ``labelled`` (doc_id, text, lang) teaches the languages, ``docs`` itself by default.
     NULL texts, texts without a letter, and all texts when no language could be learned,
@@ -165,15 +165,11 @@ def identify_languages(docs: DataFrame, labelled: DataFrame | None = None) -> Da
     parser = CrossParser(labelled_pieces(docs if labelled is None else labelled))
     shared = docs.sparkSession.sparkContext.broadcast(parser)
 
-    def run(batches):
-        for batch in small_batches(batches, "text", 4_000_000):
-            texts = [t.decode("utf-8", "replace") if t else None for t in batch.column("text").to_pylist()]
-            langs, scores = zip(*shared.value.predict(texts))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                                             ["doc_id", "lang_pred", "score"])
+    def find(texts):
+        langs, scores = zip(*shared.value.predict([t.decode("utf-8", "replace") if t else None for t in texts]))
+        return [pa.array(langs, pa.string()), pa.array(scores, pa.float64())]
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", utf8("text")).mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
+    return map_texts(docs, find, "lang_pred string, score double", carry, 4_000_000)
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

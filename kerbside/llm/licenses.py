@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm.text import alnum_words, small_batches, utf8
+from kerbside.llm.text import alnum_words, map_texts
 
 
 class Template(NamedTuple):
@@ -181,6 +181,9 @@ def _plain_words(pattern: str) -> list[str]:
     return out
 
 
+_MATCHES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("label", pa.string()), ("name_only", pa.bool_())]))
+
+
 def scan_licenses(docs: DataFrame, templates: Iterable[Template] = (*NAMES, *NOTICES)) -> DataFrame:
     """Every place where a document's words match a template.
 
@@ -189,26 +192,19 @@ def scan_licenses(docs: DataFrame, templates: Iterable[Template] = (*NAMES, *NOT
     texts have no words and no matches; repeated rows each get a row; other columns are
     not read.
     """
-    automaton = TemplateAutomaton(templates)
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
-    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("label", pa.string()), ("name_only", pa.bool_())]))
-
-    def run(batches):
-        automaton = shared.value
-        for batch in small_batches(batches, "text"):
-            n_words, matches = [], []
-            for text in batch.column("text").to_pylist():
-                words = alnum_words(text)
-                n_words.append(len(words))
-                matches.append([
-                    {"start": a, "end": b, "label": automaton.templates[t].label, "name_only": automaton.templates[t].name_only}
-                    for a, b, t in automaton.scan(words)])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(matches, kind)],
-                                             ["doc_id", "n_words", "matches"])
-
-    return docs.select("doc_id", utf8("text")).mapInArrow(
-        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words bigint, "
-             "matches array<struct<start:bigint,end:bigint,label:string,name_only:boolean>>")
+    shared = docs.sparkSession.sparkContext.broadcast(TemplateAutomaton(templates))
+
+    def find(texts):
+        automaton, n_words, matches = shared.value, [], []
+        for text in texts:
+            words = alnum_words(text)
+            n_words.append(len(words))
+            matches.append([
+                {"start": a, "end": b, "label": automaton.templates[t].label, "name_only": automaton.templates[t].name_only}
+                for a, b, t in automaton.scan(words)])
+        return [pa.array(n_words, pa.int64()), pa.array(matches, _MATCHES)]
+
+    return map_texts(docs, find, "n_words bigint, matches array<struct<start:bigint,end:bigint,label:string,name_only:boolean>>")
 
 
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:

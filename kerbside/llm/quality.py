@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm.text import held_out, small_batches, utf8
+from kerbside.llm.text import held_out, map_texts
 from kerbside.session import checkpoint_root
 
 TRAINING_ROWS = 20_000
@@ -151,12 +151,7 @@ def fit(x: np.ndarray, y: np.ndarray) -> AdditiveModel:
 
 def text_features(docs: DataFrame) -> DataFrame:
     """(doc_id, features) of every document."""
-    def run(batches):
-        for batch in small_batches(batches, "text"):
-            rows = [features(t) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.list_(pa.float64()))], ["doc_id", "features"])
-
-    return docs.select("doc_id", utf8("text")).mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, features array<double>")
+    return map_texts(docs, lambda texts: [pa.array([features(t) for t in texts], pa.list_(pa.float64()))], "features array<double>")
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:

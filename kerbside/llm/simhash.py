@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm.text import small_batches, spaced_words, utf8, whole_groups
+from kerbside.llm.text import map_texts, spaced_words, whole_groups
 from kerbside.operators.components import connected_components
 from kerbside.session import checkpoint_root
 
@@ -56,12 +56,10 @@ def fingerprint(text: bytes | None, words: int = SHINGLE_WORDS) -> int:
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, fingerprint bigint) of every document."""
 
-    def run(batches):
-        for batch in small_batches(batches, "text"):
-            found = np.array([fingerprint(t, words) for t in batch.column("text").to_pylist()], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+    def find(texts):
+        return [pa.array(np.array([fingerprint(t, words) for t in texts], dtype=np.uint64).view(np.int64))]
 
-    return docs.select("doc_id", utf8("text")).mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fingerprint bigint")
+    return map_texts(docs, find, "fingerprint bigint")
 
 
 def agreeing_masks(distance: int) -> list[int]:

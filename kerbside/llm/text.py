@@ -6,12 +6,13 @@ bytes give the same words as characters and split several times faster.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _KEPT = set(range(0x30, 0x3A)) | set(range(0x61, 0x7B)) | set(range(0x80, 0x100))
@@ -33,6 +34,21 @@ def utf8(name: str) -> Column:
     return F.col(name).cast("binary").alias(name)
 
 
+def map_texts(docs: DataFrame, find: Callable[[list[bytes | None]], list[pa.Array]], fields: str, carry: Sequence[str] = ("doc_id",),
+              max_bytes: int = 8_000_000) -> DataFrame:
+    """The columns ``carry`` of ``docs`` and what ``find`` returns for their texts: one array for each of ``fields``."""
+    names = [f.split()[0] for f in re.split(r",\s*(?![^<]*>)", fields)]
+    rows = docs.select(*carry, utf8("text").alias("_text"))
+
+    def run(batches):
+        for batch in small_batches(batches, "_text", max_bytes):
+            found = find(batch.column("_text").to_pylist())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carry), *found], [*carry, *names])
+
+    kept = "".join(f"{c} {docs.schema[c].dataType.simpleString()}, " for c in carry)
+    return rows.mapInArrow(run, kept + fields)
+
+
 def held_out(key: str) -> Column:
     """True for the third of the rows that no model may learn labels from."""
     return F.crc32(F.col(key).cast("string")) % 3 == 1
