@@ -106,7 +106,8 @@ def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots:
     ).withColumn("slots", F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("bigint"))
     every = Window.orderBy(F.lit(1)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sources = sources.withColumn("shards", F.ceil(F.sum("slots").over(every) / shard_slots)).where("slots > 0")
-    runs = sources.withColumn("run", F.explode(F.expr(f"sequence(0, (slots - 1) div {_RUN})"))).repartition("source_no", "run")
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = sources.withColumn("run", F.explode(F.expr(f"sequence(0, (slots - 1) div {_RUN})"))).repartition(tasks, "source_no", "run")
     slots = runs.withColumn("slot", F.explode(F.expr(f"sequence(run * {_RUN}, least(slots, (run + 1) * {_RUN}) - 1)")))
     key = F.xxhash64("source_no", F.lit(seed))
     return slots.select(
@@ -135,7 +136,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     end = F.least((F.col("block") + 1) * block_words - F.col("begin"), F.col("size"))
     kept = ["doc_id", "copy", "source", "size", "source_size", "target"]
     piece = F.when(F.col("times") > 0, F.struct(start.alias("start"), end.alias("end"), "times"))
-    given = cut.join(used, ["source_no", "block"], "left").groupBy(*kept).agg(F.array_sort(F.collect_list(piece)).alias("pieces"))
+    # The planner takes the drawn blocks for as few as the sources they are made from; they must not be broadcast.
+    given = cut.join(used.hint("merge"), ["source_no", "block"], "left").groupBy(*kept).agg(F.array_sort(F.collect_list(piece)).alias("pieces"))
     wordless = sized.where("size = 0").select(*kept, F.expr("array()").cast(given.schema["pieces"].dataType).alias("pieces"))
     taken = F.aggregate("pieces", F.lit(0).cast("bigint"), lambda n, p: n + (p["end"] - p["start"]) * p["times"])
     return Mix(draws, given.unionByName(wordless).withColumn("taken", taken))
