@@ -124,21 +124,22 @@ def run_keys(words: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return _rolling(shingles, start, start + RUN).view(np.int64), start
 
 
-def _all_words(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, their first and end bytes in the joined texts, and where each text's words begin."""
-    texts = [t or b"" for t in texts]
-    words, first, last = word_hashes(b"\n".join(texts))
-    begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    return words, first, last, np.searchsorted(first, begins)
+class _Batch:
+    """Words of some texts: their hashes, where they stand in the joined texts, and where each text begins."""
+
+    def __init__(self, texts: list[bytes | None]):
+        self.joined = b"\n".join(t or b"" for t in texts)
+        self.words, self.first, self.last = word_hashes(self.joined)
+        self.begins = np.searchsorted(self.first, np.cumsum([0, *(len(t or b"") + 1 for t in texts)]))
 
 
 def document_keys(docs: DataFrame) -> DataFrame:
     """(key, doc_id): the keys of every document, each once."""
     def run(batches):
         for batch in small_batches(batches, "text", 2_000_000):
-            words, _, _, begins = _all_words(batch.column("text").to_pylist())
-            key, start = run_keys(words, begins)
-            of = np.searchsorted(begins, start, "right") - 1
+            texts = _Batch(batch.column("text").to_pylist())
+            key, start = run_keys(texts.words, texts.begins)
+            of = np.searchsorted(texts.begins, start, "right") - 1
             order = np.lexsort((key, of))
             key, of = key[order], of[order]
             new = np.concatenate([[True], (np.diff(key) != 0) | (np.diff(of) != 0)])[: len(key)]
@@ -150,80 +151,70 @@ def document_keys(docs: DataFrame) -> DataFrame:
 def _sections(docs: DataFrame, shared: DataFrame) -> DataFrame:
     """Cut from each document the part around the keys that it shares with a first document.
 
-    ``shared`` is (doc_id, keys: array of key and first_id). Returns (doc_id, first_id, first_word, section); rows
-    with doc_id = first_id hold what others are compared with.
+    ``shared`` is (doc_id, keys, first_ids). Returns doc_id, first_id, first_word, section, and each shared key with its
+    place in the section; rows with doc_id = first_id hold what others are compared with.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
+    names = ["doc_id", "first_id", "first_word", "section", "keys", "places"]
 
     def run(batches):
         for batch in small_batches(batches, "text", 2_000_000):
-            texts = batch.column("text").to_pylist()
-            out: list[list] = [[], [], [], []]
-            for doc_id, text, keys in zip(batch.column("doc_id").to_pylist(), texts, batch.column("keys").to_pylist()):
-                words, first, last, begins = _all_words([text])
-                key, start = run_keys(words, begins)
-                places: dict = {}
-                for k, s in zip(key.tolist(), start.tolist()):
-                    low, high = places.get(k, (s, s))
-                    places[k] = min(low, s), max(high, s)
-                hull: dict = {}
-                for k in keys:
-                    low, high = places[k["key"]]
-                    a, b = hull.get(k["first_id"], (low, high))
-                    hull[k["first_id"]] = min(a, low), max(b, high)
-                for first_id, (a, b) in hull.items():
-                    a, b = max(0, a - _MARGIN), min(len(words), b + RUN + _MARGIN) - 1
-                    for column, value in zip(out, (doc_id, first_id, a, text[first[a] : last[b]])):
+            texts = _Batch(batch.column("text").to_pylist())
+            key, start = run_keys(texts.words, texts.begins)
+            spans = np.searchsorted(start, texts.begins)
+            out: list[list] = [[] for _ in names]
+            for row, doc_id in enumerate(batch.column("doc_id").to_pylist()):
+                shared_keys = batch.column("keys")[row].values.to_numpy()
+                first_ids, group = np.unique(batch.column("first_ids")[row].values.to_numpy(zero_copy_only=False), return_inverse=True)
+                order = np.argsort(shared_keys)
+                own, place = key[spans[row] : spans[row + 1]], start[spans[row] : spans[row + 1]]
+                at = order[np.minimum(np.searchsorted(shared_keys, own, sorter=order), len(order) - 1)]
+                known = shared_keys[at] == own
+                own, place, group = own[known], place[known], group[at[known]]
+                for number, first_id in enumerate(first_ids.tolist()):
+                    here = group == number
+                    spots = place[here]
+                    a = max(texts.begins[row], spots[0] - _MARGIN)
+                    b = min(texts.begins[row + 1], spots[-1] + RUN + _MARGIN)
+                    section = texts.joined[texts.first[a] : texts.last[b - 1]]
+                    for column, value in zip(out, (doc_id, first_id, a - texts.begins[row], section, own[here], spots - a)):
                         column.append(value)
             id_type = batch.column("doc_id").type
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, (id_type, id_type, pa.int64(), pa.binary()))],
-                                             ["doc_id", "first_id", "first_word", "section"])
+            kinds = (id_type, id_type, pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, kinds)], names)
 
     texts = docs.select("doc_id", utf8("text")).join(shared, "doc_id")
-    return texts.mapInArrow(run, f"doc_id {kind}, first_id {kind}, first_word bigint, section binary")
+    return texts.mapInArrow(run, f"doc_id {kind}, first_id {kind}, first_word bigint, section binary, keys array<bigint>, places array<bigint>")
 
 
-def common_passages(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+def common_passages(a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray) -> list[tuple[int, int, int]]:
     """(start in a, start in b, length) of near-equal passages of two texts given as word hashes.
 
-    Texts are laid side by side at each common run; a stretch of ``LEAST_WORDS`` counts if enough of its shingles are equal.
+    The texts have common runs at ``at_a`` and ``at_b``. They are laid side by side at each run that no passage covers yet; a
+    stretch of ``LEAST_WORDS`` counts if enough of its shingles are equal.
     """
     width = LEAST_WORDS - SHINGLE_WORDS + 1
     enough = math.ceil(2 * width * SIMILARITY / (1 + SIMILARITY) - 1e-9)
-    key_a, start_a = run_keys(a, np.array([0, len(a)]))
-    key_b, start_b = run_keys(b, np.array([0, len(b)]))
-    known = dict(zip(key_b[::-1].tolist(), start_b[::-1].tolist()))
-    found: list[tuple[int, int, int]] = []
-
-    def alike(low: int, high: int, shift: int) -> np.ndarray:
-        """First words of near-equal stretches of ``a`` within [low, high)."""
-        same = np.concatenate([[0], np.cumsum(a[low:high] == b[low + shift : high + shift])])
-        if len(same) <= LEAST_WORDS:
-            return np.zeros(0, dtype=np.int64)
-        shingle = np.concatenate([[0], np.cumsum(same[SHINGLE_WORDS:] - same[:-SHINGLE_WORDS] == SHINGLE_WORDS)])
-        return low + np.flatnonzero(shingle[width:] - shingle[:-width] >= enough)
-
-    for key, at in zip(key_a.tolist(), start_a.tolist()):
-        if key not in known or any(s <= at and at + RUN <= s + n for s, _, n in found[-3:]):
+    covered, found = np.zeros(len(a), dtype=bool), []
+    shifts, group, uses = np.unique(at_b - at_a, return_inverse=True, return_counts=True)
+    for number in np.argsort(-uses, kind="stable"):
+        shift = int(shifts[number])
+        if covered[at_a[group == number]].all():
             continue
-        shift = known[key] - at
         low, high = max(0, -shift), min(len(a), len(b) - shift)
-        reach = 128
-        while True:  # widen only as far as the passage goes
-            x, y = max(low, at - reach), min(high, at + RUN + reach)
-            hits = alike(x, y, shift)
-            if not ((hits <= at + RUN) & (hits + LEAST_WORDS >= at)).any():
-                hits = hits[:0]
-            if not len(hits) or (x == low or hits[0] > x) and (y == high or hits[-1] + LEAST_WORDS < y):
-                break
-            reach *= 4
-        for part in np.split(hits, np.flatnonzero(np.diff(hits) > LEAST_WORDS) + 1):
-            if len(part):
-                s, e = int(part[0]), int(part[-1]) + LEAST_WORDS
-                same = np.flatnonzero(a[s:e] == b[s + shift : e + shift])  # a passage begins and ends with equal words
-                s, n = s + int(same[0]), int(same[-1] - same[0]) + 1
-                if n >= LEAST_WORDS and (s, s + shift, n) not in found[-3:]:
-                    found.append((s, s + shift, n))
+        equal = a[low:high] == b[low + shift : high + shift]
+        if len(equal) < LEAST_WORDS:
+            continue
+        same = np.concatenate([[0], np.cumsum(equal)])
+        shingles = np.concatenate([[0], np.cumsum(same[SHINGLE_WORDS:] - same[:-SHINGLE_WORDS] == SHINGLE_WORDS)])
+        hits = np.flatnonzero(shingles[width:] - shingles[:-width] >= enough)
+        for part in np.split(hits, np.flatnonzero(np.diff(hits) > LEAST_WORDS) + 1) if len(hits) else []:
+            start, end = int(part[0]), int(part[-1]) + LEAST_WORDS
+            inside = np.flatnonzero(equal[start:end])  # a passage begins and ends with equal words
+            start, length = low + start + int(inside[0]), int(inside[-1] - inside[0]) + 1
+            if length >= LEAST_WORDS and not covered[start : start + length].all():
+                covered[start : start + length] = True
+                found.append((start, start + shift, length))
     return found
 
 
@@ -240,20 +231,33 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     document_keys(docs).where("doc_id is not null").write.parquet(f"{path}/keys")
     keys = spark.read.parquet(f"{path}/keys")
     firsts = keys.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    shared = keys.join(firsts.select("key", "first_id"), "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", "first_id")).alias("keys"))
+    shared = keys.join(firsts.select("key", "first_id"), "key").groupBy("doc_id").agg(
+        F.collect_list(F.struct("key", "first_id")).alias("pairs")).select("doc_id", F.col("pairs.key").alias("keys"), F.col("pairs.first_id").alias("first_ids"))
     _sections(docs, shared).write.parquet(f"{path}/sections")
     sections = spark.read.parquet(f"{path}/sections")
-    originals = sections.where("doc_id = first_id").select("first_id", F.col("first_word").alias("original_word"), F.col("section").alias("original"))
+    originals = sections.where("doc_id = first_id").select(
+        "first_id", *(F.col(c).alias(f"original_{c}") for c in ("first_word", "section", "keys", "places")))
     pairs = sections.where("doc_id <> first_id").join(originals, "first_id")
 
     def run(batches):
         for batch in small_batches(batches, "section", 2_000_000):
             out: list[list] = [[], [], [], [], []]
-            columns = [batch.column(c).to_pylist() for c in ("first_word", "section", "original_word", "original")]
-            for row, (word, section, original_word, original) in enumerate(zip(*columns)):
-                for a, b, n in common_passages(word_hashes(section)[0], word_hashes(original)[0]):
-                    for column, value in zip(out, (row, word + a, n, row, original_word + b)):
-                        column.append(value)
+            value = lambda name, row: batch.column(name)[row].as_py()
+            lists = lambda name, row: batch.column(name)[row].values.to_numpy()
+            original: tuple = (None,)
+            for row in range(batch.num_rows):
+                if original[0] != (name := value("first_id", row)):
+                    keys, first = np.unique(lists("original_keys", row), return_index=True)
+                    original = name, word_hashes(value("original_section", row))[0], keys, lists("original_places", row)[first]
+                _, words, keys, places = original
+                own = lists("keys", row)
+                at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+                known = keys[at] == own
+                passages = common_passages(word_hashes(value("section", row))[0], words, lists("places", row)[known], places[at[known]])
+                for a, b, n in passages:
+                    found = (row, value("first_word", row) + a, n, row, value("original_first_word", row) + b)
+                    for column, number in zip(out, found):
+                        column.append(number)
             ids = [batch.column(c).take(pa.array(out[0], pa.int64())) for c in ("doc_id", "first_id")]
             numbers = [pa.array(out[i], pa.int64()) for i in (1, 2, 4)]
             yield pa.RecordBatch.from_arrays([ids[0], numbers[0], numbers[1], ids[1], numbers[2]],
