@@ -40,7 +40,7 @@ SHARD_TOKENS = 1_000_000
 #: Rounds of pair replacement, nonterminals made in each, and the fewest uses that pay for one.
 ROUNDS, ROUND_RULES, LEAST_USES = 5, 4096, 8
 #: Word stems whose ids an encoder remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 _TABLE_BITS = 20
 
 
