@@ -151,7 +151,7 @@ def fit(x: np.ndarray, y: np.ndarray) -> AdditiveModel:
 
 def text_features(docs: DataFrame) -> DataFrame:
     """(doc_id, features) of every document."""
-    return map_texts(docs, lambda texts: [pa.array([features(t) for t in texts], pa.list_(pa.float64()))], "features array<double>")
+    return map_texts(docs, lambda texts: [pa.array([features(t) for t in texts], pa.list_(pa.float64()))], "features array<double>", max_bytes=2_000_000)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
