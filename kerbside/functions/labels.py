@@ -86,7 +86,7 @@ def parse_rate(rate_text: Column) -> Column:
     """Hourly rate from a tariff text: the first run of characters other than ';'
     and '[', decimal comma read as a point, blanks ignored; NULL unless that is a
     plain number ('1,70[0-180];3,50' gives 1.7, 'gratis' NULL)."""
-    head = F.regexp_extract(rate_text, r"^([^;\[]*)", 1)
+    head = F.regexp_extract(rate_text, r"([^;\[]+)", 1)
     number = F.regexp_replace(F.replace(head, F.lit(","), F.lit(".")), r"\s+", "")
     return F.when(number.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), number.try_cast("double"))
 

@@ -42,12 +42,13 @@ def round_cents_half_even(x: Column) -> Column:
 
 
 def utc_date(ts: Column) -> Column:
-    """Calendar date of an instant in UTC (the session zone is UTC)."""
-    return F.to_date(ts)
+    """Calendar date of an instant in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
 
 
 def utc_hour(ts: Column) -> Column:
-    return F.hour(ts).cast("bigint")
+    """Hour of the day of an instant in UTC, whatever the session's time zone."""
+    return F.pmod(F.floor(F.unix_micros(ts) / 3_600_000_000), F.lit(24)).cast("bigint")
 
 
 def weekday_abbrev(ts: Column) -> Column:

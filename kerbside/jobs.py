@@ -10,6 +10,7 @@ read it back, which cuts the lineage between layers.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from datetime import date
 
@@ -294,7 +295,8 @@ def export_garages_ndjson(spark: SparkSession, source_dir: str, output_dir: str
     """Write raw garages as NDJSON (explicit nulls, +01:00 times) and read the
     written records back as text fields."""
     folder = output_dir or f"{LayerStore(spark).root}/exports"
-    target, _rows = write_ndjson(RawTables(spark, source_dir).garages, folder)
+    target, rows = write_ndjson(RawTables(spark, source_dir).garages, folder)
+    log.info("wrote %d rows to %s", rows, target)
     return read_typed(spark, target, schemas.RAW_GARAGES_DDL.replace(" timestamp", " string"), "json")
 
 
@@ -304,7 +306,8 @@ def extract_garage_captures(spark: SparkSession, source_dir: str, output_dir: st
     store = LayerStore(spark)
     extracted = store.publish(capture.extract_garage_captures(RawTables(spark, source_dir).har_entries), "staging", "capture_extract")
     raw_rows = capture.as_raw_garages(extracted)
-    write_ndjson(raw_rows, output_dir or f"{store.root}/captures", prefix="parkbee_garages")
+    target, rows = write_ndjson(raw_rows, output_dir or f"{store.root}/captures")
+    log.info("wrote %d rows to %s", rows, target)
     store.create_typed("raw", "raw_garages", schemas.RAW_GARAGES_DDL, RAW_DESCRIPTIONS["raw_garages"])
     store.load(raw_rows, "raw", "raw_garages", replace=False)
     return extracted
@@ -575,13 +578,18 @@ def _batches(df: DataFrame, batches: int) -> list[DataFrame]:
     return [df.where(part == i) for i in range(batches)]
 
 
+def _merge_target(name: str, source: str) -> str:
+    """Name of the table that the batches of one source are merged into."""
+    return f"{name}_{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+
+
 def merge_snapshots_into_fact(spark: SparkSession, source_dir: str, batches: int = 2) -> DataFrame:
     """Merge all snapshots into the garage fact, batch by batch."""
     store = LayerStore(spark)
     rows = history.fact_batch(Build(spark, source_dir).stage_garages_v1())
     result = None
     for part in _batches(rows, batches):
-        result = history.merge_into_fact(LayerStore(spark, store.root), part)
+        result = history.merge_into_fact(LayerStore(spark, store.root), part, name=_merge_target("merged_fact_garages", source_dir))
     return result
 
 
@@ -590,13 +598,13 @@ def upsert_place_dimension(spark: SparkSession, source_dir: str, batches: int =
     store = LayerStore(spark)
     result = None
     for part in _batches(RawTables(spark, source_dir).places, batches):
-        result = history.upsert_place_dimension(LayerStore(spark, store.root), part)
+        result = history.upsert_place_dimension(LayerStore(spark, store.root), part, name=_merge_target("place_dimension", source_dir))
     return result
 
 
 def garage_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge all staged snapshots into the versioned garage history."""
-    return history.merge_history(LayerStore(spark), Build(spark, source_dir).stage_garages())
+    return history.merge_history(LayerStore(spark), Build(spark, source_dir).stage_garages(), name=_merge_target("garage_history", source_dir))
 
 
 # ---- streams ----------------------------------------------------------------------

@@ -1,9 +1,7 @@
 """Garage proximity clusters: connected components of the "within link_m" graph.
 
-Links come from a grid radius join. Components are found by min-label
-propagation: every node repeatedly takes the least label among itself and its
-neighbours until nothing changes. Each round is a join and an aggregate, and the
-labels are checkpointed so the lineage stays one round deep.
+Links come from a grid radius join, components from star contraction, which ends only
+when every cluster is complete.
 """
 
 from __future__ import annotations
@@ -11,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.operators.components import connected_components
 from kerbside.operators.spatial import radius_pairs
 from kerbside.plans.model_set import GARAGE_PLATFORM
-from kerbside.session import checkpoint_root
 
 LINK_M = 150.0
 
@@ -26,33 +24,15 @@ def garage_nodes(dim: DataFrame) -> DataFrame:
     return best.select("location_id", F.col("p.lng").alias("lng"), F.col("p.lat").alias("lat"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Least node id of each node's component. ``nodes``: (id); ``edges``: (src, dst),
-    either direction."""
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint(eager=True)
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = both.join(labels, both["src"] == labels["id"]).groupBy("dst").agg(F.min("label").alias("offer"))
-        updated = labels.join(offers, labels["id"] == offers["dst"], "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        ).checkpoint(eager=True)
-        labels = updated.select("id", "label")
-        if updated.where(F.col("_changed")).isEmpty():
-            break
-    return labels
-
-
 def garage_proximity_clusters(dim: DataFrame, link_m: float = LINK_M) -> DataFrame:
     """Clusters of garages chained by links of at most ``link_m`` metres."""
     nodes = garage_nodes(dim)
     a = nodes.select(F.col("location_id").alias("src"), F.col("lng").alias("_ax"), F.col("lat").alias("_ay"))
     b = nodes.select(F.col("location_id").alias("dst"), F.col("lng").alias("_bx"), F.col("lat").alias("_by"))
     links = radius_pairs(a, b, link_m, ("_ax", "_ay"), ("_bx", "_by")).where(F.col("src") < F.col("dst"))
-    comp = connected_components(nodes.select(F.col("location_id").alias("id")), links.select("src", "dst"))
+    linked = connected_components(links.select("src", "dst"))
+    comp = nodes.join(linked, nodes["location_id"] == linked["node"], "left").select(
+        F.col("location_id").alias("id"), F.coalesce("component", "location_id").alias("label"))
     sizes = comp.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "label").select(
         F.col("id").alias("location_id"), F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint")

@@ -142,45 +142,43 @@ def read_latest_garage_state(spark: SparkSession, home: str) -> DataFrame:
 
 # ---- hourly utilization windows -------------------------------------------------
 
-# Rows up to this far behind the newest scrape time still update their window.
-LATENESS = "92 days"
-
 
 def start_hourly_utilization(
     spark: SparkSession, garages_path: str, home: str, trigger_once: bool = True, max_files: int | None = None
 ) -> StreamingQuery:
-    """Per garage and tumbling scrape hour: snapshots, mean utilization and least
-    free spaces, re-emitted whenever late rows change a window."""
+    """Per garage and tumbling scrape hour: what each micro-batch adds to the window.
+
+    Counts, sums and minima of the batches are combined when the windows are read, so a row
+    counts however late it comes, and the stream keeps no state."""
     reader = spark.readStream.schema(schemas.RAW_GARAGES_DDL)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     staged = model_set.stage_garages(reader.parquet(stream_source(spark, garages_path))).where(
         F.col("location_id").isNotNull() & F.col("scrape_datetime_cet").isNotNull()
     )
-    windows = (
-        staged.withWatermark("scrape_datetime_cet", LATENESS)
-        .groupBy("location_id", F.window("scrape_datetime_cet", "1 hour").alias("w"))
-        .agg(
+    write = _batch_writer(f"{home}/sink")
+
+    def write_parts(batch: DataFrame, batch_id: int) -> None:
+        parts = batch.groupBy("location_id", F.window("scrape_datetime_cet", "1 hour").alias("w")).agg(
             F.count(F.lit(1)).alias("snapshots"),
-            F.avg("utilization_rate").alias("avg_utilization"),
+            F.sum("utilization_rate").alias("utilization_sum"),
+            F.count("utilization_rate").alias("utilization_rows"),
             F.min("available_spaces").alias("min_available"),
         )
-        .select("location_id", F.col("w.start").alias("window_start"), "snapshots", "avg_utilization", "min_available")
-    )
-    builder = (
-        windows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{home}/checkpoint")
-        .foreachBatch(_batch_writer(f"{home}/sink"))
-    )
+        write(parts.select("location_id", F.col("w.start").alias("window_start"), *parts.columns[2:]), batch_id)
+
+    builder = staged.writeStream.option("checkpointLocation", f"{home}/checkpoint").foreachBatch(write_parts)
     return _run(builder, trigger_once)
 
 
 def read_hourly_utilization(spark: SparkSession, home: str) -> DataFrame:
-    """The newest emission of every window: counts only grow, so it is the final one."""
-    updates = spark.read.parquet(f"{home}/sink")
-    row = F.struct("snapshots", "avg_utilization", "min_available")
-    best = updates.groupBy("location_id", "window_start").agg(F.max_by(row, F.col("_batch")).alias("_r"))
-    return best.select("location_id", "window_start", "_r.*")
+    """Every window: snapshots, mean utilization and least free spaces over all batches."""
+    parts = spark.read.parquet(f"{home}/sink")
+    return parts.groupBy("location_id", "window_start").agg(
+        F.sum("snapshots").alias("snapshots"),
+        F.try_divide(F.sum("utilization_sum"), F.sum("utilization_rows")).alias("avg_utilization"),
+        F.min("min_available").alias("min_available"),
+    )
 
 
 # ---- place fetch deduplication --------------------------------------------------

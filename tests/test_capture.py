@@ -1,97 +1,70 @@
-"""Capture extraction against a plain-Python reading of the same entries."""
+"""Capture extraction on made-up browser sessions with expected rows worked out by hand."""
 
 from __future__ import annotations
 
 import json
 import re
-from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbside import jobs
+from kerbside.functions.jsontext import is_json_object
 from kerbside.plans import capture
 from kerbside.sources import schemas
 from kerbside.sources.readers import read_har_entries
 
 
-def _json_object(text):
-    if text is None:
-        return None
-    try:
-        value = json.loads(text)
-    except ValueError:
-        return None
-    return value if isinstance(value, dict) else None
-
-
-def _http_date(headers):
-    for h in headers or []:
-        if (h["name"] or "").lower() == "date":
-            try:
-                return datetime.strptime(h["value"], "%a, %d %b %Y %H:%M:%S %Z").replace(tzinfo=timezone.utc)
-            except (TypeError, ValueError):
-                return None
-    return None
-
-
-def _iso(text):
-    if not re.match(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}", text):
-        return None
-    try:
-        dt = datetime.fromisoformat(text.replace("Z", "+00:00"))
-    except ValueError:
-        return None
-    return dt if dt.tzinfo else dt.replace(tzinfo=timezone.utc)
-
-
-def python_extract(entries):
-    """The extraction rules written out in plain Python, entry by entry."""
-    out, seen = {}, set()
-    for e in sorted(entries, key=lambda e: (e["capture_file"], e["entry_pos"])):
-        req = _json_object(((e["request"] or {}).get("postData") or {}).get("text"))
-        resp = _json_object(((e["response"] or {}).get("content") or {}).get("text"))
-        if req is None or resp is None:
-            continue
-        pricing = ((req.get("variables") or {}) if isinstance(req.get("variables"), dict) else {}).get("pricing") or {}
-        start, end = pricing.get("startDateTime"), pricing.get("endDateTime")
-        if start and end and isinstance(start, str) and isinstance(end, str):
-            p_from, p_to = _iso(start), _iso(end)
-        else:
-            p_from = p_to = None
-        data = resp.get("data") if isinstance(resp.get("data"), dict) else {}
-        garages = data.get("searchGarages") or []
-        scrape = _http_date(e["response"]["headers"])
-        for g in garages:
-            gid = (g or {}).get("id")
-            key = (e["capture_file"], gid)
-            if not gid or key in seen:
-                continue
-            seen.add(key)
-            hours = (p_to - p_from).total_seconds() / 3600 if p_from and p_to else None
-            cost = (((g.get("pricingAndAvailability") or {}).get("pricing")) or {}).get("cost")
-            price = round(cost / hours, 2) if cost is not None and hours else None
-            out[key] = (scrape, p_from, p_to, hours, price, g.get("name"))
-    return out
-
-
-def _utc(ts):
-    return None if ts is None else ts.replace(tzinfo=timezone.utc)
+def _session(spark, entries):
+    """Entry table of made-up captures: (file, position, request text, response text, headers)."""
+    rows = [(f, pos, None, ("POST", "u", ("application/json", req)), (200, headers, ("application/json", resp))) for f, pos, req, resp, headers in entries]
+    return spark.createDataFrame(rows, schemas.HAR_ENTRIES_DDL)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_extraction_matches_python(spark, data_dir, scale):
-    path = f"{data_dir}/{scale}/har_entries.parquet"
-    entries = read_har_entries(spark, path)
-    rows = [r.asDict(recursive=True) for r in entries.collect()]
-    want = python_extract(rows)
-    got = {
-        (r.capture_file, r.id): (_utc(r.scrape_datetime), _utc(r.parking_from), _utc(r.parking_to),
-                                 r.parking_duration_hours, r.hourly_price, r.name)
-        for r in capture.extract_garage_captures(entries).collect()
+def _window(start, end):
+    return json.dumps({"variables": {"pricing": {"startDateTime": start, "endDateTime": end}}})
+
+
+def _listing(*garages):
+    return json.dumps({"data": {"searchGarages": [{"id": i, "pricingAndAvailability": {"pricing": {"cost": cost}}} for i, cost in garages]}})
+
+
+def test_windows_prices_and_scrape_times(spark):
+    noon = [("Content-Type", "x"), ("dAtE", "Mon, 03 Nov 2025 12:00:00 GMT")]
+    entries = [
+        ("a", 0, _window("2025-11-03T10:00:00+01:00", "2025-11-03T11:30:00Z"), _listing(("offset", 5.0), ("free", 0.0)), noon),
+        ("a", 1, _window("2025-11-03T10:00:00Z", "2025-11-03T10:00:00Z"), _listing(("no-length", 5.0)), noon),
+        ("a", 2, _window("2025-11-03T12:00:00Z", "2025-11-03T10:00:00Z"), _listing(("backwards", 5.0)), noon),
+        ("a", 3, _window("", "2025-11-03T10:00:00Z"), _listing(("one-sided", 5.0)), noon),
+        ("a", 4, _window("2025-11-03T10:00:00Z", "soon"), _listing(("unclear-end", 5.0)), noon),
+        ("b", 0, _window("2025-11-03T10:00:00Z", "2025-11-03T13:00:00Z"), _listing(("offset", None)), [("date", "yesterday")]),
+    ]
+    got = {(r.capture_file, r.id): (r.scrape_datetime and r.scrape_datetime.hour, r.parking_from and r.parking_from.hour, r.parking_to and r.parking_to.hour,
+                                    r.parking_duration_hours, r.hourly_price) for r in capture.extract_garage_captures(_session(spark, entries)).collect()}
+    assert got == {
+        ("a", "offset"): (12, 9, 11, 2.5, 2.0), ("a", "free"): (12, 9, 11, 2.5, 0.0), ("a", "no-length"): (12, 10, 10, 0.0, None),
+        ("a", "backwards"): (12, 12, 10, -2.0, -2.5), ("a", "one-sided"): (12, None, None, None, None),
+        ("a", "unclear-end"): (12, 10, None, None, None), ("b", "offset"): (None, 10, 13, 3.0, None),
     }
-    assert set(got) == set(want)
-    assert got == want
+
+
+def test_only_bodies_that_are_one_json_object_count(spark):
+    good, window = _listing(("g", 1.0)), _window("2025-11-03T10:00:00Z", "2025-11-03T11:00:00Z")
+    bodies = {
+        good: True, f"  {good}\n": True, '{"a": 1, "a": 2}': True, f"{good} {good}": False, f"{good},{good}": False, f"[{good}]": False,
+        f"{good}],[{good}": False, '{} {"b": {}}': False, good[:-1]: False, "": False, "null": False, '"text}"': False,
+    }
+    table = spark.createDataFrame([(t,) for t in bodies], "t string")
+    assert {r.t: r.ok for r in table.select("t", is_json_object(F.col("t")).alias("ok")).collect()} == bodies
+    assert capture.extract_garage_captures(_session(spark, [("a", 0, window, f"{good} {good}", [])])).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_audit_adds_up_to_the_extracted_rows(spark, data_dir, scale):
+    entries = read_har_entries(spark, f"{data_dir}/{scale}/har_entries.parquet")
+    rows = capture.extract_garage_captures(entries)
+    audit = capture.capture_entry_audit(entries).agg(F.sum("kept_garages"), F.sum(F.col("listed_garages") - F.col("empty_ids") - F.col("repeated_ids"))).first()
+    assert rows.count() == rows.select("capture_file", "id").distinct().count() == audit[0] == audit[1] > 0
 
 
 def test_odd_entries(spark):

@@ -16,7 +16,7 @@ from tests.reference import normalised
 
 
 def _py_rate(text):
-    head = re.match(r"^([^;\[]*)", text).group(1)
+    head = next(iter(re.split(r"[;\[]+", text.lstrip(";["))))
     number = re.sub(r"\s+", "", head.replace(",", "."))
     return float(number) if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", number) else None
 
