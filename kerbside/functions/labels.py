@@ -82,6 +82,13 @@ def charging_brand(name: Column) -> Column:
     return F.when(F.lower(name).like("%charging%station%"), F.get(F.split(name, " ", -1), 0))
 
 
+def parse_whole_rate(rate_text: Column) -> Column:
+    """Hourly rate from a tariff text that is one plain number with a decimal comma or
+    point; blanks around it are ignored, any other text is NULL."""
+    number = F.regexp_replace(F.replace(rate_text, F.lit(","), F.lit(".")), r"^\s+|\s+$", "")
+    return F.when(number.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), number.try_cast("double"))
+
+
 def parse_rate(rate_text: Column) -> Column:
     """Hourly rate from a tariff text: the first run of characters other than ';'
     and '[', decimal comma read as a point, blanks ignored; NULL unless that is a

@@ -24,6 +24,7 @@ from kerbside.plans import (
     capture,
     charging,
     clusters,
+    coverage,
     forecast,
     history,
     model_set,
@@ -31,6 +32,7 @@ from kerbside.plans import (
     script_set,
     zones,
 )
+from kerbside.functions import labels
 from kerbside.operators.quality import check_unique_combination
 from kerbside.session import prepare_session
 from kerbside.sources import schemas
@@ -182,6 +184,13 @@ def stage_garages_v1(spark: SparkSession, source_dir: str) -> DataFrame:
     return _publish(spark, Build(spark, source_dir).stage_garages_v1(), "staging", "stage_garages_v1")
 
 
+def stage_tariffs_v1(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Script-set staging tariffs: whole rate texts only, entries without one kept."""
+    shapes = model_set.zone_geometries(Build(spark, source_dir).raw.tariffs)
+    rows = model_set.tariff_rows(shapes, labels.parse_whole_rate, keep_missing=True).drop("_rate_text")
+    return _publish(spark, rows, "staging", "stage_tariffs_v1")
+
+
 def stage_parking_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every parking fetch scored and cut into five demand buckets."""
     return _publish(spark, Build(spark, source_dir).stage_parking_candidates(), "staging", "stage_parking_candidates")
@@ -386,6 +395,18 @@ def price_trend_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.price_trend_coverage(model_set.mart_price_trend(b.dim_location(), b.fact_location()))
 
 
+def ranked_coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parking hours of each country, ranked by how few of its garages have a snapshot."""
+    b = Build(spark, source_dir)
+    return coverage.ranked_coverage(model_set.mart_price_trend(b.dim_location(), b.fact_location()))
+
+
+def zone_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Garages in the tariff city that stand in no tariff zone."""
+    b = Build(spark, source_dir)
+    return coverage.zone_coverage_gaps(b.dim_location(), b.raw.tariffs)
+
+
 def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row and garage counts per country, day and hour across raw, warehouse and mart."""
     b = Build(spark, source_dir)

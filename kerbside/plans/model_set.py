@@ -13,7 +13,9 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import geo, labels, times
@@ -108,17 +110,17 @@ def zone_geometries(raw_tariffs: DataFrame) -> DataFrame:
     return z.withColumn("_centroid", geo.polygon_centroid(F.col("geom")))
 
 
-def tariff_rows(zones: DataFrame) -> DataFrame:
-    """One row per zone, tariff and rate text (NULL rate texts dropped)."""
+def tariff_rows(zones: DataFrame, parse: Callable[[Column], Column] = labels.parse_rate, keep_missing: bool = False) -> DataFrame:
+    """One row per zone, tariff and rate text; NULL rate texts are dropped unless ``keep_missing``."""
     t = zones.select("*", F.explode("tarieven").alias("_tariff"))
     r = t.select("*", F.explode(F.col("_tariff.__invalid_keys__")).alias("_rate"))
-    r = r.where(F.col("_rate.key").isNotNull())
+    r = r if keep_missing else r.where(F.col("_rate.key").isNotNull())
     first_period = F.get(F.col("_rate.value.__invalid_keys__"), 0)
     return r.select(
         "zone_id",
         "description",
         "geom",
-        labels.parse_rate(F.col("_rate.key")).alias("hourly_rate"),
+        parse(F.col("_rate.key")).alias("hourly_rate"),
         first_period["key"].alias("periode"),
         first_period["value"].alias("days"),
         F.col("_centroid.lat").alias("zone_lat"),
