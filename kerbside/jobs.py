@@ -74,6 +74,16 @@ class Build:
     def fact_location(self):
         return self._get("fact_location", lambda: model_set.fact_location(self.stage_garages(), self.stage_places()))
 
+    # Marts that join the location tables to one kind of location read only that kind's inputs.
+    def garage_dim(self):
+        return self._get("garage_dim", lambda: model_set.dim_location(self.stage_garages(), self.stage_places().where("false")))
+
+    def garage_facts(self):
+        return self._get("garage_facts", lambda: model_set.fact_location(self.stage_garages(), self.stage_places().where("false")))
+
+    def place_facts(self):
+        return self._get("place_facts", lambda: model_set.fact_location(self.stage_garages().where("false"), self.stage_places()))
+
     def fact_tariffs(self):
         return self._get("fact_tariffs", lambda: model_set.fact_tariffs(self.stage_tariffs()))
 
@@ -143,14 +153,14 @@ def build_fact_tariffs(spark: SparkSession, source_dir: str) -> DataFrame:
 def mart_price_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Garage price against the street tariff of every zone containing it."""
     b = Build(spark, source_dir)
-    df = model_set.mart_price_comparison(b.dim_location(), b.fact_location(), b.fact_tariffs())
+    df = model_set.mart_price_comparison(b.garage_dim(), b.garage_facts(), b.fact_tariffs())
     return _publish(spark, df, "datamart", "mart_price_comparison")
 
 
 def mart_nearest_garage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parking places with demand tier and nearest garage."""
     b = Build(spark, source_dir)
-    df = model_set.mart_nearest_garage(b.dim_location(), b.fact_location())
+    df = model_set.mart_nearest_garage(b.dim_location(), b.place_facts())
     return _publish(spark, df, "datamart", "mart_nearest_garage")
 
 
@@ -168,7 +178,7 @@ def mart_price_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     (location_id, parking_from_cet) pairs are expected to be rare: they are logged
     as a warning, never an error."""
     b = Build(spark, source_dir)
-    df = model_set.mart_price_trend(b.dim_location(), b.fact_location())
+    df = model_set.mart_price_trend(b.garage_dim(), b.garage_facts())
     stored = _publish(spark, df, "datamart", "mart_price_trend")
     repeats = check_unique_combination(stored, ["location_id", "parking_from_cet"]).count()
     if repeats:
@@ -386,19 +396,19 @@ def garage_volume_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def price_comparison_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and distinct garages of the price comparison mart per country and day."""
     b = Build(spark, source_dir)
-    return audits.price_comparison_coverage(model_set.mart_price_comparison(b.dim_location(), b.fact_location(), b.fact_tariffs()))
+    return audits.price_comparison_coverage(model_set.mart_price_comparison(b.garage_dim(), b.garage_facts(), b.fact_tariffs()))
 
 
 def price_trend_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct garages with a price per country, parking day and hour."""
     b = Build(spark, source_dir)
-    return audits.price_trend_coverage(model_set.mart_price_trend(b.dim_location(), b.fact_location()))
+    return audits.price_trend_coverage(model_set.mart_price_trend(b.garage_dim(), b.garage_facts()))
 
 
 def ranked_coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parking hours of each country, ranked by how few of its garages have a snapshot."""
     b = Build(spark, source_dir)
-    return coverage.ranked_coverage(model_set.mart_price_trend(b.dim_location(), b.fact_location()))
+    return coverage.ranked_coverage(model_set.mart_price_trend(b.garage_dim(), b.garage_facts()))
 
 
 def zone_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -410,7 +420,7 @@ def zone_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row and garage counts per country, day and hour across raw, warehouse and mart."""
     b = Build(spark, source_dir)
-    trend = model_set.mart_price_trend(b.dim_location(), b.fact_location())
+    trend = model_set.mart_price_trend(b.garage_dim(), b.garage_facts())
     return audits.reconcile_layers(b.raw.garages, b.fact_garages(), b.dim_garages(), trend)
 
 
@@ -517,7 +527,7 @@ def nearest_charging_station_per_garage(spark: SparkSession, source_dir: str) ->
 def garage_catchment_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per garage: parking places that have it as nearest garage and their demand."""
     b = Build(spark, source_dir)
-    return analytics.garage_catchment_demand(model_set.mart_nearest_garage(b.dim_location(), b.fact_location()))
+    return analytics.garage_catchment_demand(model_set.mart_nearest_garage(b.dim_location(), b.place_facts()))
 
 
 def match_places_to_garages(spark: SparkSession, source_dir: str, max_m: float = 100.0) -> DataFrame:
@@ -580,7 +590,7 @@ def approx_hourly_price_quantiles(spark: SparkSession, source_dir: str) -> DataF
 def approx_demand_terciles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Demand tier of each parking place from approximate score cut points."""
     b = Build(spark, source_dir)
-    return approx.approx_demand_terciles(model_set.parking_places_with_demand(b.dim_location(), b.fact_location()))
+    return approx.approx_demand_terciles(model_set.parking_places_with_demand(b.dim_location(), b.place_facts()))
 
 
 def heavy_hitter_garages(spark: SparkSession, source_dir: str, min_share: float = 0.01) -> DataFrame:
