@@ -291,7 +291,7 @@ RAW_DESCRIPTIONS = {
 
 def _load_raw(spark: SparkSession, df: DataFrame, name: str, ddl: str, replace: bool) -> DataFrame:
     store = LayerStore(spark)
-    store.create_typed("raw", name, ddl, RAW_DESCRIPTIONS[name])
+    store.create_typed("raw", name, ddl, RAW_DESCRIPTIONS[name], replace)
     return store.load(df, "raw", name, replace)
 
 
