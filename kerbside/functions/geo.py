@@ -66,7 +66,7 @@ def parse_geojson_polygons(text: Column) -> Column:
     return F.when(ok, geom)
 
 
-def _edges(ring: Column, ox: Column | float = 0.0, oy: Column | float = 0.0) -> Column:
+def ring_edges(ring: Column, ox: Column | float = 0.0, oy: Column | float = 0.0) -> Column:
     """Edges of a closed ring as ``struct(ax, ay, bx, by)``, shifted by an origin."""
     n = F.greatest(F.size(ring) - 1, F.lit(0))
     starts = F.slice(ring, 1, n)
@@ -96,7 +96,7 @@ def polygon_centroid(geom: Column) -> Column:
     oy = F.get(origin, 1)
 
     def ring_terms(ring: Column, idx: Column) -> Column:
-        edges = _edges(ring, ox, oy)
+        edges = ring_edges(ring, ox, oy)
 
         def cross(e: Column) -> Column:
             return e["ax"] * e["by"] - e["bx"] * e["ay"]
@@ -146,14 +146,14 @@ def _on_edge(e: Column, px: Column, py: Column) -> Column:
 
 def ring_contains(ring: Column, px: Column, py: Column) -> Column:
     """(px, py) strictly inside a closed ring: odd crossings and not on an edge."""
-    edges = _edges(ring)
+    edges = ring_edges(ring)
     odd = F.size(F.filter(edges, lambda e: _crosses_ray(e, px, py))) % 2 == 1
     return odd & ~F.exists(edges, lambda e: _on_edge(e, px, py))
 
 
 def ring_touches(ring: Column, px: Column, py: Column) -> Column:
     """(px, py) inside a ring or on its boundary."""
-    edges = _edges(ring)
+    edges = ring_edges(ring)
     odd = F.size(F.filter(edges, lambda e: _crosses_ray(e, px, py))) % 2 == 1
     return odd | F.exists(edges, lambda e: _on_edge(e, px, py))
 
@@ -170,16 +170,3 @@ def geometry_contains(geom: Column, px: Column, py: Column) -> Column:
         )
 
     return F.coalesce(F.exists(geom, polygon_contains) & px.isNotNull() & py.isNotNull(), F.lit(False))
-
-
-def geometry_covers(geom: Column, px: Column, py: Column) -> Column:
-    """Closed containment: inside or on the boundary, holes' interiors excluded."""
-    def polygon_covers(p: Column) -> Column:
-        holes = F.slice(p, 2, F.greatest(F.size(p) - 1, F.lit(0)))
-        return (
-            (F.size(p) > 0)
-            & ring_touches(F.get(p, 0), px, py)
-            & F.forall(holes, lambda h: ~ring_contains(h, px, py))
-        )
-
-    return F.coalesce(F.exists(geom, polygon_covers) & px.isNotNull() & py.isNotNull(), F.lit(False))

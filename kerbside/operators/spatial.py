@@ -4,12 +4,12 @@
   point sits in one cell; each centre is copied to the cells its circle's bounding
   box touches. A point has one cell, so no pair can appear twice.
 * ``nearest``: the exact nearest target of every query point, with no distance
-  cap. A radius join finds the best target within r, which is the true nearest;
-  queries without a match retry with an eight times larger radius until the
-  radius spans the globe. The first radius is the targets' typical spacing.
+  cap. Targets lie in nested cubes on the unit sphere; queries descend from the
+  largest cubes to the smallest and drop those that cannot hold their nearest
+  target, so a far-off query meets a few targets only.
 * ``zone_matches``: points strictly inside zone polygons. Each zone's bounding box
-  is cut into cells; points join on their one cell, then the ray-casting test runs
-  on the candidates only, once per distinct geometry.
+  is cut into a few cells, larger ones for larger zones; points join on their cells,
+  then the ray-casting test runs on the candidates only, once per distinct geometry.
 
 Cells are an integer pair, so the joins are plain hash or sort-merge equi-joins and
 adaptive execution picks broadcast only when a side is measured to be small.
@@ -19,13 +19,20 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import EARTH_RADIUS_M, geometry_bbox, geometry_contains, haversine_m
 from kerbside.session import checkpoint_root
 
-HALF_CIRCUMFERENCE_M = math.pi * EARTH_RADIUS_M
+# The nearest-target search halves its cubes 18 times, to about 50 m, three halvings a step.
+LEAF_LEVEL = 18
+LEVEL_STEP = 3
+# Slack for rounding in distances on the unit sphere, about 6 micrometres on the ground.
+ROUNDING = 1e-12
+
+# Zone coordinates beyond this many degrees are no places and match no point.
+GRID_LIMIT_DEG = 360.0
 
 
 def _lng_cells(cell_deg: float) -> int:
@@ -99,6 +106,48 @@ def radius_pairs(
     return joined.withColumn(distance_col, dist).where(F.col(distance_col) <= F.lit(radius_m))
 
 
+def _unit_vector(lng: Column, lat: Column) -> list[Column]:
+    """The point on the unit sphere as x, y and z."""
+    across = F.cos(F.radians(lat))
+    return [across * F.cos(F.radians(lng)), across * F.sin(F.radians(lng)), F.sin(F.radians(lat))]
+
+
+def _cube(level: int) -> Column:
+    """The cube that holds a target on one level, out of its three leaf numbers."""
+    x, y, z = (F.shiftright(f"_i{axis}", LEAF_LEVEL - level) for axis in range(3))
+    return F.shiftleft(x, 2 * LEAF_LEVEL + 2) + F.shiftleft(y, LEAF_LEVEL + 1) + z
+
+
+def nearest_candidates(queries: DataFrame, targets: DataFrame, query_key: str) -> DataFrame:
+    """Each query with the leaf cubes that may hold its nearest target.
+
+    ``queries`` and ``targets`` have their unit vector in ``_v0``-``_v2``, targets their leaf
+    numbers in ``_i0``-``_i2`` too. Level by level, a query keeps the cubes whose least possible
+    distance is within the best distance that some cube guarantees.
+    """
+    found = queries.withColumn("_cube", F.lit(0).cast("bigint"))
+    for level in range(LEVEL_STEP, LEAF_LEVEL + 1, LEVEL_STEP):
+        boxes = targets.groupBy(_cube(level - LEVEL_STEP).alias("_cube"), _cube(level).alias("_inner")).agg(
+            *(F.min(f"_v{axis}").alias(f"_low{axis}") for axis in range(3)),
+            *(F.max(f"_v{axis}").alias(f"_high{axis}") for axis in range(3)),
+        )
+        # The first level has at most 512 cubes, and all queries start from one cube.
+        boxes = F.broadcast(boxes) if level == LEVEL_STEP else boxes
+        least = greatest = F.lit(0.0)
+        for axis in range(3):
+            v, low, high = F.col(f"_v{axis}"), F.col(f"_low{axis}"), F.col(f"_high{axis}")
+            least += F.pow(F.greatest(low - v, v - high, F.lit(0.0)), 2)
+            greatest += F.pow(F.greatest(high - v, v - low), 2)
+        reach = F.min(F.sqrt(greatest)).over(Window.partitionBy(query_key))
+        found = (
+            found.join(boxes, "_cube")
+            .select(*queries.columns, F.col("_inner").alias("_cube"), F.sqrt(least).alias("_least"), reach.alias("_reach"))
+            .where(F.col("_least") <= F.col("_reach") + ROUNDING)
+            .drop("_least", "_reach")
+        )
+    return found
+
+
 def nearest(
     queries: DataFrame,
     targets: DataFrame,
@@ -107,8 +156,6 @@ def nearest(
     target_key: str,
     target_xy: tuple[str, str],
     target_payload: list[str],
-    start_radius_m: float | None = None,
-    growth: float = 8.0,
 ) -> DataFrame:
     """For each query with coordinates, its nearest target.
 
@@ -117,57 +164,66 @@ def nearest(
     without coordinates, or all queries when there are no targets, are absent from
     the result. ``query_key`` must be unique in ``queries``.
     """
-    spark = queries.sparkSession
-    checkpoint_root(spark)
-    tx, ty = target_xy
-    tgt = targets.where(F.col(tx).isNotNull() & F.col(ty).isNotNull()).select(target_key, tx, ty, *target_payload)
-    qx, qy = query_xy
-    remaining = queries.where(F.col(qx).isNotNull() & F.col(qy).isNotNull()).select(query_key, qx, qy)
-    # Every round joins against all targets: build them once.
-    tgt = tgt.checkpoint(eager=True)
-    if tgt.isEmpty():
-        return _empty_nearest(remaining, tgt, query_key, target_key, target_payload)
-    found: list[DataFrame] = []
-    radius = start_radius_m or _typical_spacing_m(tgt, tx, ty)
-    while True:
-        pairs = radius_pairs(remaining, tgt, radius, (qx, qy), (tx, ty), "distance_m")
-        ranked = F.struct(F.col("distance_m"), F.col(target_key), *[F.col(c) for c in target_payload])
-        # Matches of this round are small (one row per query) and reused twice: cached.
-        best = pairs.groupBy(query_key).agg(F.min(ranked).alias("_best")).select(query_key, "_best.*").cache()
-        found.append(best)
-        if radius >= HALF_CIRCUMFERENCE_M:
-            break
-        # The queries still open cut the lineage before the next, wider round.
-        remaining = remaining.join(best.select(query_key), query_key, "left_anti").checkpoint(eager=True)
-        if remaining.isEmpty():
-            break
-        radius = min(radius * growth, HALF_CIRCUMFERENCE_M * 1.0001)
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out
-
-
-def _typical_spacing_m(targets: DataFrame, x: str, y: str) -> float:
-    """Mean spacing of the targets over their bounding box, clamped to 250 m - 5 km:
-    a first radius that finds most neighbours in one round on sparse data without
-    flooding dense areas with candidates."""
-    s = targets.agg(
-        F.count(F.lit(1)).alias("n"), F.min(x).alias("x0"), F.max(x).alias("x1"), F.min(y).alias("y0"), F.max(y).alias("y1")
-    ).first()
-    if not s["n"] or s["n"] < 2:
-        return 500.0
-    mid = math.radians((s["y0"] + s["y1"]) / 2)
-    metres_per_deg = math.pi * EARTH_RADIUS_M / 180.0
-    area = (s["y1"] - s["y0"]) * metres_per_deg * (s["x1"] - s["x0"]) * metres_per_deg * max(math.cos(mid), 0.01)
-    spacing = math.sqrt(area / s["n"]) if area > 0 else 500.0
-    return min(max(spacing, 250.0), 5000.0)
-
-
-def _empty_nearest(remaining: DataFrame, tgt: DataFrame, query_key: str, target_key: str, payload: list[str]) -> DataFrame:
-    cols = [F.col(query_key), F.lit(None).cast("double").alias("distance_m")]
-    cols += [F.lit(None).cast(tgt.schema[c].dataType).alias(c) for c in [target_key, *payload]]
-    return remaining.select(*cols).where(F.lit(False))
+    checkpoint_root(queries.sparkSession)
+    (qx, qy), (tx, ty) = query_xy, target_xy
+    # Of targets at one place only the first can win, so a crowded place counts once.
+    places = (
+        targets.where(F.col(tx).isNotNull() & F.col(ty).isNotNull())
+        .groupBy(F.col(tx).alias("_tx"), F.col(ty).alias("_ty"))
+        .agg(F.min(F.struct(target_key, *target_payload)).alias("_target"))
+        .select("*", *(v.alias(f"_v{axis}") for axis, v in enumerate(_unit_vector(F.col("_tx"), F.col("_ty")))))
+    )
+    last = 2**LEAF_LEVEL - 1
+    leaf = lambda axis: F.least(F.floor((F.col(f"_v{axis}") + 1.0) * 2.0 ** (LEAF_LEVEL - 1)), F.lit(last).cast("bigint"))
+    # Every level reads the targets: build them once.
+    places = places.select("*", *(leaf(axis).alias(f"_i{axis}") for axis in range(3))).checkpoint()
+    searching = queries.where(F.col(qx).isNotNull() & F.col(qy).isNotNull()).select(
+        query_key, F.col(qx).alias("_qx"), F.col(qy).alias("_qy"),
+        *(v.alias(f"_v{axis}") for axis, v in enumerate(_unit_vector(F.col(qx), F.col(qy)))),
+    )
+    near = nearest_candidates(searching, places, query_key).drop("_v0", "_v1", "_v2")
+    pairs = near.join(places.select(_cube(LEAF_LEVEL).alias("_cube"), "_tx", "_ty", "_target"), "_cube")
+    distance = haversine_m(F.col("_qx"), F.col("_qy"), F.col("_tx"), F.col("_ty"))
+    best = pairs.groupBy(query_key).agg(F.min(F.struct(distance.alias("distance_m"), "_target")).alias("_best"))
+    return best.select(query_key, "_best.distance_m", "_best._target.*")
+
+
+def _box_level(box: Column, cell_deg: float) -> Column:
+    """The finest grid level on which a box spans about eight cells a side at most."""
+    extent = F.greatest(box["max_lng"] - box["min_lng"], box["max_lat"] - box["min_lat"])
+    level = F.ceil(F.log(F.least(extent, F.lit(2 * GRID_LIMIT_DEG)) / (8 * cell_deg)) / math.log(8))
+    return F.greatest(F.coalesce(level, F.lit(0)), F.lit(0)).cast("int")
+
+
+def _top_level(cell_deg: float) -> int:
+    return max(0, math.ceil(math.log(2 * GRID_LIMIT_DEG / (8 * cell_deg)) / math.log(8)))
+
+
+def _grid_cell(lng: Column, lat: Column, level: Column, cell_deg: float) -> Column:
+    size = F.lit(cell_deg) * F.pow(F.lit(8.0), level)
+    return F.struct(level.alias("level"), F.floor(lng / size).alias("cx"), F.floor(lat / size).alias("cy"))
+
+
+def _box_cells(box: Column, level: Column, cell_deg: float) -> Column:
+    """All cells of one grid level that a box touches."""
+    inside = lambda v: F.greatest(F.least(v, F.lit(GRID_LIMIT_DEG)), F.lit(-GRID_LIMIT_DEG))
+    low = _grid_cell(inside(box["min_lng"]), inside(box["min_lat"]), level, cell_deg)
+    high = _grid_cell(inside(box["max_lng"]), inside(box["max_lat"]), level, cell_deg)
+    column = lambda x: F.transform(F.sequence(low["cy"], high["cy"]), lambda y: F.struct(level.alias("level"), x.alias("cx"), y.alias("cy")))
+    return F.flatten(F.transform(F.sequence(low["cx"], high["cx"]), column))
+
+
+def box_pairs(boxes: DataFrame, key: str, box: str, cell_deg: float = 0.01) -> DataFrame:
+    """Pairs of keys (``a`` < ``b``) whose boxes share a grid cell: candidates for an exact test.
+
+    A box is listed in the cells of its own level and, as a partner for larger boxes, in those
+    of every coarser level."""
+    level = _box_level(F.col(box), cell_deg)
+    own = boxes.select(F.col(key).alias("_k1"), F.explode(_box_cells(F.col(box), level, cell_deg)).alias("_cell"))
+    levels = boxes.select(key, box, F.explode(F.sequence(level, F.lit(_top_level(cell_deg)))).alias("_level"))
+    up = levels.select(F.col(key).alias("_k2"), F.explode(_box_cells(F.col(box), F.col("_level"), cell_deg)).alias("_cell"))
+    pairs = own.join(up, "_cell").where("_k1 <> _k2")
+    return pairs.select(F.least("_k1", "_k2").alias("a"), F.greatest("_k1", "_k2").alias("b")).distinct()
 
 
 def zone_matches(
@@ -194,24 +250,13 @@ def zone_matches(
         .withColumn("_gk", F.xxhash64(F.to_json("_geom")))
         .withColumn("_bb", geometry_bbox(F.col("_geom")))
     )
-    cells = geoms.select(
-        "_gk",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.floor(F.col("_bb.min_lng") / cell_deg).cast("bigint"), F.floor(F.col("_bb.max_lng") / cell_deg).cast("bigint")),
-                    lambda x: F.transform(
-                        F.sequence(F.floor(F.col("_bb.min_lat") / cell_deg).cast("bigint"), F.floor(F.col("_bb.max_lat") / cell_deg).cast("bigint")),
-                        lambda y: F.struct(x.alias("cx"), y.alias("cy")),
-                    ),
-                )
-            )
-        ).alias("_cell"),
-    ).select("_gk", F.col("_cell.cx").alias("_cx"), F.col("_cell.cy").alias("_cy"))
+    cells = geoms.select("_gk", F.explode(_box_cells(F.col("_bb"), _box_level(F.col("_bb"), cell_deg), cell_deg)).alias("_cell"))
+    # Zones lie on the grid level of their size; points look them up on every level.
+    levels = F.sequence(F.lit(0), F.lit(_top_level(cell_deg)))
     pts = points.where(F.col(px).isNotNull() & F.col(py).isNotNull()).select(
-        "*", F.floor(F.col(px) / cell_deg).cast("bigint").alias("_cx"), F.floor(F.col(py) / cell_deg).cast("bigint").alias("_cy")
+        "*", F.explode(F.transform(levels, lambda level: _grid_cell(F.col(px), F.col(py), level, cell_deg))).alias("_cell")
     )
-    candidates = pts.join(cells, ["_cx", "_cy"]).drop("_cx", "_cy").join(geoms, "_gk")
+    candidates = pts.join(cells, "_cell").drop("_cell").join(geoms, "_gk")
     inside_box = F.col(px).between(F.col("_bb.min_lng"), F.col("_bb.max_lng")) & F.col(py).between(
         F.col("_bb.min_lat"), F.col("_bb.max_lat")
     )

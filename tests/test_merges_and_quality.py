@@ -3,6 +3,7 @@ faults; clusters, approximations and the forecast meet their bounds."""
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import functions as F
@@ -181,3 +182,36 @@ def test_overlapping_zones_on_made_up_squares(spark):
     raw = spark.createDataFrame(rows, schemas.RAW_TARIFFS_DDL)
     got = {(r.zone_a, r.zone_b): (r.a_contains_b, r.b_contains_a) for r in zones.overlapping_tariff_zones(raw).collect()}
     assert got == {("A", "B"): (False, False), ("A", "C"): (True, False)}
+
+
+def test_zone_overlap_shapes(spark):
+    from kerbside.sources import schemas
+
+    def shape(*rings):
+        return json.dumps({"type": "Polygon", "coordinates": [[list(p) for p in r] for r in rings]})
+
+    def box(x0, y0, x1, y1):
+        return [(x0, y0), (x1, y0), (x1, y1), (x0, y1), (x0, y0)]
+
+    def compare(a, b):
+        raw = spark.createDataFrame([("a", a, None, None), ("b", b, None, None)], schemas.RAW_TARIFFS_DDL)
+        return [(r.a_contains_b, r.b_contains_a) for r in zones.overlapping_tariff_zones(raw).collect()]
+
+    u_shape = [(4.9, 52.3), (4.93, 52.3), (4.93, 52.33), (4.92, 52.33), (4.92, 52.31), (4.91, 52.31), (4.91, 52.33), (4.9, 52.33), (4.9, 52.3)]
+    full = box(4.9, 52.3, 4.93, 52.33)
+    tilted = [(4.9, 52.3), (4.93, 52.31), (4.92, 52.34), (4.9, 52.3)]
+    # Made-up zones. Equal heights, a quarter shared:
+    assert compare(shape(box(4.9, 52.3, 4.94, 52.32)), shape(box(4.93, 52.3, 4.97, 52.32))) == [(False, False)]
+    assert compare(shape(full), shape(full)) == [(True, True)]
+    assert compare(shape(u_shape), shape(full)) == [(False, True)]
+    # In the notch of the U, touching it on three sides:
+    assert compare(shape(u_shape), shape(box(4.91, 52.31, 4.92, 52.33))) == []
+    # A zone inside a hole, and one that reaches over the hole's edge:
+    holed = shape(full, box(4.91, 52.31, 4.92, 52.32))
+    assert compare(holed, shape(box(4.91, 52.31, 4.92, 52.32))) == []
+    assert compare(holed, shape(box(4.905, 52.305, 4.915, 52.315))) == [(False, False)]
+    # Triangles that share a sloping edge, wholly or in part, touch only:
+    assert compare(shape(tilted), shape([(4.9, 52.3), (4.93, 52.31), (4.93, 52.29), (4.9, 52.3)])) == []
+    assert compare(shape(tilted), shape([(4.91, 52.3 + 0.01 / 3), (4.93, 52.31), (4.93, 52.29), (4.91, 52.3 + 0.01 / 3)])) == []
+    # A cross of two bars has no vertex of one in the other:
+    assert compare(shape(box(4.9, 52.31, 4.93, 52.32)), shape(box(4.91, 52.3, 4.92, 52.33))) == [(False, False)]

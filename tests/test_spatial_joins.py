@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.functions import geo
+from kerbside.operators import spatial
 from kerbside.operators.spatial import nearest, radius_pairs, zone_matches
 
 
@@ -98,3 +99,47 @@ def test_zone_matches_any_cell_size(spark, cell_deg):
     got = {r.pid for r in zone_matches(pts, zones, ("x", "y"), "geom", ["zone_id"], cell_deg=cell_deg).collect()}
     want = {r.pid for r in pts.crossJoin(zones).where(geo.geometry_contains(F.col("geom"), F.col("x"), F.col("y"))).collect()}
     assert got == want and want
+
+
+def test_far_queries_meet_few_targets(spark, monkeypatch):
+    """Places on another continent compare few targets, however many targets there are."""
+    met = []
+    search = spatial.nearest_candidates
+
+    def counted(queries, targets, key):
+        found = search(queries, targets, key)
+        met.append(found.join(targets.select(spatial._cube(spatial.LEAF_LEVEL).alias("_cube")), "_cube").count())
+        return found
+
+    monkeypatch.setattr(spatial, "nearest_candidates", counted)
+    q = spark.createDataFrame([(f"q{i}", -70.0 - i, -30.0 + i) for i in range(20)], "qid string, qx double, qy double")
+    for n in (200, 5000):
+        t = _points(spark, n, 11, "t", spread=0.5).select(F.col("id").alias("tid"), F.col("x").alias("tx"), F.col("y").alias("ty"))
+        got = {r.qid: r.tid for r in nearest(q, t, "qid", ("qx", "qy"), "tid", ("tx", "ty"), []).collect()}
+        d = geo.haversine_m(F.col("qx"), F.col("qy"), F.col("tx"), F.col("ty"))
+        best = q.crossJoin(t).groupBy("qid").agg(F.min(F.struct(d.alias("d"), "tid")).alias("b")).collect()
+        assert got == {r.qid: r.b.tid for r in best}
+    assert max(met) <= 20 * 10
+
+
+def test_nearest_takes_the_first_of_equal_targets(spark):
+    q = spark.createDataFrame([("q", 180.0, 0.0), ("same", 5.0, 52.0)], "qid string, qx double, qy double")
+    t = spark.createDataFrame(
+        [("b", -179.99, 0.0), ("a", -179.99, 0.0), ("c", 5.0, 52.0), ("d", 5.0, 52.0)], "tid string, tx double, ty double")
+    got = {r.qid: (r.tid, r.distance_m) for r in nearest(q, t, "qid", ("qx", "qy"), "tid", ("tx", "ty"), []).collect()}
+    assert got["q"][0] == "a" and got["q"][1] == pytest.approx(1112, abs=1)
+    assert got["same"] == ("c", 0.0)
+
+
+def test_huge_zone_is_listed_in_few_cells(spark):
+    # Made-up zones: one spans half the globe, one a few streets.
+    ring = lambda x0, y0, x1, y1: [[[[x0, y0], [x1, y0], [x1, y1], [x0, y1], [x0, y0]]]]
+    zones = spark.createDataFrame(
+        [("huge", ring(-90.0, -80.0, 90.0, 80.0)), ("small", ring(4.88, 52.36, 4.92, 52.39))], "zone_id string, geom array<array<array<array<double>>>>")
+    boxed = zones.withColumn("box", geo.geometry_bbox(F.col("geom")))
+    sizes = boxed.select(F.size(spatial._box_cells(F.col("box"), spatial._box_level(F.col("box"), 0.01), 0.01)).alias("n")).collect()
+    assert max(r.n for r in sizes) <= 100
+    pts = spark.createDataFrame([(4.9, 52.37), (-60.0, 10.0), (120.0, 0.0)], "x double, y double")
+    got = {(r.x, r.zone_id) for r in zone_matches(pts, zones, ("x", "y"), "geom", ["zone_id"]).collect()}
+    assert got == {(4.9, "huge"), (4.9, "small"), (-60.0, "huge")}
+    assert [(r.a, r.b) for r in spatial.box_pairs(boxed, "zone_id", "box").collect()] == [("huge", "small")]
