@@ -37,7 +37,7 @@ from kerbside.operators.quality import check_unique_combination
 from kerbside.session import prepare_session
 from kerbside.sources import schemas
 from kerbside.sources.readers import RawTables, read_typed
-from kerbside.sources.sinks import LayerStore, write_ndjson
+from kerbside.sources.sinks import LayerStore, RunRecord, write_ndjson
 from kerbside.streaming import streams
 
 
@@ -342,9 +342,7 @@ def capture_entry_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def parking_window_audit(spark: SparkSession, source_dir: str, garage_id: str | None = None) -> DataFrame:
     """Raw and staged windows of one garage side by side (every raw row with every
-    staged row of the id). By default the smallest non-empty garage id: a typical
-    garage, since the pairing is quadratic in the garage's snapshot count and the
-    busiest garage holds a large share of all rows."""
+    staged row of the id); by default of the first non-empty id in text order."""
     b = Build(spark, source_dir)
     if garage_id is None:
         garage_id = b.raw.garages.where(F.length("id") > 0).select(F.min("id")).first()[0] or ""
@@ -642,19 +640,23 @@ def garage_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_capture_extraction(spark: SparkSession, source_dir: str, home: str | None = None) -> DataFrame:
-    """Capture extraction as a resumable stream over arriving entry files."""
-    raw = RawTables(spark, source_dir)
+    """Capture extraction as a resumable stream over arriving entry files. The rows also
+    make up one part of the raw garage table, replaced whole after each run."""
+    raw, store = RawTables(spark, source_dir), LayerStore(spark)
     home = home or streams.stream_home(spark, "capture_extraction", raw.path("har_entries"))
     streams.start_capture_extraction(spark, raw.path("har_entries"), home)
-    return streams.read_capture_extraction(spark, home)
+    extracted = streams.read_capture_extraction(spark, home)
+    store.create_typed("raw", "raw_garages", schemas.RAW_GARAGES_DDL, RAW_DESCRIPTIONS["raw_garages"])
+    store.load_part(capture.as_raw_garages(extracted), "raw", "raw_garages", _merge_target("captures", home))
+    return extracted
 
 
 def stream_latest_garage_state(spark: SparkSession, source_dir: str, home: str | None = None) -> DataFrame:
-    """Current state of every garage, maintained from a stream of snapshots."""
+    """Current state of every garage, maintained from a stream of snapshots and published as a table."""
     raw = RawTables(spark, source_dir)
     home = home or streams.stream_home(spark, "latest_garage_state", raw.path("garages"))
     streams.start_latest_garage_state(spark, raw.path("garages"), home)
-    return streams.read_latest_garage_state(spark, home)
+    return _publish(spark, streams.read_latest_garage_state(spark, home), "dwh", _merge_target("garage_state", home))
 
 
 def stream_hourly_utilization_windows(spark: SparkSession, source_dir: str, home: str | None = None) -> DataFrame:
@@ -666,10 +668,13 @@ def stream_hourly_utilization_windows(spark: SparkSession, source_dir: str, home
 
 
 def stream_place_fetch_dedup(spark: SparkSession, source_dir: str, home: str | None = None) -> DataFrame:
-    """Place fetches appended from a stream with exact repeats dropped."""
-    raw = RawTables(spark, source_dir)
+    """Place fetches appended to the raw place table from a stream, with exact repeats dropped."""
+    raw, store = RawTables(spark, source_dir), LayerStore(spark)
     home = home or streams.stream_home(spark, "place_fetch_dedup", raw.path("places"))
-    streams.start_place_fetch_dedup(spark, raw.path("places"), home)
+    store.create_typed("raw", "raw_places", schemas.RAW_PLACES_DDL, RAW_DESCRIPTIONS["raw_places"])
+    part = _merge_target("fetches", home)
+    deliver = lambda rows, batch_id: store.load_part(rows, "raw", "raw_places", f"{part}-{batch_id}")
+    streams.start_place_fetch_dedup(spark, raw.path("places"), home, deliver=deliver)
     return streams.read_place_fetch_dedup(spark, home)
 
 
@@ -678,6 +683,15 @@ def stream_place_fetch_dedup(spark: SparkSession, source_dir: str, home: str | N
 REFRESH_SCHEMA = "layer string, table_name string, rows bigint"
 
 
+def _resumable(spark: SparkSession, job: str, inputs: list[str], run_id: str | None) -> tuple[LayerStore, RunRecord]:
+    """The table store of this job's unfinished run over the same input, else of a new run."""
+    record = RunRecord(spark, LayerStore(spark).root, job, inputs)
+    store = LayerStore(spark, run_id=run_id or record.unfinished())
+    record.note(store.run_id, finished=False)
+    log.info("%s: run %s", job, store.run_id)
+    return store, record
+
+
 def _run_steps(spark: SparkSession, store: LayerStore, steps) -> tuple[DataFrame, dict[str, DataFrame]]:
     built: dict[str, DataFrame] = {}
     counts = []
@@ -692,11 +706,12 @@ def refresh_model_layers(spark: SparkSession, source_dir: str, run_id: str | Non
     """Rebuild the nine model tables layer by layer, each from the stored tables it
     reads, then run the model tests on them.
 
-    Pass the ``run_id`` of a stopped run to resume it: finished tables are reused.
+    A run that was stopped is taken up again, unless its input has changed: tables it
+    finished are reused.
     """
     prepare_session(spark)
     raw = RawTables(spark, source_dir)
-    store = LayerStore(spark, run_id=run_id)
+    store, record = _resumable(spark, "model_layers", [raw.path(key) for key in ("garages", "places", "tariffs")], run_id)
     steps = [
         ("staging", "stage_garages", lambda t: model_set.stage_garages(raw.garages)),
         ("staging", "stage_places", lambda t: model_set.stage_places(raw.places)),
@@ -720,14 +735,15 @@ def refresh_model_layers(spark: SparkSession, source_dir: str, run_id: str | Non
     tables = dict(built)
     tables["mart_price_trend"] = model_set.mart_price_trend(built["build_dim_location"], built["build_fact_location"])
     store.publish_lazy(lambda: quality_suites.run_model_tests(spark, tables), "audit", "model_test_results")
+    record.note(store.run_id, finished=True)
     return counts
 
 
 def refresh_script_layers(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
-    """Rebuild the script-set tables layer by layer; resumable by ``run_id``."""
+    """Rebuild the script-set tables layer by layer; a stopped run is taken up again."""
     prepare_session(spark)
     raw = RawTables(spark, source_dir)
-    store = LayerStore(spark, run_id=run_id)
+    store, record = _resumable(spark, "script_layers", [raw.path(key) for key in ("garages", "places", "tariffs")], run_id)
     steps = [
         ("staging", "stage_garages_v1", lambda t: script_set.stage_garages_v1(raw.garages)),
         ("staging", "stage_parking_candidates", lambda t: script_set.stage_parking_candidates(raw.places)),
@@ -750,6 +766,7 @@ def refresh_script_layers(spark: SparkSession, source_dir: str, run_id: str | No
         ),
     ]
     counts, _ = _run_steps(spark, store, steps)
+    record.note(store.run_id, finished=True)
     return counts
 
 

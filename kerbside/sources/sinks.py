@@ -3,11 +3,12 @@
 Every built table is published as a new version folder. Only when that folder is
 complete does the catalog table switch to it (``ALTER TABLE … SET LOCATION``), so
 readers never see a half-written table, and a restarted run that reuses its run
-id skips the tables it already finished.
+id skips the tables it already finished. ``RunRecord`` remembers that id.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -54,6 +55,37 @@ def _nullable(schema):
     return StructType([StructField(f.name, f.dataType, True, f.metadata) for f in schema.fields])
 
 
+def files_digest(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that changes when a file below the paths is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    seen = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", F.unix_micros("modificationTime")))).first()
+    return "-".join(str(v) for v in seen)
+
+
+class RunRecord:
+    """Which runs of one job over the same input have started and finished.
+
+    A job that was stopped finds its run id here when it starts again. One job must not
+    run twice at the same time over the same input.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, job: str, inputs: list[str]):
+        self.spark = spark
+        tag = hashlib.sha1("|".join([*inputs, files_digest(spark, inputs)]).encode()).hexdigest()[:12]
+        self.folder = f"{root}/runs/{job}-{tag}"
+
+    def unfinished(self) -> str | None:
+        """The latest run that started and never finished."""
+        if not _fs_exists(self.spark, self.folder):
+            return None
+        runs = self.spark.read.schema("run_id string, finished boolean").parquet(self.folder)
+        still_open = runs.groupBy("run_id").agg(F.bool_or("finished").alias("done")).where("not done")
+        return still_open.agg(F.max("run_id")).first()[0]
+
+    def note(self, run_id: str, finished: bool) -> None:
+        self.spark.range(1).select(F.lit(run_id).alias("run_id"), F.lit(finished).alias("finished")).write.mode("append").parquet(self.folder)
+
+
 @dataclass(frozen=True)
 class TableRef:
     layer: str
@@ -150,7 +182,7 @@ class LayerStore:
         safe_comment = comment.replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {ref.qualified} ({ddl}) USING parquet "
-            f"COMMENT '{safe_comment}' LOCATION '{location}'"
+            f"OPTIONS (recursiveFileLookup 'true') COMMENT '{safe_comment}' LOCATION '{location}'"
         )
 
     def load(self, df: DataFrame, layer: str, name: str, replace: bool) -> DataFrame:
@@ -161,6 +193,13 @@ class LayerStore:
         self.spark.catalog.refreshTable(f"{layer}.{name}")
         return self.table(layer, name)
 
+    def load_part(self, df: DataFrame, layer: str, name: str, part: str) -> None:
+        """Put ``df`` into a typed table as a named part. Loading a part again replaces
+        its rows, so a repeated delivery adds nothing."""
+        columns = [f.name for f in self.table(layer, name).schema]
+        df.select(*columns).write.mode("overwrite").parquet(f"{self.table_dir(layer, name)}/_data/part-{part}")
+        self.spark.catalog.refreshTable(f"{layer}.{name}")
+
     def clear(self, layer: str, name: str, drop: bool = False) -> None:
         """Delete all rows of a table, or drop it."""
         ref = TableRef(layer, name)

@@ -6,8 +6,7 @@ checkpoint folder, so a stopped job resumes where it left off. Stateful results
 micro-batch's updates are written to their own ``batch_id=N`` folder, replaced
 whole if the batch is replayed after a failure, so a replay never duplicates. The
 readable table is a view that keeps, per key, the row the state would hold now.
-Plain appends (deduplicated fetches) use the file sink, which is exactly-once by
-its own commit log.
+Deduplicated fetches also go to the raw place table, every batch as a part of its own.
 """
 
 from __future__ import annotations
@@ -185,22 +184,37 @@ def read_hourly_utilization(spark: SparkSession, home: str) -> DataFrame:
 
 
 def start_place_fetch_dedup(
-    spark: SparkSession, places_path: str, home: str, trigger_once: bool = True, max_files: int | None = None
+    spark: SparkSession,
+    places_path: str,
+    home: str,
+    trigger_once: bool = True,
+    max_files: int | None = None,
+    deliver: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
-    """Append place fetches to the raw place folder, dropping exact repeats across
-    batches and restarts (all 21 columns compared, NULLs equal)."""
+    """Pass place fetches on, dropping exact repeats across batches and restarts (all
+    21 columns compared, NULLs equal).
+
+    ``deliver(rows, batch_id)`` gets every batch's new rows; after a failure it can get
+    a batch again, with the same rows."""
     reader = spark.readStream.schema(schemas.RAW_PLACES_DDL)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     distinct = reader.parquet(stream_source(spark, places_path)).dropDuplicates()
+    write = _batch_writer(f"{home}/sink")
+
+    def write_and_deliver(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        if deliver:
+            stored = batch.sparkSession.read.schema(schemas.RAW_PLACES_DDL).parquet(f"{home}/sink/batch_id={batch_id}")
+            deliver(stored, batch_id)
+
     builder = (
-        distinct.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{home}/sink")
+        distinct.writeStream.outputMode("append")
         .option("checkpointLocation", f"{home}/checkpoint")
+        .foreachBatch(write_and_deliver)
     )
     return _run(builder, trigger_once)
 
 
 def read_place_fetch_dedup(spark: SparkSession, home: str) -> DataFrame:
-    return spark.read.schema(schemas.RAW_PLACES_DDL).parquet(f"{home}/sink")
+    return spark.read.schema(schemas.RAW_PLACES_DDL).parquet(f"{home}/sink").drop("batch_id")

@@ -6,6 +6,7 @@ from __future__ import annotations
 import json
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from kerbside import jobs
@@ -68,6 +69,27 @@ def test_refresh_resumes_with_same_tables(spark, data_dir):
     assert first == again == other and len(first) == 9
 
 
+def test_broken_refresh_is_taken_up_again(spark, data_dir, monkeypatch):
+    """The run breaks at the fifth table; its restart builds none of the first four anew."""
+    source = f"{data_dir}/sf0.001"
+
+    def broken(*args):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as first:
+        first.setattr(model_set, "fact_location", broken)
+        with pytest.raises(RuntimeError):
+            jobs.refresh_model_layers(spark, source)
+    with monkeypatch.context() as second:
+        for step in ("stage_garages", "stage_places", "stage_tariffs", "dim_location"):
+            second.setattr(model_set, step, broken)
+        assert jobs.refresh_model_layers(spark, source).count() == 9
+        # That run is finished, so the next one starts from the first table.
+        with pytest.raises(RuntimeError):
+            jobs.refresh_model_layers(spark, source)
+    assert jobs.refresh_model_layers(spark, source).count() == 9
+
+
 def test_checks_catch_planted_faults(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 200.0), (None, 2.0)], "k string, lat double")
     parent = spark.createDataFrame([("b",)], "k string")

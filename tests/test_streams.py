@@ -8,6 +8,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from kerbside import jobs
 from kerbside.plans import capture, model_set
 from kerbside.sources.readers import read_har_entries, read_raw_garages, read_raw_places
 from kerbside.streaming import streams
@@ -87,3 +88,17 @@ def test_place_dedup_stream_equals_distinct(spark, data_dir, tmp_path):
     got = streams.read_place_fetch_dedup(spark, home)
     assert got.count() == raw.distinct().count()
     assert normalised(got.collect()) == normalised(raw.distinct().collect())
+
+
+def test_streams_deliver_to_their_tables(spark, data_dir, tmp_path):
+    """Delivered rows are in the raw and state tables once, also after the jobs run again."""
+    source = f"{data_dir}/sf0.001"
+    garages, places = jobs.load_raw_garages(spark, source).count(), jobs.load_raw_places(spark, source).count()
+    for _ in range(2):
+        captured = jobs.stream_capture_extraction(spark, source, f"{tmp_path}/captures").count()
+        fetched = jobs.stream_place_fetch_dedup(spark, source, f"{tmp_path}/fetches").count()
+        state = jobs.stream_latest_garage_state(spark, source, f"{tmp_path}/state")
+        assert captured and spark.table("raw.raw_garages").count() == garages + captured
+        assert fetched and spark.table("raw.raw_places").count() == places + fetched
+        assert state.count() == state.select("location_id").distinct().count() > 0
+    assert jobs.load_raw_places(spark, source).count() == places
