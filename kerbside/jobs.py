@@ -28,15 +28,17 @@ from kerbside.plans import (
     forecast,
     history,
     model_set,
+    prospects,
     quality_suites,
     script_set,
+    tariff_windows,
     zones,
 )
 from kerbside.functions import labels
 from kerbside.operators.quality import check_unique_combination
 from kerbside.session import prepare_session
 from kerbside.sources import schemas
-from kerbside.sources.readers import RawTables, read_typed
+from kerbside.sources.readers import RawTables, read_typed, scan_har_files
 from kerbside.sources.sinks import LayerStore, RunRecord, write_ndjson
 from kerbside.streaming import streams
 
@@ -197,7 +199,7 @@ def stage_garages_v1(spark: SparkSession, source_dir: str) -> DataFrame:
 def stage_tariffs_v1(spark: SparkSession, source_dir: str) -> DataFrame:
     """Script-set staging tariffs: whole rate texts only, entries without one kept."""
     shapes = model_set.zone_geometries(Build(spark, source_dir).raw.tariffs)
-    rows = model_set.tariff_rows(shapes, labels.parse_whole_rate, keep_missing=True).drop("_rate_text")
+    rows = model_set.tariff_rows(shapes, labels.parse_whole_rate, keep_missing=True).drop("_rate_text", "_periods")
     return _publish(spark, rows, "staging", "stage_tariffs_v1")
 
 
@@ -332,6 +334,15 @@ def extract_garage_captures(spark: SparkSession, source_dir: str, output_dir: st
     return extracted
 
 
+def extract_capture_files(spark: SparkSession, capture_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Extract garage rows from a folder of saved capture files and export them as NDJSON."""
+    store = LayerStore(spark)
+    extracted = store.publish(capture.extract_garage_captures(scan_har_files(spark, capture_dir)), "staging", "capture_file_extract")
+    target, rows = write_ndjson(extracted, output_dir or f"{store.root}/captures")
+    log.info("extracted %d garages to %s", rows, target)
+    return extracted
+
+
 def capture_entry_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per capture file: entries, usable entries, listed, dropped and kept garages."""
     return capture.capture_entry_audit(RawTables(spark, source_dir).har_entries)
@@ -455,6 +466,18 @@ def validate_dim_garages(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- analytics --------------------------------------------------------------------
 
 
+def site_prospects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Car parks the operator does not run yet: demand, nearest garage, offices and street rates."""
+    b = Build(spark, source_dir)
+    return prospects.site_prospects(mart_nearest_garage(spark, source_dir), b.dim_location(), b.stage_tariffs())
+
+
+def garage_price_vs_tariff_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each garage price against the street rates that apply during all of its parking window."""
+    b = Build(spark, source_dir)
+    return tariff_windows.garage_price_vs_tariff_window(b.stage_garages(), b.raw.tariffs)
+
+
 def garage_hourly_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typical occupancy per garage, weekday and hour of the window start."""
     return analytics.garage_hourly_utilization(Build(spark, source_dir).stage_garages())
@@ -712,8 +735,31 @@ def refresh_model_layers(spark: SparkSession, source_dir: str, run_id: str | Non
     prepare_session(spark)
     raw = RawTables(spark, source_dir)
     store, record = _resumable(spark, "model_layers", [raw.path(key) for key in ("garages", "places", "tariffs")], run_id)
+    counts, _ = _build_model_layers(spark, store, raw.garages, raw)
+    record.note(store.run_id, finished=True)
+    return counts
+
+
+def refresh_from_captures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add the captured garages to the raw garage table, rebuild and test all model tables
+    from it and return the price comparison. Captures loaded again add nothing."""
+    prepare_session(spark)
+    raw = RawTables(spark, source_dir)
+    store, record = _resumable(spark, "from_captures", [raw.path(key) for key in ("garages", "places", "tariffs", "har_entries")], None)
+    load_raw_garages(spark, source_dir)
+    captured = capture.as_raw_garages(capture.extract_garage_captures(raw.har_entries))
+    store.load_part(captured, "raw", "raw_garages", _merge_target("captures", source_dir))
+    _, built = _build_model_layers(spark, store, store.table("raw", "raw_garages"), raw)
+    record.note(store.run_id, finished=True)
+    return built["mart_price_comparison"]
+
+
+def _build_model_layers(
+    spark: SparkSession, store: LayerStore, garages: DataFrame, raw: RawTables
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Publish and test the nine model tables; returns their row counts and the tables."""
     steps = [
-        ("staging", "stage_garages", lambda t: model_set.stage_garages(raw.garages)),
+        ("staging", "stage_garages", lambda t: model_set.stage_garages(garages)),
         ("staging", "stage_places", lambda t: model_set.stage_places(raw.places)),
         ("staging", "stage_tariffs", lambda t: model_set.stage_tariffs(raw.tariffs)),
         ("dwh", "build_dim_location", lambda t: model_set.dim_location(t["stage_garages"], t["stage_places"])),
@@ -735,8 +781,7 @@ def refresh_model_layers(spark: SparkSession, source_dir: str, run_id: str | Non
     tables = dict(built)
     tables["mart_price_trend"] = model_set.mart_price_trend(built["build_dim_location"], built["build_fact_location"])
     store.publish_lazy(lambda: quality_suites.run_model_tests(spark, tables), "audit", "model_test_results")
-    record.note(store.run_id, finished=True)
-    return counts
+    return counts, built
 
 
 def refresh_script_layers(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:

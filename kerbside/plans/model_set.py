@@ -126,13 +126,14 @@ def tariff_rows(zones: DataFrame, parse: Callable[[Column], Column] = labels.par
         F.col("_centroid.lat").alias("zone_lat"),
         F.col("_centroid.lng").alias("zone_lng"),
         F.col("_rate.key").alias("_rate_text"),
+        F.col("_rate.value.__invalid_keys__").alias("_periods"),
     )
 
 
 def stage_tariffs(raw_tariffs: DataFrame) -> DataFrame:
     """One row per zone, tariff and rate, with parsed rate, first period, polygon
     and centroid."""
-    return tariff_rows(zone_geometries(raw_tariffs)).drop("_rate_text")
+    return tariff_rows(zone_geometries(raw_tariffs)).drop("_rate_text", "_periods")
 
 
 def dim_location(stg_garages: DataFrame, stg_places: DataFrame) -> DataFrame:

@@ -48,12 +48,13 @@ def read_har_entries(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
 def scan_har_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per ``log.entries`` element of whole HAR capture files, in file order.
 
+    ``capture_file`` is the file's path, or NAME for files in a folder ``capture_file=NAME``.
     A multi-line JSON file cannot be split, so each file is read by one task; the
     job scales with the number of files.
     """
-    files = spark.read.schema(schemas.HAR_FILE_DDL).option("multiLine", True).json(path)
+    files = spark.read.schema(f"{schemas.HAR_FILE_DDL}, capture_file string").option("multiLine", True).json(path)
     entries = files.select(
-        F.col("_metadata.file_path").alias("capture_file"),
+        F.coalesce("capture_file", "_metadata.file_path").alias("capture_file"),
         F.posexplode("log.entries").alias("entry_pos", "entry"),
     )
     return entries.select(
