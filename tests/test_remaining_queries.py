@@ -3,6 +3,7 @@ are built from."""
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -13,7 +14,15 @@ from kerbside.operators.latest import latest_rows
 from kerbside.plans import capture, script_set
 from kerbside.sources.readers import read_har_entries
 from tests.reference import normalised
-from tests.test_capture import _json_object
+
+
+def _object_in(text):
+    """The JSON object a body holds; None for any other text."""
+    try:
+        body = json.loads(text or "")
+    except ValueError:
+        return None
+    return body if isinstance(body, dict) else None
 
 
 def test_price_comparison_v1_equals_brute_force(spark, data_dir):
@@ -46,8 +55,8 @@ def test_capture_audit_matches_python(spark, data_dir):
     for e in entries.orderBy("capture_file", "entry_pos").collect():
         c = per_file.setdefault(e.capture_file, Counter())
         c["entries"] += 1
-        req = _json_object(e.request.postData.text if e.request and e.request.postData else None)
-        resp = _json_object(e.response.content.text if e.response and e.response.content else None)
+        req = _object_in(e.request.postData.text if e.request and e.request.postData else None)
+        resp = _object_in(e.response.content.text if e.response and e.response.content else None)
         if req is None or resp is None:
             continue
         c["usable_entries"] += 1
