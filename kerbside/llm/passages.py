@@ -7,8 +7,9 @@ The runs of words beginning and ending at the least shingle of each window are i
 two copies of a passage of ``LEAST_WORDS`` words share at least one such run.
 
 Documents with a common key are compared with the first of them only, so a passage in very many
-documents costs one comparison each. A comparison lays the texts side by side at the common run and
-keeps stretches of ``LEAST_WORDS`` words whose five-word shingles have a similarity of ``SIMILARITY`` or more.
+documents costs one comparison each. A comparison follows the equal five-word shingles on both sides of the
+common run, past changed, inserted and missing words, and keeps stretches of ``LEAST_WORDS`` words or more whose
+shingles have a similarity of ``SIMILARITY`` or more.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from kerbside.session import scratch_dir
 LEAST_WORDS, SHINGLE_WORDS, SIMILARITY = 51, 5, 0.8
 #: Hash functions, and shingles in a key's run.
 HASHES, RUN = 2, 16
+#: Shingles that may differ between two equal parts of one passage.
+GAP = 64
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -187,42 +190,124 @@ def _sections(docs: DataFrame, shared: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, f"doc_id {kind}, first_id {kind}, first_word bigint, section binary, keys array<bigint>, places array<bigint>")
 
 
-def common_passages(a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray) -> list[tuple[int, int, int]]:
-    """(start in a, start in b, length) of near-equal passages of two texts given as word hashes.
+def _equal_length(a: np.ndarray, b: np.ndarray) -> int:
+    """How many values from the first on are equal."""
+    at, step, n = 0, 64, min(len(a), len(b))
+    while at < n:
+        unequal = a[at : min(at + step, n)] != b[at : min(at + step, n)]
+        if unequal.any():
+            return at + int(unequal.argmax())
+        at, step = at + step, 4 * step
+    return n
 
-    The texts have common runs at ``at_a`` and ``at_b``. They are laid side by side at each run that no passage covers yet; a
-    stretch of ``LEAST_WORDS`` counts if enough of its shingles are equal.
+
+def _follow(a: np.ndarray, b: np.ndarray, i: int, j: int) -> list[tuple[int, int, int]]:
+    """Equal stretches (start in a, start in b, length) from a common value on, each at most ``GAP`` after the last."""
+    found = []
+    while n := _equal_length(a[i:], b[j:]):
+        found.append((i, j, n))
+        i, j = i + n, j + n
+        x, y = np.nonzero(a[i : i + GAP, None] == b[None, j : j + GAP])
+        if not len(x):
+            break
+        nearest = np.argmin(2 * GAP * np.maximum(x, y) + x + y)
+        i, j = i + int(x[nearest]), j + int(y[nearest])
+    return found
+
+
+def _aligned(a: np.ndarray, b: np.ndarray, i: int, j: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of equal values in both sequences, rising in both, on either side of a common value."""
+    back = _follow(a[::-1], b[::-1], len(a) - 1 - i, len(b) - 1 - j)
+    parts = [(len(a) - x - n, len(b) - y - n, n) for x, y, n in reversed(back)]
+    if parts:
+        parts[-1] = (*parts[-1][:2], parts[-1][2] - 1)  # the common value itself comes with the stretches after it
+    parts += _follow(a, b, i, j)
+    return tuple(np.concatenate([np.arange(p[side], p[side] + p[2]) for p in parts] or [np.zeros(0, dtype=np.int64)]) for side in (0, 1))
+
+
+def _similar_stretches(at_a: np.ndarray, at_b: np.ndarray) -> list[tuple[int, int]]:
+    """(first, last) of the longest stretches of aligned shingles with a similarity of ``SIMILARITY``; overlapping ones are joined."""
+    # A stretch is similar enough if its last gain is not more than 1 - SIMILARITY below its first.
+    gain = (1 + SIMILARITY) * np.arange(len(at_a)) - SIMILARITY * (at_a + at_b)
+    best = np.maximum.accumulate(gain[::-1])[::-1]
+    last = np.searchsorted(-best, 1 - SIMILARITY - gain + 1e-6, "right") - 1
+    first = np.flatnonzero(np.maximum(at_a[last] - at_a, at_b[last] - at_b) + 3 * SHINGLE_WORDS >= LEAST_WORDS)
+    if not len(first):
+        return []
+    reach = np.maximum.accumulate(last[first])
+    cuts = np.flatnonzero(first[1:] > reach[:-1])
+    return list(zip(first[[0, *(cuts + 1)]].tolist(), reach[[*cuts, -1]].tolist()))
+
+
+def _edge(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
+    """Words to add to a passage whose outermost words are equal again after a change; the nearest words come first."""
+    x, y = np.nonzero(a[:SHINGLE_WORDS, None] == b[None, :SHINGLE_WORDS])
+    if not len(x):
+        return 0, 0
+    at = np.argmax(2 * SHINGLE_WORDS * np.minimum(x, y) - abs(x - y))
+    return int(x[at]) + 1, int(y[at]) + 1
+
+
+def _parts(a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray, ends: list[int]) -> list[tuple[int, int, int]]:
+    """(start in a, start in b, length) of the parts of a passage whose words stand side by side, given its aligned shingles."""
+    cuts = np.flatnonzero(np.diff(at_b - at_a)) + 1
+    first, last = [0, *cuts], [*(cuts - 1), -1]
+    parts = [[int(at_a[f]), int(at_b[f]), int(at_a[l] - at_a[f]) + SHINGLE_WORDS] for f, l in zip(first, last)]
+    x, y = parts[0][0] - ends[0], parts[0][1] - ends[1]
+    if x == y:
+        parts[0] = [ends[0], ends[1], parts[0][2] + x]
+    else:
+        parts.insert(0, [ends[0], ends[1], _equal_length(a[ends[0] :][:x], b[ends[1] :][:y])])
+    start_a, start_b, n = parts[-1]
+    x, y = ends[2] - start_a - n, ends[3] - start_b - n
+    if x == y:
+        parts[-1][2] += x
+    else:
+        n = _equal_length(a[: ends[2]][::-1][:x], b[: ends[3]][::-1][:y])
+        parts.append([ends[2] - n, ends[3] - n, n])
+    return [tuple(part) for part in parts]
+
+
+def common_passages(a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray) -> list[tuple[int, int, int, int, list]]:
+    """(start in a, start in b, words in a, words in b, parts) of near-equal passages of two texts given as word hashes.
+
+    The texts have common runs at ``at_a`` and ``at_b``. From each run that no passage covers yet, equal shingles are followed to
+    both sides over changed, inserted and missing words. A stretch counts if enough of all its shingles are equal and it has
+    ``LEAST_WORDS`` in one of the texts. Its parts are (start in a, start in b, length), cut where words are inserted or missing.
     """
-    width = LEAST_WORDS - SHINGLE_WORDS + 1
-    enough = math.ceil(2 * width * SIMILARITY / (1 + SIMILARITY) - 1e-9)
-    covered, found = np.zeros(len(a), dtype=bool), []
-    shifts, group, uses = np.unique(at_b - at_a, return_inverse=True, return_counts=True)
-    for number in np.argsort(-uses, kind="stable"):
-        shift = int(shifts[number])
-        if covered[at_a[group == number]].all():
-            continue
-        low, high = max(0, -shift), min(len(a), len(b) - shift)
-        equal = a[low:high] == b[low + shift : high + shift]
-        if len(equal) < LEAST_WORDS:
+    if min(len(a), len(b)) < SHINGLE_WORDS:
+        return []
+    shingles = [_rolling(t, at := np.arange(len(t) - SHINGLE_WORDS + 1), at + SHINGLE_WORDS) for t in (a, b)]
+    covered, partner, found = np.zeros(len(a), dtype=bool), np.full(len(a), -1), []
+    _, group, uses = np.unique(at_b - at_a, return_inverse=True, return_counts=True)
+    for number in np.argsort(-uses[group], kind="stable"):
+        i, j = int(at_a[number]), int(at_b[number])
+        if covered[i] or partner[i] == j:
             continue
-        same = np.concatenate([[0], np.cumsum(equal)])
-        shingles = np.concatenate([[0], np.cumsum(same[SHINGLE_WORDS:] - same[:-SHINGLE_WORDS] == SHINGLE_WORDS)])
-        hits = np.flatnonzero(shingles[width:] - shingles[:-width] >= enough)
-        for part in np.split(hits, np.flatnonzero(np.diff(hits) > LEAST_WORDS) + 1) if len(hits) else []:
-            start, end = int(part[0]), int(part[-1]) + LEAST_WORDS
-            inside = np.flatnonzero(equal[start:end])  # a passage begins and ends with equal words
-            start, length = low + start + int(inside[0]), int(inside[-1] - inside[0]) + 1
-            if length >= LEAST_WORDS and not covered[start : start + length].all():
-                covered[start : start + length] = True
-                found.append((start, start + shift, length))
+        in_a, in_b = _aligned(*shingles, i, j)
+        partner[in_a] = in_b
+        for first, last in _similar_stretches(in_a, in_b):
+            ends = [int(in_a[first]), int(in_b[first]), int(in_a[last]) + SHINGLE_WORDS, int(in_b[last]) + SHINGLE_WORDS]
+            spare = (1 + SIMILARITY) * (last - first + 1) / SIMILARITY - (ends[2] - ends[0] + ends[3] - ends[1] - 2 * SHINGLE_WORDS + 2) + 1e-6
+            x, y = _edge(a[: ends[0]][::-1], b[: ends[1]][::-1])
+            if x + y <= spare:
+                ends[0], ends[1], spare = ends[0] - x, ends[1] - y, spare - x - y
+            x, y = _edge(a[ends[2] :], b[ends[3] :])
+            if x + y <= spare:
+                ends[2], ends[3] = ends[2] + x, ends[3] + y
+            n_a, n_b = ends[2] - ends[0], ends[3] - ends[1]
+            if max(n_a, n_b) >= LEAST_WORDS and not covered[ends[0] : ends[2]].all():
+                covered[ends[0] : ends[2]] = True
+                found.append((ends[0], ends[1], n_a, n_b, _parts(a, b, in_a[first : last + 1], in_b[first : last + 1], ends)))
     return found
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that an earlier document has too.
 
-    Returns doc_id, first_word, n_words, first_id (the earlier document) and its first_word there as
-    ``first_id_word``. Each copy of a passage is paired with the first document that shares its run of
+    Returns doc_id, first_word, n_words, first_id (the earlier document), its first_word there as ``first_id_word``, and
+    passage_word and passage_words, the place and length of the whole passage in doc_id. A passage is one row, or one for each
+    part if words are inserted or missing between them. Each copy of a passage is paired with the first document that shares its run of
     words, not with all other copies. NULL, empty and short texts have no passages; repeated doc_ids are one document;
     other columns are not read.
     """
@@ -241,7 +326,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in small_batches(batches, "section", 2_000_000):
-            out: list[list] = [[], [], [], [], []]
+            out: list[list] = [[] for _ in range(7)]
             value = lambda name, row: batch.column(name)[row].as_py()
             lists = lambda name, row: batch.column(name)[row].values.to_numpy()
             original: tuple = (None,)
@@ -254,17 +339,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
                 known = keys[at] == own
                 passages = common_passages(word_hashes(value("section", row))[0], words, lists("places", row)[known], places[at[known]])
-                for a, b, n in passages:
-                    found = (row, value("first_word", row) + a, n, row, value("original_first_word", row) + b)
-                    for column, number in zip(out, found):
-                        column.append(number)
+                own_first, original_first = value("first_word", row), value("original_first_word", row)
+                for start, _, n_words, _, parts in passages:
+                    for a, b, n in parts:
+                        for column, number in zip(out, (row, own_first + a, n, row, original_first + b, own_first + start, n_words)):
+                            column.append(number)
             ids = [batch.column(c).take(pa.array(out[0], pa.int64())) for c in ("doc_id", "first_id")]
-            numbers = [pa.array(out[i], pa.int64()) for i in (1, 2, 4)]
-            yield pa.RecordBatch.from_arrays([ids[0], numbers[0], numbers[1], ids[1], numbers[2]],
-                                             ["doc_id", "first_word", "n_words", "first_id", "first_id_word"])
+            numbers = [pa.array(out[i], pa.int64()) for i in (1, 2, 4, 5, 6)]
+            yield pa.RecordBatch.from_arrays([ids[0], numbers[0], numbers[1], ids[1], *numbers[2:]],
+                                             ["doc_id", "first_word", "n_words", "first_id", "first_id_word", "passage_word", "passage_words"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return pairs.mapInArrow(run, f"doc_id {kind}, first_word bigint, n_words bigint, first_id {kind}, first_id_word bigint")
+    return pairs.mapInArrow(run, f"doc_id {kind}, first_word bigint, n_words bigint, first_id {kind}, first_id_word bigint, "
+                            "passage_word bigint, passage_words bigint")
 
 
 def document_passages(spark: SparkSession, source_dir: str) -> DataFrame:

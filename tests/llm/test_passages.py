@@ -48,6 +48,29 @@ def test_planted_passages_are_found_and_clean_texts_left_alone(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_with_changed_inserted_and_missing_words():
+    """Made-up passages of random words, edited within the similarity, between other words."""
+    rng = np.random.default_rng(5)
+    words = lambda n: rng.integers(1, 1 << 60, n).astype(np.uint64)
+    for n, every in ((52, 26), (60, 30), (100, 50), (500, 50), (500, 70)):
+        for edit in ("change", "insert", "delete"):
+            passage = words(n)
+            spots = np.arange(every, n, every)
+            copy = passage.copy()
+            if edit == "change":
+                copy[spots] = words(len(spots))
+            else:
+                copy = np.insert(passage, spots, words(len(spots))) if edit == "insert" else np.delete(passage, spots)
+            a, b = np.concatenate([words(30), copy, words(80)]), np.concatenate([words(90), passage, words(20)])
+            at = np.array([0])
+            [(*found, parts)] = passages.common_passages(a, b, at + 30, at + 90)
+            assert found == [30, 90, len(copy), n], (n, every, edit)
+            assert len(parts) == (1 if edit == "change" else len(spots) + 1)
+            assert edit == "change" or all((a[i : i + m] == b[j : j + m]).all() for i, j, m in parts)
+    a, b = np.concatenate([words(60), passage[:50], words(60)]), np.concatenate([words(9), passage[:50], words(60)])
+    assert passages.common_passages(a, b, np.array([70]), np.array([19])) == []
+
+
 def test_corpus_documents_with_common_stretches(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     owners = defaultdict(set)
