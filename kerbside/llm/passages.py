@@ -4,7 +4,7 @@ Under a hash function, each stretch of a text is signed by its least shingle has
 Cartesian tree over the hashes yields compact windows: each stands for all stretches with the
 same least shingle, so a text of n words needs only about 2n / ``LEAST_WORDS`` of them.
 The runs of words beginning and ending at the least shingle of each window are its keys. Any
-two copies of a passage of ``LEAST_WORDS`` words share at least one such run.
+two copies of a passage of ``LEAST_WORDS`` words share at least one such run, and all but about 0.2% of near copies do.
 
 Documents with a common key are compared with the first of them only, so a passage in very many
 documents costs one comparison each. A comparison follows the equal five-word shingles on both sides of the
@@ -25,8 +25,9 @@ from kerbside.llm.text import small_batches, utf8
 from kerbside.session import scratch_dir
 
 LEAST_WORDS, SHINGLE_WORDS, SIMILARITY = 51, 5, 0.8
-#: Hash functions, and shingles in a key's run.
-HASHES, RUN = 2, 16
+#: Hash functions, and shingles in a key's run. A similarity of 0.8 leaves each function a chance of 0.2 to miss; a run must fit
+#: between the end of a passage and a change in its middle, wherever the least shingle stands.
+HASHES, RUN = 4, 8
 #: Shingles that may differ between two equal parts of one passage.
 GAP = 64
 _BASE = 0x9E3779B97F4A7C15

@@ -48,6 +48,18 @@ def test_planted_passages_are_found_and_clean_texts_left_alone(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_near_copies_share_a_key():
+    """Made-up passages of the least length with their middle word changed: a similarity of 0.81."""
+    rng = np.random.default_rng(7)
+    n, width = 2000, 171
+    texts = rng.integers(1, 1 << 60, (2, n, width)).astype(np.uint64)
+    texts[1, :, 60:111] = texts[0, :, 60:111]
+    texts[1, :, 85] += np.uint64(1)
+    begins = np.arange(n + 1) * width
+    (keys, start), (others, _) = (passages.run_keys(t.ravel(), begins) for t in texts)
+    assert len(np.unique(start[np.isin(keys, others)] // width)) >= 0.995 * n
+
+
 def test_passages_with_changed_inserted_and_missing_words():
     """Made-up passages of random words, edited within the similarity, between other words."""
     rng = np.random.default_rng(5)
