@@ -10,6 +10,10 @@ Documents with a common key are compared with the first of them only, so a passa
 documents costs one comparison each. A comparison follows the equal five-word shingles on both sides of the
 common run, past changed, inserted and missing words, and keeps stretches of ``LEAST_WORDS`` words or more whose
 shingles have a similarity of ``SIMILARITY`` or more.
+
+The first document with a key may share no more than a common line around it, while later ones share a whole passage.
+So where three or more documents have a key, each stretch of ``LEAST_WORDS`` around it that the first does not explain is
+looked up whole, and goes to the first document that has it.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.text import small_batches, utf8
@@ -155,11 +159,11 @@ def document_keys(docs: DataFrame) -> DataFrame:
 def _sections(docs: DataFrame, shared: DataFrame) -> DataFrame:
     """Cut from each document the part around the keys that it shares with a first document.
 
-    ``shared`` is (doc_id, keys, first_ids). Returns doc_id, first_id, first_word, section, and each shared key with its
-    place in the section; rows with doc_id = first_id hold what others are compared with.
+    ``shared`` is (doc_id, keys, first_ids, many). Returns doc_id, first_id, first_word, section, and each shared key with its
+    place in the section and whether more than two documents have it; rows with doc_id = first_id hold what others are compared with.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "first_id", "first_word", "section", "keys", "places"]
+    names = ["doc_id", "first_id", "first_word", "section", "keys", "places", "many"]
 
     def run(batches):
         for batch in small_batches(batches, "text", 2_000_000):
@@ -174,6 +178,7 @@ def _sections(docs: DataFrame, shared: DataFrame) -> DataFrame:
                 own, place = key[spans[row] : spans[row + 1]], start[spans[row] : spans[row + 1]]
                 at = order[np.minimum(np.searchsorted(shared_keys, own, sorter=order), len(order) - 1)]
                 known = shared_keys[at] == own
+                many = batch.column("many")[row].values.to_numpy(zero_copy_only=False)[at[known]]
                 own, place, group = own[known], place[known], group[at[known]]
                 for number, first_id in enumerate(first_ids.tolist()):
                     here = group == number
@@ -181,14 +186,15 @@ def _sections(docs: DataFrame, shared: DataFrame) -> DataFrame:
                     a = max(texts.begins[row], spots[0] - _MARGIN)
                     b = min(texts.begins[row + 1], spots[-1] + RUN + _MARGIN)
                     section = texts.joined[texts.first[a] : texts.last[b - 1]]
-                    for column, value in zip(out, (doc_id, first_id, a - texts.begins[row], section, own[here], spots - a)):
+                    for column, value in zip(out, (doc_id, first_id, a - texts.begins[row], section, own[here], spots - a, many[here])):
                         column.append(value)
             id_type = batch.column("doc_id").type
-            kinds = (id_type, id_type, pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+            kinds = (id_type, id_type, pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.bool_()))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, kinds)], names)
 
     texts = docs.select("doc_id", utf8("text")).join(shared, "doc_id")
-    return texts.mapInArrow(run, f"doc_id {kind}, first_id {kind}, first_word bigint, section binary, keys array<bigint>, places array<bigint>")
+    return texts.mapInArrow(run, f"doc_id {kind}, first_id {kind}, first_word bigint, section binary, keys array<bigint>, "
+                                 "places array<bigint>, many array<boolean>")
 
 
 def _equal_length(a: np.ndarray, b: np.ndarray) -> int:
@@ -303,23 +309,59 @@ def common_passages(a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.nda
     return found
 
 
+def _unexplained(words: np.ndarray, runs: np.ndarray, passages: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, first word) of the stretches of ``LEAST_WORDS`` around the runs of a text that lie in none of its passages."""
+    n = len(words) - LEAST_WORDS + 1
+    if n < 1 or not len(runs):
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    turns = np.zeros(n + 1, dtype=np.int64)
+    np.add.at(turns, np.clip(runs + RUN + SHINGLE_WORDS - 1 - LEAST_WORDS, 0, n), 1)
+    np.add.at(turns, np.minimum(runs + 1, n), -1)
+    wanted = np.cumsum(turns[:-1]) > 0
+    for start, _, n_words, *_ in passages:
+        wanted[start : max(start, start + n_words - LEAST_WORDS + 1)] = False
+    start = np.flatnonzero(wanted)
+    return _rolling(words, start, start + LEAST_WORDS).view(np.int64), start
+
+
+def _whole_stretches(found: DataFrame) -> DataFrame:
+    """Passages made of the unexplained stretches that an earlier document has too, where no other passage covers them."""
+    stretches = found.where("stretch is not null").select("stretch", "doc_id", "first_word")
+    firsts = stretches.groupBy("stretch").agg(F.min(F.struct("doc_id", "first_word")).alias("first"), F.max("doc_id").alias("last_id"))
+    copies = stretches.join(firsts.where("first.doc_id < last_id"), "stretch").where("doc_id > first.doc_id").select(
+        "doc_id", "first_word", F.col("first.doc_id").alias("first_id"), (F.col("first.first_word") - F.col("first_word")).alias("shift"))
+    side_by_side = ["doc_id", "first_id", "shift"]
+    rank = F.dense_rank().over(Window.partitionBy(*side_by_side).orderBy("first_word"))
+    passages = copies.withColumn("part", F.col("first_word") - rank).groupBy(*side_by_side, "part").agg(
+        F.min("first_word").alias("first_word"), (F.max("first_word") - F.min("first_word") + LEAST_WORDS).alias("n_words"))
+    known = found.where("stretch is null").select(F.col("doc_id").alias("known_id"), "passage_word", "passage_words").distinct()
+    covered = (F.col("doc_id") == F.col("known_id")) & (F.col("first_word") >= F.col("passage_word")) & (
+        F.col("first_word") + F.col("n_words") <= F.col("passage_word") + F.col("passage_words"))
+    return passages.join(known, covered, "left_anti").select(
+        "doc_id", "first_word", "n_words", "first_id", (F.col("first_word") + F.col("shift")).alias("first_id_word"),
+        F.col("first_word").alias("passage_word"), F.col("n_words").alias("passage_words"))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that an earlier document has too.
 
     Returns doc_id, first_word, n_words, first_id (the earlier document), its first_word there as ``first_id_word``, and
     passage_word and passage_words, the place and length of the whole passage in doc_id. A passage is one row, or one for each
-    part if words are inserted or missing between them. Each copy of a passage is paired with the first document that shares its run of
-    words, not with all other copies. NULL, empty and short texts have no passages; repeated doc_ids are one document;
+    part if words are inserted or missing between them. Each copy of a passage is paired with the first document that has it,
+    not with all other copies. NULL, empty and short texts have no passages; repeated doc_ids are one document;
     other columns are not read.
     """
     path = scratch_dir(docs.sparkSession, "passages")
     spark = docs.sparkSession
     document_keys(docs).where("doc_id is not null").write.parquet(f"{path}/keys")
     keys = spark.read.parquet(f"{path}/keys")
-    firsts = keys.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    shared = keys.join(firsts.select("key", "first_id"), "key").groupBy("doc_id").agg(
-        F.collect_list(F.struct("key", "first_id")).alias("pairs")).select("doc_id", F.col("pairs.key").alias("keys"), F.col("pairs.first_id").alias("first_ids"))
+    firsts = keys.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), (F.count("*") > 2).alias("many")).where("first_id < last_id")
+    shared = keys.join(firsts.select("key", "first_id", "many"), "key").groupBy("doc_id").agg(
+        F.collect_list(F.struct("key", "first_id", "many")).alias("pairs")).select(
+        "doc_id", F.col("pairs.key").alias("keys"), F.col("pairs.first_id").alias("first_ids"), F.col("pairs.many").alias("many"))
     _sections(docs, shared).write.parquet(f"{path}/sections")
+    used = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/keys")  # written above; the sections hold all that is needed from here on
+    used.getFileSystem(spark._jsc.hadoopConfiguration()).delete(used, True)
     sections = spark.read.parquet(f"{path}/sections")
     originals = sections.where("doc_id = first_id").select(
         "first_id", *(F.col(c).alias(f"original_{c}") for c in ("first_word", "section", "keys", "places")))
@@ -327,7 +369,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in small_batches(batches, "section", 2_000_000):
-            out: list[list] = [[] for _ in range(7)]
+            out: list[list] = [[] for _ in range(8)]
             value = lambda name, row: batch.column(name)[row].as_py()
             lists = lambda name, row: batch.column(name)[row].values.to_numpy()
             original: tuple = (None,)
@@ -339,20 +381,28 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 own = lists("keys", row)
                 at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
                 known = keys[at] == own
-                passages = common_passages(word_hashes(value("section", row))[0], words, lists("places", row)[known], places[at[known]])
+                section, spots = word_hashes(value("section", row))[0], lists("places", row)
+                passages = common_passages(section, words, spots[known], places[at[known]])
                 own_first, original_first = value("first_word", row), value("original_first_word", row)
                 for start, _, n_words, _, parts in passages:
                     for a, b, n in parts:
-                        for column, number in zip(out, (row, own_first + a, n, row, original_first + b, own_first + start, n_words)):
+                        for column, number in zip(out, (row, own_first + a, n, row, original_first + b, own_first + start, n_words, None)):
                             column.append(number)
-            ids = [batch.column(c).take(pa.array(out[0], pa.int64())) for c in ("doc_id", "first_id")]
-            numbers = [pa.array(out[i], pa.int64()) for i in (1, 2, 4, 5, 6)]
+                many = batch.column("many")[row].values.to_numpy(zero_copy_only=False)
+                stretch, start = _unexplained(section, spots[many], passages)
+                n = len(start)
+                for column, values in zip(out, ([row] * n, (own_first + start).tolist(), [LEAST_WORDS] * n, *([None] * n for _ in range(4)), stretch.tolist())):
+                    column += values
+            ids = [batch.column(c).take(pa.array(out[i], pa.int64())) for i, c in ((0, "doc_id"), (3, "first_id"))]
+            numbers = [pa.array(out[i], pa.int64()) for i in (1, 2, 4, 5, 6, 7)]
             yield pa.RecordBatch.from_arrays([ids[0], numbers[0], numbers[1], ids[1], *numbers[2:]],
-                                             ["doc_id", "first_word", "n_words", "first_id", "first_id_word", "passage_word", "passage_words"])
+                                             ["doc_id", "first_word", "n_words", "first_id", "first_id_word", "passage_word", "passage_words", "stretch"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return pairs.mapInArrow(run, f"doc_id {kind}, first_word bigint, n_words bigint, first_id {kind}, first_id_word bigint, "
-                            "passage_word bigint, passage_words bigint")
+    pairs.mapInArrow(run, f"doc_id {kind}, first_word bigint, n_words bigint, first_id {kind}, first_id_word bigint, "
+                     "passage_word bigint, passage_words bigint, stretch bigint").write.parquet(f"{path}/found")
+    found = spark.read.parquet(f"{path}/found")
+    return found.where("stretch is null").drop("stretch").unionByName(_whole_stretches(found))
 
 
 def document_passages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -83,6 +83,20 @@ def test_passages_with_changed_inserted_and_missing_words():
     assert passages.common_passages(a, b, np.array([70]), np.array([19])) == []
 
 
+def test_passages_around_a_common_line(spark):
+    """Made-up texts that all hold one line of 48 words; pairs of them share a few words more on both sides."""
+    rng = random.Random(11)
+    text = lambda n: [f"w{rng.randrange(50_000)}" for _ in range(n)]
+    line, rows = text(48), [(0, " ".join(text(80)))]
+    rows.append((1, " ".join([*text(90), *line, *text(90)])))
+    for _ in range(60):
+        passage = [*text(3), *line, *text(4)]
+        rows += [(len(rows) + i, " ".join([*text(90 + i), *passage, *text(90)])) for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id, r.first_word, r.n_words, r.first_id, r.first_id_word) for r in passages.repeated_passages(docs).collect())
+    assert got == [(i + 1, 91, 55, i, 90) for i in range(2, len(rows), 2)]
+
+
 def test_corpus_documents_with_common_stretches(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     owners = defaultdict(set)
