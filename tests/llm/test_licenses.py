@@ -44,6 +44,30 @@ def test_notices_and_odd_texts(spark):
     assert scan_licenses(docs.limit(0)).count() == 0
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use,
+copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software
+is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE
+FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION
+WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+
+def test_license_texts_count_only_as_a_whole(spark, tmp_path):
+    """The whole text, and the text with a condition left out, added (one of them made up) or cut off."""
+    before, condition, warranty = MIT.split("\n\n")
+    free = before.replace(",\nsubject", ", subject").replace(", subject to the following conditions:", ".")
+    texts = [MIT, f"{free} {warranty}", f"{before} {condition} The Software shall be used for Good, not Evil. {warranty}",
+             f"{before} {condition} The Software shall not be used on Mondays. {warranty}", before]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.labels, r.score) for r in document_licenses(spark, str(tmp_path)).collect()}
+    assert [got[i] for i in range(5)] == [("mit", 1.0), ("mit-0", 1.0), ("json", 1.0), ("mit-partial", 0.75), ("mit-partial", 0.75)]
+
+
 def test_names_in_the_corpus(spark, data_dir):
     source = f"{data_dir}/sf0.01"
     texts = dict(spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text").collect())
