@@ -20,9 +20,14 @@ _KEPT = set(range(0x30, 0x3A)) | set(range(0x61, 0x7B)) | set(range(0x80, 0x100)
 _ALNUM = bytes(b + 32 if 0x41 <= b <= 0x5A else b if b in _KEPT else 0x20 for b in range(256))
 
 
+def blank_unused(text: bytes) -> bytes:
+    """The text with A-Z lower-cased and a space for every byte that no alphanumeric word holds."""
+    return text.translate(_ALNUM)
+
+
 def alnum_words(text: bytes | None) -> list[bytes]:
     """Runs of ASCII letters and digits and of any non-ASCII characters, A-Z lower-cased."""
-    return text.translate(_ALNUM).split() if text else []
+    return blank_unused(text).split() if text else []
 
 
 def spaced_words(text: bytes | None) -> list[bytes]:
