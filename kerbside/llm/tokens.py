@@ -55,6 +55,8 @@ class Encoder:
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
+        self.tokenizer_json = tokenizer_json
+
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         parts = self._ids(["ab", "c3", ".,!", "\u00e9"])
@@ -62,6 +64,10 @@ class Encoder:
         self.words: dict[bytes, bytes] = {}
         self.stems: dict[bytes, bytes] = {}
 
+    def __reduce__(self) -> tuple:
+        """Travels without what it remembers."""
+        return Encoder, (self.tokenizer_json,)
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -101,18 +107,6 @@ class Encoder:
         return b"".join(map(self.words.__getitem__, words))
 
 
-_encoders: dict[int, Encoder] = {}
-
-
-def _encoder(tokenizer_json: str) -> Encoder:
-    """This process's encoder, kept from task to task."""
-    key = hash(tokenizer_json)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = Encoder(tokenizer_json)
-    return _encoders[key]
-
-
 class Grammar(NamedTuple):
     terminals: int
     symbols: np.ndarray
@@ -203,7 +197,8 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
-        shared = spark.sparkContext.broadcast(file.read())
+        # A worker keeps a broadcast value from task to task, and frees it once it gets other work.
+        shared = spark.sparkContext.broadcast(Encoder(file.read()))
     kind = docs.schema["doc_id"].dataType.simpleString()
     end = np.array([end_id], dtype="<u4").tobytes()
 
@@ -218,7 +213,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
         return pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in row.values()], list(row))
 
     def run(batches):
-        encoder = _encoder(shared.value)
+        encoder = shared.value
         number, size, doc_ids, texts = 0, 0, [], []
         for batch in small_batches(batches, "text"):
             id_type = batch.column("doc_id").type

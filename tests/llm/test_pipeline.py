@@ -32,6 +32,15 @@ def test_stages_take_effect(spark, data_dir, tmp_path):
         docs = kept
 
 
+def test_texts_that_share_an_id_or_have_none_all_stay(spark):
+    texts = ["north wind over the old harbour wall", "seven green bottles stand in a row", "nobody reads the fine print at night"]
+    rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, None), (2, texts[0]), (1, texts[0]), (None, texts[2])]
+    docs = spark.createDataFrame([(i, t, 5) for i, t in rows], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted([(0, ""), (0, texts[2]), (1, texts[0]), (1, texts[1])])
+
+
 def test_pipeline_on_odd_rows(spark, tmp_path):
     rows = [(1, None, None, None, None), (2, "", "en", "a", 0), (3, "the same words here", None, "a", 1), (4, "the same words here", "en", None, 1),
             (5, "12 34", "en", "b", 1), (6, "long " * 30_000, "en", "b", 1), (7, "one two three four", "en", "b", 1)]
