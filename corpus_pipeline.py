@@ -33,10 +33,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group: one row, even if its doc_id is repeated."""
-    groups = simhash.near_duplicate_groups(docs, words=3, distance=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one row of each near-duplicate group, the first by doc_id.
+
+    Rows are told apart by doc_id and text, so texts that share a doc_id, or have none, are judged each on its own.
+    """
+    row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = simhash.near_duplicate_groups(docs.select(row.alias("doc_id"), "text"), words=3, distance=3)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", row).join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
