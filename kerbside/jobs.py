@@ -30,6 +30,7 @@ from kerbside.plans import (
     model_set,
     prospects,
     quality_suites,
+    recapture,
     script_set,
     tariff_windows,
     zones,
@@ -38,8 +39,9 @@ from kerbside.functions import labels
 from kerbside.operators.quality import check_unique_combination
 from kerbside.session import prepare_session
 from kerbside.sources import schemas
+from kerbside.sources.parts import PartedTable, day_part
 from kerbside.sources.readers import RawTables, read_typed, scan_har_files
-from kerbside.sources.sinks import LayerStore, RunRecord, write_ndjson
+from kerbside.sources.sinks import LayerStore, RunRecord, files_digest, write_ndjson
 from kerbside.streaming import streams
 
 
@@ -659,6 +661,24 @@ def garage_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.merge_history(LayerStore(spark), Build(spark, source_dir).stage_garages(), name=_merge_target("garage_history", source_dir))
 
 
+def replace_recaptured_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correct past scrapes: captured sessions replace the stored snapshots of the same garage and day.
+
+    The raw garages are stored by day, and days without a captured garage stay as they are. Returns the
+    whole table; ``audit.recaptured_days`` tells the rows removed, added and left out.
+    """
+    prepare_session(spark)
+    raw, store = RawTables(spark, source_dir), LayerStore(spark)
+    loaded = f"{source_dir} {files_digest(spark, [raw.path('garages')])}"
+    table = PartedTable(store, "raw", _merge_target("garages_by_day", loaded), day_part("scrape_datetime"))
+    if not table.exists():
+        table.replace(raw.garages, [])
+    captured = store.publish(capture.as_raw_garages(capture.extract_garage_captures(raw.har_entries)), "staging", "recaptured_garages")
+    changes = recapture.replace_garage_days(table, captured)
+    store.publish(changes, "audit", "recaptured_days")
+    return table.rows()
+
+
 # ---- streams ----------------------------------------------------------------------
 
 

@@ -1,9 +1,9 @@
 """Merges that keep tables current as batches arrive: the garage fact, the current
 place dimension and a versioned garage history.
 
-Parquet tables have no in-place MERGE, so each merge is copy-on-write: the stored
-table and the batch are reduced together by key and the result is published as a
-new version (an atomic switch). Every reduction is a ``max``/``min`` over a total
+Parquet tables have no in-place MERGE, so each merge is copy-on-write. The tables are
+stored in parts, by scrape day or by key, and only the parts that a batch touches are
+reduced together with it and written anew. Every reduction is a ``max``/``min`` over a total
 order, which is commutative, associative and idempotent: batch order and split
 do not matter, and merging a batch twice changes nothing.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.sequence import with_previous
 from kerbside.plans.script_set import fact_garages
+from kerbside.sources.parts import PartedTable, day_part, key_part
 from kerbside.sources.sinks import LayerStore
 
 FACT_KEY = ["location_id", "scrape_datetime_cet", "parking_from_cet", "parking_to_cet"]
@@ -53,11 +54,8 @@ def reduce_fact(rows: DataFrame) -> DataFrame:
 
 
 def merge_into_fact(store: LayerStore, batch: DataFrame, layer: str = "dwh", name: str = "merged_fact_garages") -> DataFrame:
-    """Upsert a batch of fact rows: matching keys updated, new keys inserted."""
-    rows = batch.select(*FACT_COLUMNS)
-    if store.exists(layer, name):
-        rows = store.table(layer, name).select(*FACT_COLUMNS).unionByName(rows)
-    return store.publish(reduce_fact(rows), layer, name)
+    """Upsert a batch of fact rows: matching keys updated, new keys inserted. Other days stay as they are."""
+    return PartedTable(store, layer, name, day_part("scrape_datetime_cet")).merge(batch.select(*FACT_COLUMNS), reduce_fact)
 
 
 PLACE_COLUMNS = ["place_id", "name", "address", "lat", "lng", "types", "rating", "user_ratings_total", "google_maps_url", "fetched_at"]
@@ -79,9 +77,7 @@ def upsert_place_dimension(
 ) -> DataFrame:
     """Merge a batch of raw fetches into the current-state place dimension."""
     rows = batch.select(*PLACE_COLUMNS, F.col("fetched_at").alias("first_fetched_at"))
-    if store.exists(layer, name):
-        rows = store.table(layer, name).unionByName(rows)
-    return store.publish(reduce_places(rows), layer, name)
+    return PartedTable(store, layer, name, key_part("place_id")).merge(rows, reduce_places)
 
 
 TUPLE = ["name", "city", "country", "latitude", "longitude"]
@@ -121,14 +117,20 @@ def garage_history(stg: DataFrame) -> DataFrame:
 def merge_history(store: LayerStore, stg_batch: DataFrame, layer: str = "dwh", name: str = "garage_history") -> DataFrame:
     """Merge a batch of staged snapshots into the history table.
 
-    The distinct observations behind the history are kept beside it; the new
-    history is rebuilt from them and the batch, which closes the current version
-    where the tuple changed and opens the next. A rerun adds no observation and so
-    changes nothing.
+    The distinct observations behind the history are kept beside it. The history of the
+    parts that get new ones is rebuilt from them, which closes the current version where
+    the tuple changed and opens the next. A rerun adds no observation and writes nothing.
     """
     obs = stg_batch.where(F.col("scrape_datetime_cet").isNotNull()).select("location_id", "scrape_datetime_cet", *TUPLE)
-    obs_name = f"{name}_observations"
-    if store.exists(layer, obs_name):
-        obs = store.table(layer, obs_name).unionByName(obs)
-    kept = store.publish(obs.distinct(), layer, obs_name)
-    return store.publish(history_versions(kept), layer, name)
+    part = key_part("location_id")
+    seen, versions = PartedTable(store, layer, f"{name}_observations", part), PartedTable(store, layer, name, part)
+    parts = []
+    if seen.exists():
+        parts = seen.parts_of(obs.subtract(seen.rows()))
+        if not parts:
+            return versions.rows()
+        obs = seen.rows(parts).unionByName(obs.where(part.isin(parts)))
+    # The observations come last: if a merge breaks off, the next one finds them missing and starts again.
+    history = versions.replace(history_versions(obs.distinct()), parts)
+    seen.replace(obs.distinct(), parts)
+    return history

@@ -124,12 +124,12 @@ class LayerStore:
         """True when this run already wrote the table completely."""
         return _fs_exists(self.spark, self.version_dir(layer, name) + "/_SUCCESS")
 
-    def _ensure_database(self, layer: str) -> None:
+    def create_database(self, layer: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}.db'")
 
     def _point_table(self, layer: str, name: str, path: str, schema=None) -> None:
         ref = TableRef(layer, name)
-        self._ensure_database(layer)
+        self.create_database(layer)
         if self.exists(layer, name):
             current = self.spark.table(ref.qualified).schema
             written = schema if schema is not None else self.spark.read.parquet(path).schema
@@ -164,7 +164,7 @@ class LayerStore:
     def recreate(self, df: DataFrame, layer: str, name: str, database: str | None = None) -> DataFrame:
         """Drop the table if present, then create it anew from ``df``."""
         db = database or layer
-        self._ensure_database(db)
+        self.create_database(db)
         self.spark.sql(f"DROP TABLE IF EXISTS {TableRef(db, name).qualified}")
         path = self.version_dir(db, name)
         if not self.is_finished(db, name):
@@ -174,7 +174,7 @@ class LayerStore:
 
     def create_typed(self, layer: str, name: str, ddl: str, comment: str, replace: bool = False) -> None:
         """Create an empty typed table, if absent, or replace it."""
-        self._ensure_database(layer)
+        self.create_database(layer)
         ref = TableRef(layer, name)
         if replace:
             self.spark.sql(f"DROP TABLE IF EXISTS {ref.qualified}")
