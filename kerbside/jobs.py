@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,9 @@ from kerbside.streaming import streams
 
 log = logging.getLogger(__name__)
 
+#: Tables that a refresh builds at the same time.
+STEPS_AT_ONCE = 4
+
 
 class Build:
     """Lazily built tables of one source folder, shared by the jobs below."""
@@ -438,24 +442,12 @@ def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- quality ----------------------------------------------------------------------
 
 
-def _model_tables(b: Build) -> dict[str, DataFrame]:
-    dim, fact = b.dim_location(), b.fact_location()
-    return {
-        "stage_garages": b.stage_garages(),
-        "stage_places": b.stage_places(),
-        "stage_tariffs": b.stage_tariffs(),
-        "build_dim_location": dim,
-        "build_fact_location": fact,
-        "mart_nearest_garage": model_set.mart_nearest_garage(dim, fact),
-        "mart_price_comparison": model_set.mart_price_comparison(dim, fact, b.fact_tariffs()),
-        "mart_price_trend": model_set.mart_price_trend(dim, fact),
-    }
-
-
 def run_model_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the 32 model tests and store the results."""
-    result = quality_suites.run_model_tests(spark, _model_tables(Build(spark, source_dir)))
-    return _publish(spark, result, "audit", "model_test_results")
+    """Build the model tables, run the 32 model tests on them and store the results."""
+    prepare_session(spark)
+    store, raw = LayerStore(spark), RawTables(spark, source_dir)
+    _build_model_layers(spark, store, raw.garages, raw)
+    return store.table("audit", "model_test_results")
 
 
 def validate_dim_garages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -735,13 +727,24 @@ def _resumable(spark: SparkSession, job: str, inputs: list[str], run_id: str | N
     return store, record
 
 
+class _Building(dict):
+    """Tables by name; asking for one waits until it is stored."""
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return super().__getitem__(name).result()
+
+
 def _run_steps(spark: SparkSession, store: LayerStore, steps) -> tuple[DataFrame, dict[str, DataFrame]]:
-    built: dict[str, DataFrame] = {}
-    counts = []
-    for layer, name, make in steps:
-        table = store.publish_lazy(lambda make=make: make(built), layer, name)
-        built[name] = table
-        counts.append((layer, name, table.count()))
+    """Publish the tables of ``steps`` (layer, name, how to make it), several at a time.
+
+    A step may use the tables of earlier ones. If one fails, those that don't need it are still finished.
+    """
+    building = _Building()
+    with ThreadPoolExecutor(STEPS_AT_ONCE) as pool:
+        for layer, name, make in steps:
+            building[name] = pool.submit(store.publish_lazy, lambda make=make: make(building), layer, name)
+    built = {name: building[name] for _, name, _ in steps}
+    counts = [(layer, name, built[name].count()) for layer, name, _ in steps]
     return spark.createDataFrame(counts, REFRESH_SCHEMA), built
 
 

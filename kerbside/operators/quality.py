@@ -1,9 +1,9 @@
 """Declarative data checks that run as DataFrame aggregations.
 
-A check spec names a table, a test and a column. ``run_suite`` evaluates all of
-them and returns one result row per check; row-level checks on one table share a
-single scan (one ``agg`` of ``count_if``), key checks add one shuffle each. A
-failing check never stops the others. Each ``check_*`` function also returns the
+A check spec names a table, a test and a column. ``run_suite`` evaluates all of them in one
+pass: each table is read once, and each of its rows gives what its checks need, such as a key
+to count or a fault. One shuffle then brings equal keys together, also those of a child and its
+parent table. A failing check never stops the others. Each ``check_*`` function returns the
 offending rows themselves, for inspection.
 """
 
@@ -59,70 +59,67 @@ class Check:
     params: dict = field(default_factory=dict)
 
 
-def _row_level_count(check: Check) -> Column | None:
-    c = F.col(check.column) if check.test not in ("unique_combination",) else None
+def _fault(check: Check) -> Column | None:
+    """Whether a row fails a check by itself; NULL for checks that compare keys."""
+    c = F.col(check.column) if check.test != "unique_combination" else None
     if check.test == "not_null":
-        return F.count_if(c.isNull())
+        return c.isNull()
     if check.test == "between":
-        return F.count_if(c.isNotNull() & ~c.between(check.params["lo"], check.params["hi"]))
+        return c.isNotNull() & ~c.between(check.params["lo"], check.params["hi"])
     if check.test == "pair_less":
         other = F.col(check.params["other"])
         holds = (c <= other) if check.params.get("or_equal") else (c < other)
-        return F.count_if(~(c.isNull() & other.isNull()) & ~F.coalesce(holds, F.lit(False)))
+        return ~(c.isNull() & other.isNull()) & ~F.coalesce(holds, F.lit(False))
     return None
 
 
-def _key_level(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
-    df = tables[check.table]
+def _notes(number: int, check: Check) -> list[tuple[str, Column]]:
+    """What rows have to tell for a check: (table, note), NULL where a row has nothing to tell.
+
+    A note holds the check's number, a key, and whether the key stands in a parent table.
+    """
+
+    def note(tells: Column, columns: list[str], parent: bool = False) -> Column:
+        key = F.array(*(F.col(c).cast("string") for c in columns)) if columns else F.lit(None).cast("array<string>")
+        return F.when(tells, F.struct(F.lit(number).alias("number"), key.alias("key"), F.lit(parent).alias("parent")))
+
+    fault = _fault(check)
+    if fault is not None:
+        return [(check.table, note(fault, []))]
+    if check.test == "unique_combination":
+        return [(check.table, note(F.lit(True), check.params["columns"]))]
+    filled = F.col(check.column).isNotNull()
     if check.test == "unique":
-        bad = check_unique(df, check.column)
-    elif check.test == "accepted_values":
-        bad = check_accepted_values(df, check.column, check.params["values"])
-    elif check.test == "relationship":
-        bad = check_relationship(df, check.column, tables[check.params["to"]], check.params["field"])
-    elif check.test == "unique_combination":
-        bad = check_unique_combination(df, check.params["columns"])
-    else:
-        raise ValueError(f"unknown test {check.test}")
-    return bad.agg(F.count(F.lit(1)).alias("failures"))
+        return [(check.table, note(filled, [check.column]))]
+    if check.test == "accepted_values":
+        return [(check.table, note(filled & ~F.col(check.column).isin(*check.params["values"]), [check.column]))]
+    if check.test == "relationship":
+        field_name = check.params["field"]
+        return [(check.table, note(filled, [check.column])), (check.params["to"], note(F.col(field_name).isNotNull(), [field_name], parent=True))]
+    raise ValueError(f"unknown test {check.test}")
 
 
 def run_suite(spark: SparkSession, tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
     """Evaluate every check; one row per check with its failure count and status."""
-    parts: list[DataFrame] = []
-    by_table: dict[str, list[Check]] = {}
-    for check in checks:
-        if _row_level_count(check) is not None:
-            by_table.setdefault(check.table, []).append(check)
-        else:
-            counted = _key_level(check, tables)
-            parts.append(
-                counted.select(
-                    F.lit(check.table).alias("table_name"),
-                    F.lit(check.test).alias("test"),
-                    F.lit(check.column).alias("column_name"),
-                    F.lit(check.severity).alias("severity"),
-                    F.col("failures").cast("bigint").alias("failures"),
-                )
-            )
-    for table, row_checks in by_table.items():
-        counts = tables[table].agg(*[_row_level_count(c).alias(f"c{i}") for i, c in enumerate(row_checks)])
-        stacked = counts.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(c.test).alias("test"),
-                            F.lit(c.column).alias("column_name"),
-                            F.lit(c.severity).alias("severity"),
-                            F.col(f"c{i}").cast("bigint").alias("failures"),
-                        )
-                        for i, c in enumerate(row_checks)
-                    ]
-                )
-            ).alias("r")
-        )
-        parts.append(stacked.select(F.lit(table).alias("table_name"), "r.test", "r.column_name", "r.severity", "r.failures"))
-    result = reduce(DataFrame.unionByName, parts)
+    by_table: dict[str, list[Column]] = {}
+    for number, check in enumerate(checks):
+        for table, note in _notes(number, check):
+            by_table.setdefault(table, []).append(note)
+    told = [tables[table].select(F.explode(F.array(*notes)).alias("note")).where("note is not null").select("note.*") for table, notes in by_table.items()]
+    keys = reduce(DataFrame.unionAll, told).groupBy("number", "key").agg(
+        F.count_if(~F.col("parent")).alias("n"), F.count_if("parent").alias("parents"))
+
+    numbers = lambda *tests: F.col("number").isin([i for i, c in enumerate(checks) if c.test in tests])
+    failed = (
+        F.when(numbers("unique", "unique_combination"), (F.col("n") > 1).cast("bigint"))
+        .when(numbers("accepted_values"), 1)
+        .when(numbers("relationship"), F.when(F.col("parents") == 0, F.col("n")).otherwise(0))
+        .otherwise(F.col("n"))
+    )
+    failures = keys.groupBy("number").agg(F.sum(failed).alias("failures"))
+    names = spark.createDataFrame(
+        [(i, c.table, c.test, c.column, c.severity) for i, c in enumerate(checks)],
+        "number int, table_name string, test string, column_name string, severity string")
+    result = names.join(failures, "number", "left").withColumn("failures", F.coalesce("failures", F.lit(0)).cast("bigint")).drop("number")
     status = F.when(F.col("failures") == 0, "pass").when(F.col("severity") == "warn", "warn").otherwise("fail")
     return result.withColumn("status", status)

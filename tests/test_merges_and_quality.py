@@ -110,6 +110,28 @@ def test_checks_catch_planted_faults(spark):
     assert got[("unique_combination", "k")] == (1, "warn")
 
 
+def test_each_table_is_read_once_for_all_its_checks(spark, tmp_path):
+    """Also a table that is its own parent, and missing parts of a combined key."""
+    rows = [(1, None, "x", "y"), (2, 1, "x", None), (2, 9, "x", None), (None, 9, "xy", ""), (3, 2, None, None)]
+    spark.createDataFrame(rows, "k long, up long, a string, b string").write.parquet(str(tmp_path / "t"))
+    df = spark.read.parquet(str(tmp_path / "t"))
+    checks = [
+        Check("t", "unique", "k"),
+        Check("t", "unique", "a"),
+        Check("t", "relationship", "up", params={"to": "t", "field": "k"}),
+        Check("t", "unique_combination", "a,b", params={"columns": ["a", "b"]}),
+        Check("t", "not_null", "k"),
+        Check("t", "pair_less", "up", params={"other": "k"}),
+        Check("t", "accepted_values", "a", params={"values": ["x", "xy"]}),
+    ]
+    result = run_suite(spark, {"t": df}, checks)
+    got = {(r.test, r.column_name): r.failures for r in result.collect()}
+    assert list(got.values()) and got == {
+        ("unique", "k"): 1, ("unique", "a"): 1, ("relationship", "up"): 2, ("unique_combination", "a,b"): 1,
+        ("not_null", "k"): 1, ("pair_less", "up"): 3, ("accepted_values", "a"): 0}
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
 def test_model_tests_count(spark, data_dir):
     out = jobs.run_model_tests(spark, f"{data_dir}/sf0.001").collect()
     assert len(out) == 32 and {r.status for r in out} <= {"pass", "fail", "warn"}
