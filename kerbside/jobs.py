@@ -504,6 +504,11 @@ def garage_moves(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.garage_moves(Build(spark, source_dir).stage_garages())
 
 
+def garage_moves_hull(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Garages reported at more than one position, however many, with the greatest shift."""
+    return analytics.garage_moves_hull(Build(spark, source_dir).stage_garages())
+
+
 def price_outlier_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     """Snapshots whose hourly price is far from the garage usual price (robust z-score)."""
     return analytics.price_outlier_snapshots(Build(spark, source_dir).stage_garages())

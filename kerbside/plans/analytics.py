@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import geo, labels, times
+from kerbside.operators.farthest import greatest_distances
 from kerbside.operators.quantiles import exact_median, exact_quantiles
 from kerbside.operators.sequence import with_previous
 from kerbside.operators.spatial import left_zone_join, nearest, radius_pairs, zone_matches
@@ -150,6 +151,13 @@ def garage_moves(stg: DataFrame) -> DataFrame:
     return counts.join(shift, "location_id").select("location_id", F.col("positions").cast("bigint"), "max_shift_m")
 
 
+def garage_moves_hull(stg: DataFrame) -> DataFrame:
+    """The rows of ``garage_moves``, found from the outlines of the positions instead of
+    all pairs, so that a garage may have very many."""
+    moved = greatest_distances(stg, "location_id")
+    return moved.select("location_id", F.col("n").alias("positions"), F.col("metres").alias("max_shift_m"))
+
+
 def price_outlier_snapshots(stg: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Snapshots whose hourly price lies more than ``threshold`` robust z-scores
     (median and scaled median absolute deviation) from the garage's usual price."""
