@@ -439,6 +439,17 @@ def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.reconcile_layers(b.raw.garages, b.fact_garages(), b.dim_garages(), trend)
 
 
+def layer_row_differences(spark: SparkSession, source_dir: str, rebuild: bool = True) -> DataFrame:
+    """Garage snapshots lost or multiplied between the raw table, the stored location fact and the stored
+    price trend. Without ``rebuild`` the stored tables are compared as they stand."""
+    b, store = Build(spark, source_dir), LayerStore(spark)
+    if rebuild:
+        fact = store.publish(b.fact_location(), "dwh", "build_fact_location")
+        store.publish(model_set.mart_price_trend(b.garage_dim(), fact), "datamart", "mart_price_trend")
+    fact, trend = store.table("dwh", "build_fact_location"), store.table("datamart", "mart_price_trend")
+    return audits.row_differences(b.raw.garages, fact, trend)
+
+
 # ---- quality ----------------------------------------------------------------------
 
 

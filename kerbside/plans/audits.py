@@ -11,10 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions import times
+from kerbside.functions import labels, times
 from kerbside.plans.model_set import (
     BUILD_DIM_LOCATION_SQL,
     BUILD_FACT_LOCATION_SQL,
+    GARAGE_PLATFORM,
     MART_PRICE_TREND_SQL,
     STAGE_GARAGES_SQL,
     STAGE_PLACES_SQL,
@@ -138,6 +139,47 @@ def reconcile_layers(raw_garages: DataFrame, fact_garages: DataFrame, dim_garage
     )
 
 
+SNAPSHOT = ["location_id", "parking_from_cet", "hourly_price"]
+LAYERS = ["raw", "dwh", "mart"]
+
+#: Groups of garage days whose digests are compared before any row is.
+DIGEST_BUCKETS = 65_536
+
+
+def row_differences(raw_garages: DataFrame, fact: DataFrame, trend: DataFrame, buckets: int = DIGEST_BUCKETS) -> DataFrame:
+    """Snapshots that do not occur equally often in the raw, warehouse and mart tables.
+
+    Each layer is first summed up as one row per bucket of garage days: the number of rows and
+    the sum of their 64-bit hashes, whatever their order. Only rows of buckets that differ are
+    shuffled and counted one by one, so a sound load costs three narrow scans. Different rows
+    with an equal number and sum would stay unseen, by chance once in 2^64 buckets.
+    """
+    pricing = F.col("pricingAndAvailability")["pricing"]
+    raw = raw_garages.select(
+        labels.namespaced_key(GARAGE_PLATFORM, F.col("id")).alias("location_id"),
+        F.col("parking_from").alias("parking_from_cet"),
+        F.try_divide(pricing["cost"], F.col("parking_duration_hours")).alias("hourly_price"),
+    )
+    layers = [raw, fact.where(F.col("location_id").startswith(f"{GARAGE_PLATFORM}|")), trend]
+    day = times.utc_date(F.col("parking_from_cet"))
+    rows = reduce(
+        DataFrame.unionByName,
+        [
+            df.select(*SNAPSHOT, F.lit(name).alias("layer"), F.pmod(F.xxhash64("location_id", day), F.lit(buckets)).alias("bucket"))
+            for name, df in zip(LAYERS, layers)
+        ],
+    )
+    digests = rows.groupBy("bucket", "layer").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*SNAPSHOT).cast("decimal(20,0)")).alias("hashes")
+    )
+    same = (F.count(F.lit(1)) == len(LAYERS)) & (F.min("n") == F.max("n")) & (F.min("hashes") == F.max("hashes"))
+    differing = digests.groupBy("bucket").agg(same.alias("same")).where(~F.col("same")).select("bucket")
+    counts = [F.count_if(F.col("layer") == name).alias(f"{name}_rows") for name in LAYERS]
+    # At most one short row a bucket, so the semi join can be broadcast at any size of the tables.
+    compared = rows.join(F.broadcast(differing), "bucket", "left_semi").groupBy(*SNAPSHOT).agg(*counts)
+    return compared.where("raw_rows <> dwh_rows or dwh_rows <> mart_rows")
+
+
 # Reference SQL (DuckDB) over the raw inputs registered as views under their file
 # names; staged tables are rebuilt inline from the model and script sets' SQL.
 
@@ -213,3 +255,20 @@ SELECT coalesce(rd.country, m.country) AS country, coalesce(rd.scrape_date, m.sc
 FROM rd FULL JOIN mart m
   ON rd.country = m.country AND rd.scrape_date = m.scrape_date AND rd.parking_from_hour = m.parking_from_hour
 """
+
+LAYER_ROW_DIFFERENCES_SQL = f"""
+WITH layers AS (
+  SELECT 'raw' AS layer, 'parkbee|' || id AS location_id, timezone('UTC', parking_from) AS parking_from_cet,
+         pricingAndAvailability.pricing.cost / nullif(parking_duration_hours, 0) AS hourly_price
+  FROM garage_snapshots
+  UNION ALL
+  SELECT 'dwh', location_id, parking_from_cet, hourly_price FROM ({BUILD_FACT_LOCATION_SQL}) WHERE starts_with(location_id, 'parkbee|')
+  UNION ALL
+  SELECT 'mart', location_id, parking_from_cet, hourly_price FROM ({MART_PRICE_TREND_SQL})
+), counts AS (
+  SELECT location_id, parking_from_cet, hourly_price, count(*) FILTER (layer = 'raw') AS raw_rows,
+         count(*) FILTER (layer = 'dwh') AS dwh_rows, count(*) FILTER (layer = 'mart') AS mart_rows
+  FROM layers GROUP BY ALL
+)
+SELECT * FROM counts WHERE raw_rows <> dwh_rows OR dwh_rows <> mart_rows
+"""
