@@ -183,6 +183,8 @@ def _sections(docs: DataFrame, shared: DataFrame) -> DataFrame:
                 for number, first_id in enumerate(first_ids.tolist()):
                     here = group == number
                     spots = place[here]
+                    if not len(spots):
+                        continue  # another text of this doc_id has them
                     a = max(texts.begins[row], spots[0] - _MARGIN)
                     b = min(texts.begins[row + 1], spots[-1] + RUN + _MARGIN)
                     section = texts.joined[texts.first[a] : texts.last[b - 1]]

@@ -111,3 +111,11 @@ def test_corpus_documents_with_common_stretches(spark, data_dir):
     for r in rows[:300]:
         a, b = (texts[i][s : s + r.n_words] for i, s in ((r.doc_id, r.first_word), (r.first_id, r.first_id_word)))
         assert len(a) == r.n_words == len(b) and np.mean([x == y for x, y in zip(a, b)]) > 0.9
+
+
+def test_texts_of_one_doc_id_share_passages_with_different_documents(spark):
+    rng = random.Random(5)
+    a, b = ([f"w{rng.randrange(5000)}" for _ in range(80)] for _ in range(2))
+    rows = [(1, " ".join(a)), (2, " ".join(b)), (7, " ".join(["x", *a])), (7, " ".join(["y", "z", *b])), (7, None), (7, "short")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_id, r.first_word, r.n_words) for r in found} == {(7, 1, 1, 80), (7, 2, 2, 80)}
