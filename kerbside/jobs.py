@@ -31,6 +31,7 @@ from kerbside.plans import (
     model_set,
     prospects,
     quality_suites,
+    reach,
     recapture,
     script_set,
     tariff_windows,
@@ -613,6 +614,15 @@ def approx_distinct_garages_by_day(spark: SparkSession, source_dir: str) -> Data
     return approx.approx_distinct_garages_by_day(RawTables(spark, source_dir).garages)
 
 
+def garage_reach_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """About how many distinct garages each hour, day and week had, by country and together, from stored hourly sketches."""
+    prepare_session(spark)
+    raw = RawTables(spark, source_dir)
+    load = files_digest(spark, [raw.path("garages")])
+    summaries = reach.add_load(LayerStore(spark), _merge_target("garage_reach", f"{source_dir} {load}"), raw.garages, load)
+    return reach.reach_rollup(summaries)
+
+
 def approx_hourly_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile hourly price per city."""
     return approx.approx_hourly_price_quantiles(Build(spark, source_dir).stage_garages())
