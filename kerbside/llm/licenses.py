@@ -30,7 +30,7 @@ class Template(NamedTuple):
 
 
 _UNDER = '<<var;match="licen[sc]ed|released|distributed|available|provided">> under <<beginOptional>>the terms of<<endOptional>> <<beginOptional>>the<<endOptional>> '
-_VERSION = '<<beginOptional>>version<<endOptional>> '
+_VERSION = '<<var;match="version|v";words="0-1">> '
 
 #: License names that count wherever they stand.
 NAMES = [Template("mit", "mit license", True), Template("apache", "apache license", True), Template("gpl", "general public license", True)]
@@ -72,8 +72,10 @@ _ISC_REST = f""". THE SOFTWARE IS PROVIDED "AS IS" AND {_HOLDERS} DISCLAIMS ALL
     DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR
     OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE"""
 
-_GPL_OPENING = """you can redistribute it and/or modify it under the terms of the GNU
-    <<var;match="general|lesser|affero|library";words="1-2">> Public License as published by the Free Software Foundation"""
+_GPL_OPENING = "you can redistribute it and/or modify it under the terms of the GNU "
+_GPL_PUBLISHED = " General Public License as published by the Free Software Foundation"
+#: What stands before "General Public License" in the names of the GNU licenses.
+_GPL_KINDS = {"gpl": "", "lgpl": '<<var;match="lesser|library">>', "agpl": "Affero"}
 _GPL_REST = """<<beginOptional>>; either<<endOptional>> version <<var;match="[1-3]">> <<var;match="[01]";words="0-1">> of the License
     <<beginOptional>>, or (at your option) any later version<<endOptional>>. <<var;match=".+";words="1-8">> distributed in the hope that it will
     be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE"""
@@ -88,8 +90,9 @@ NOTICES = [
     Template("apache-2.0", _UNDER + "Apache License, " + _VERSION + "2.0"),
     Template("gpl-2.0", _UNDER + "<<beginOptional>>GNU<<endOptional>> General Public License, " + _VERSION + "2"),
     Template("gpl-3.0", _UNDER + "<<beginOptional>>GNU<<endOptional>> General Public License, " + _VERSION + "3"),
-    Template("gpl", _GPL_OPENING + _GPL_REST),
-    Template("gpl-partial", _GPL_OPENING, partial=True),
+    *(Template(label, _GPL_OPENING + kind + _GPL_PUBLISHED + _GPL_REST) for label, kind in _GPL_KINDS.items()),
+    *(Template(f"{label}-partial", _GPL_OPENING + kind + _GPL_PUBLISHED, partial=True) for label, kind in _GPL_KINDS.items()),
+    *(Template(label, _UNDER + f"<<beginOptional>>GNU<<endOptional>> {kind} General Public License") for label, kind in _GPL_KINDS.items() if kind),
     Template("bsd", _BSD_OPENING + _BSD_REST),
     Template("bsd-partial", _BSD_OPENING, partial=True),
     Template("isc", _ISC_OPENING + _ISC_REST),

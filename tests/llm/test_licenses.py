@@ -68,6 +68,27 @@ def test_license_texts_count_only_as_a_whole(spark, tmp_path):
     assert [got[i] for i in range(5)] == [("mit", 1.0), ("mit-0", 1.0), ("json", 1.0), ("mit-partial", 0.75), ("mit-partial", 0.75)]
 
 
+def test_standard_notices_of_related_licenses(spark):
+    gnu = """This library is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published
+        by the Free Software Foundation, either version {} of the License, or (at your option) any later version. This library is distributed
+        in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A
+        PARTICULAR PURPOSE."""
+    notices = {
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy was not distributed": {"mpl-2.0"},
+        "subject to the terms of the Mozilla Public License, version 2.0": {"mpl-2.0"},
+        "Licensed under the Apache License, v. 2.0": {"apache", "apache-2.0"},
+        "Released under the GNU Lesser General Public License": {"gpl", "lgpl"},
+        gnu.format("General", "3"): {"gpl"},
+        gnu.format("Lesser General", "2.1"): {"gpl", "lgpl"},
+        gnu.format("Library General", "2"): {"gpl", "lgpl"},
+        gnu.format("Affero General", "3"): {"agpl", "gpl"},
+        gnu.format("Affero General", "3").split(", either")[0]: {"agpl-partial", "gpl"},
+    }
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    got = {r.doc_id: {m["label"] for m in r.matches} for r in scan_licenses(docs).collect()}
+    assert [got[i] for i in range(len(notices))] == list(notices.values())
+
+
 def test_names_in_the_corpus(spark, data_dir):
     source = f"{data_dir}/sf0.01"
     texts = dict(spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text").collect())
