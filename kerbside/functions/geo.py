@@ -144,29 +144,48 @@ def _on_edge(e: Column, px: Column, py: Column) -> Column:
     return collinear & within_x & within_y
 
 
-def ring_contains(ring: Column, px: Column, py: Column) -> Column:
+def _ring_contains(edges: Column, px: Column, py: Column) -> Column:
     """(px, py) strictly inside a closed ring: odd crossings and not on an edge."""
-    edges = ring_edges(ring)
     odd = F.size(F.filter(edges, lambda e: _crosses_ray(e, px, py))) % 2 == 1
     return odd & ~F.exists(edges, lambda e: _on_edge(e, px, py))
 
 
-def ring_touches(ring: Column, px: Column, py: Column) -> Column:
+def _ring_touches(edges: Column, px: Column, py: Column) -> Column:
     """(px, py) inside a ring or on its boundary."""
-    edges = ring_edges(ring)
     odd = F.size(F.filter(edges, lambda e: _crosses_ray(e, px, py))) % 2 == 1
     return odd | F.exists(edges, lambda e: _on_edge(e, px, py))
 
 
-def geometry_contains(geom: Column, px: Column, py: Column) -> Column:
-    """Strict containment: inside some polygon's outer ring and outside all of its
-    holes, with points on any edge outside. NULL geometry or point gives false."""
+def geometry_edges(geom: Column) -> Column:
+    """The geometry with each ring as a list of its edges."""
+    return F.transform(geom, lambda p: F.transform(p, lambda r: ring_edges(r)))
+
+
+def edges_contain(polygons: Column, px: Column, py: Column) -> Column:
+    """``geometry_contains`` for the result of ``geometry_edges``. Edges that lie wholly above,
+    below or to the left (smaller lng) of the point may be missing."""
     def polygon_contains(p: Column) -> Column:
         holes = F.slice(p, 2, F.greatest(F.size(p) - 1, F.lit(0)))
         return (
             (F.size(p) > 0)
-            & ring_contains(F.get(p, 0), px, py)
-            & F.forall(holes, lambda h: ~ring_touches(h, px, py))
+            & _ring_contains(F.get(p, 0), px, py)
+            & F.forall(holes, lambda h: ~_ring_touches(h, px, py))
         )
 
-    return F.coalesce(F.exists(geom, polygon_contains) & px.isNotNull() & py.isNotNull(), F.lit(False))
+    return F.coalesce(F.exists(polygons, polygon_contains) & px.isNotNull() & py.isNotNull(), F.lit(False))
+
+
+def geometry_contains(geom: Column, px: Column, py: Column) -> Column:
+    """Strict containment: inside some polygon's outer ring and outside all of its
+    holes, with points on any edge outside. NULL geometry or point gives false."""
+    return edges_contain(geometry_edges(geom), px, py)
+
+
+def edge_meets_square(e: Column, x: Column, y: Column, half: Column) -> Column:
+    """Some of an edge lies in the square around (x, y) that reaches ``half`` to each side."""
+    apart = F.abs((e["bx"] - e["ax"]) * (y - e["ay"]) - (e["by"] - e["ay"]) * (x - e["ax"]))
+    return (
+        (F.least(e["ax"], e["bx"]) <= x + half) & (F.greatest(e["ax"], e["bx"]) >= x - half)
+        & (F.least(e["ay"], e["by"]) <= y + half) & (F.greatest(e["ay"], e["by"]) >= y - half)
+        & (apart <= half * (F.abs(e["bx"] - e["ax"]) + F.abs(e["by"] - e["ay"])))
+    )

@@ -8,8 +8,9 @@
   largest cubes to the smallest and drop those that cannot hold their nearest
   target, so a far-off query meets a few targets only.
 * ``zone_matches``: points strictly inside zone polygons. Each zone's bounding box
-  is cut into a few cells, larger ones for larger zones; points join on their cells,
-  then the ray-casting test runs on the candidates only, once per distinct geometry.
+  is cut into a few cells, larger ones for larger zones, and points join on their cells.
+  Cells wholly inside or outside a zone decide at once; only points of cells on the
+  zone's edge take the ray-casting test, against the edges that matter for their cell.
 
 Cells are an integer pair, so the joins are plain hash or sort-merge equi-joins and
 adaptive execution picks broadcast only when a side is measured to be small.
@@ -22,7 +23,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import EARTH_RADIUS_M, geometry_bbox, geometry_contains, haversine_m
+from kerbside.functions.geo import EARTH_RADIUS_M, edge_meets_square, edges_contain, geometry_bbox, geometry_edges, haversine_m
 from kerbside.session import checkpoint_root
 
 # The nearest-target search halves its cubes 18 times, to about 50 m, three halvings a step.
@@ -33,6 +34,8 @@ ROUNDING = 1e-12
 
 # Zone coordinates beyond this many degrees are no places and match no point.
 GRID_LIMIT_DEG = 360.0
+# Edges this close to a cell count as inside it, far above rounding errors (0.1 mm on the ground).
+EDGE_MARGIN_DEG = 1e-9
 
 
 def _lng_cells(cell_deg: float) -> int:
@@ -226,6 +229,31 @@ def box_pairs(boxes: DataFrame, key: str, box: str, cell_deg: float = 0.01) -> D
     return pairs.select(F.least("_k1", "_k2").alias("a"), F.greatest("_k1", "_k2").alias("b")).distinct()
 
 
+def zone_cover(shapes: DataFrame, key: str, geom: str, cell_deg: float = 0.01) -> DataFrame:
+    """The grid cells of each zone's bounding box.
+
+    Returns ``key``, ``_cell``, ``_inside`` and ``_edges``. ``_inside`` is true or false where the
+    whole cell lies inside or outside the zone, and NULL where an edge runs through it. ``_edges``
+    are the zone's edges that a point of such a cell needs for an exact test.
+    """
+    box = geometry_bbox(F.col(geom))
+    drawn = shapes.select(key, geometry_edges(F.col(geom)).alias("_all"), _box_cells(box, _box_level(box, cell_deg), cell_deg).alias("_cells"))
+    size = F.lit(cell_deg) * F.pow(F.lit(8.0), F.col("_cell.level"))
+    placed = drawn.select(key, "_all", F.explode("_cells").alias("_cell")).select(
+        key, "_all", "_cell", size.alias("_size"), (F.col("_cell.cx") * size).alias("_x"), (F.col("_cell.cy") * size).alias("_y"))
+    low, high = F.col("_y") - EDGE_MARGIN_DEG, F.col("_y") + F.col("_size") + EDGE_MARGIN_DEG
+    needed = lambda e: (
+        (F.greatest(e["ay"], e["by"]) >= low) & (F.least(e["ay"], e["by"]) <= high)
+        & (F.greatest(e["ax"], e["bx"]) >= F.col("_x") - EDGE_MARGIN_DEG))
+    near = placed.withColumn("_edges", F.transform("_all", lambda p: F.transform(p, lambda r: F.filter(r, needed)))).drop("_all")
+
+    half = F.col("_size") / 2
+    x, y = F.col("_x") + half, F.col("_y") + half
+    crossed = F.exists(F.flatten(F.flatten("_edges")), lambda e: edge_meets_square(e, x, y, half + EDGE_MARGIN_DEG))
+    return near.select(
+        key, "_cell", F.when(~crossed, edges_contain(F.col("_edges"), x, y)).alias("_inside"), "_edges")
+
+
 def zone_matches(
     points: DataFrame,
     zones: DataFrame,
@@ -241,32 +269,19 @@ def zone_matches(
     (point, geometry) pair, and callers attach their own rows afterwards. Zone rows
     that share a geometry are tested once and fanned out after the test.
     """
-    px, py = point_xy
+    px, py = (F.col(c) for c in point_xy)
     zone_cols = zone_cols or [c for c in zones.columns if c != geom_col]
-    geoms = (
-        zones.where(F.col(geom_col).isNotNull())
-        .select(F.col(geom_col).alias("_geom"))
-        .distinct()
-        .withColumn("_gk", F.xxhash64(F.to_json("_geom")))
-        .withColumn("_bb", geometry_bbox(F.col("_geom")))
-    )
-    cells = geoms.select("_gk", F.explode(_box_cells(F.col("_bb"), _box_level(F.col("_bb"), cell_deg), cell_deg)).alias("_cell"))
+    shape = F.sha2(F.to_json(geom_col).cast("binary"), 256).alias("_shape")
+    drawn = zones.where(F.col(geom_col).isNotNull())
+    cover = zone_cover(drawn.select(shape, F.col(geom_col).alias("_geom")).dropDuplicates(["_shape"]), "_shape", "_geom", cell_deg)
     # Zones lie on the grid level of their size; points look them up on every level.
     levels = F.sequence(F.lit(0), F.lit(_top_level(cell_deg)))
-    pts = points.where(F.col(px).isNotNull() & F.col(py).isNotNull()).select(
-        "*", F.explode(F.transform(levels, lambda level: _grid_cell(F.col(px), F.col(py), level, cell_deg))).alias("_cell")
-    )
-    candidates = pts.join(cells, "_cell").drop("_cell").join(geoms, "_gk")
-    inside_box = F.col(px).between(F.col("_bb.min_lng"), F.col("_bb.max_lng")) & F.col(py).between(
-        F.col("_bb.min_lat"), F.col("_bb.max_lat")
-    )
-    hits = candidates.where(inside_box).where(geometry_contains(F.col("_geom"), F.col(px), F.col(py)))
-    hits = hits.drop("_bb")
-    zone_rows = zones.where(F.col(geom_col).isNotNull()).select(
-        *[F.col(c) for c in zone_cols], F.col(geom_col).alias("_zgeom"), F.xxhash64(F.to_json(F.col(geom_col))).alias("_gk")
+    pts = points.where(px.isNotNull() & py.isNotNull() & ~F.isnan(px) & ~F.isnan(py)).select(
+        "*", F.explode(F.transform(levels, lambda level: _grid_cell(px, py, level, cell_deg))).alias("_cell")
     )
-    matched = hits.join(zone_rows, (hits["_gk"] == zone_rows["_gk"]) & (hits["_geom"] == zone_rows["_zgeom"]))
-    return matched.drop("_gk", "_geom", "_zgeom")
+    inside = F.coalesce("_inside", edges_contain(F.col("_edges"), px, py))
+    hits = pts.join(cover, "_cell").where(inside).select(*points.columns, "_shape")
+    return hits.join(drawn.select(*zone_cols, shape), "_shape").drop("_shape")
 
 
 def left_zone_join(
