@@ -10,7 +10,8 @@ Most words of a clean text are never looked at.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,8 @@ WINDOW_WORDS = 13
 #: A document is contaminated when at least one word in this many is hit.
 WORDS_PER_HIT = 20
 #: Benchmark text sent to the executors at a time; larger benchmarks take several passes.
-BLOCK_BYTES = 32_000_000
+#: Compiled patterns take almost a hundred times as much memory.
+BLOCK_BYTES = 4_000_000
 
 
 class WordPatterns:
@@ -87,7 +89,7 @@ def search(words: list[bytes], patterns: list[WordPatterns]) -> tuple[list[tuple
     return merged, items
 
 
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterable[list[tuple[str, bytes]]]:
+def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
     """Benchmark items as text ids and texts, in blocks of bounded size."""
     block, size = [], 0
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), utf8("text"))
@@ -121,18 +123,24 @@ def _occurrences(docs: DataFrame, items: list[tuple[str, bytes]], window: int, c
 
 
 def _merge_passes(passes: list[DataFrame], carry: Sequence[str]) -> DataFrame:
-    """One row per document from the passes over the blocks of a large benchmark."""
+    """One row per document from the passes over the blocks of a large benchmark.
+
+    Rows equal in ``carry`` and ``_digest`` have equal results: they are merged once and
+    then repeated as often as the documents hold them.
+    """
     every = passes[0]
     for more in passes[1:]:
         every = every.unionByName(more)
-    joined = every.groupBy(*carry).agg(
-        F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("ranges"))).alias("ranges"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+    joined = every.groupBy(*carry, "_digest").agg(
+        F.count(F.lit(1)).alias("_rows"), F.max("n_words").alias("n_words"),
+        F.array_sort(F.flatten(F.collect_set("ranges"))).alias("ranges"),
+        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
     merged = F.expr("""aggregate(ranges, cast(array() as array<struct<a:bigint,b:bigint>>), (done, r) ->
         case when size(done) > 0 and r.a <= done[size(done) - 1].b
              then concat(slice(done, 1, size(done) - 1), array(named_struct('a', done[size(done) - 1].a, 'b', greatest(r.b, done[size(done) - 1].b))))
              else concat(done, array(r)) end)""")
-    return joined.withColumn("ranges", merged)
+    copies = F.explode(F.array_repeat(F.lit(True), (F.col("_rows") / len(passes)).cast("int")))
+    return joined.withColumn("ranges", merged).select(*carry, "n_words", "ranges", "items", copies.alias("_copy")).drop("_copy")
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES,
@@ -142,11 +150,15 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     Returns one row per document: the columns ``carry``, n_words, ranges (merged word ranges inside
     occurrences, end exclusive) and items (ids as text, of items with any occurrence).
     NULL and empty texts have no words and no hits; items without words or id match
-    nothing; repeated documents get a row each (one row for equal ones if the benchmark is
-    so large that it takes several passes). Other columns are not read.
+    nothing; repeated documents get a row each. Other columns are not read.
     """
-    passes = [_occurrences(docs, block, window, carry) for block in _item_blocks(benchmark, block_bytes)]
-    return passes[0] if len(passes) == 1 else _merge_passes(passes, carry)
+    blocks = _item_blocks(benchmark, block_bytes)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        return _occurrences(docs, first, window, carry)
+    marked = docs.withColumn("_digest", F.sha2(utf8("text"), 256))
+    passes = [_occurrences(marked, block, window, [*carry, "_digest"]) for block in chain([first, second], blocks)]
+    return _merge_passes(passes, carry)
 
 
 def judge(found: DataFrame, words_per_hit: int = WORDS_PER_HIT) -> DataFrame:

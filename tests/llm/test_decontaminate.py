@@ -61,6 +61,20 @@ def test_hits_match_a_plain_search(spark):
             assert (r.n_words, r.n_hit, len(r["items"]), digest, r.contaminated) == slow_report(docs[r.doc_id], items), (r.doc_id, options)
 
 
+def test_repeated_and_missing_ids_keep_their_rows(spark):
+    # Made-up texts: two share an id, two rows are equal, two have no id.
+    docs = [(1, "a b c"), (1, "x y"), (2, "x y"), (2, "x y"), (None, "a b c x y"), (None, None)]
+    d = spark.createDataFrame(docs, "doc_id long, text string")
+    b = spark.createDataFrame([(1, "a b"), (2, "b c"), (3, "x y")], "item_id long, text string")
+    found = [
+        sorted((str(r.doc_id), r.n_words, [tuple(x) for x in r.ranges], sorted(r["items"])) for r in
+               decontaminate.find_benchmark_text(d, b, block_bytes=size).collect())
+        for size in (1000, 1)
+    ]
+    assert found[0] == found[1] and len(found[0]) == len(docs)
+    assert ("None", 5, [(0, 5)], ["1", "2", "3"]) in found[0]
+
+
 def test_empty_tables(spark):
     assert report(spark, [(1, "a b")], []).count() == 0
     assert report(spark, [], ["a b"]).first().n_hit == 0
