@@ -1,32 +1,28 @@
 """"Latest" per key, in its two meanings.
 
-``latest_rows`` keeps every row tied on the greatest time (a join-back to the
-per-key maximum). ``latest_row`` keeps exactly one row per key, by a total order.
+``latest_rows`` keeps every row tied on the greatest time. ``latest_row`` keeps
+exactly one row per key, by a total order.
 
-Both avoid a window partitioned by the key: a single garage can hold a large share
-of all snapshots, and a window would send all of them to one task. The maximum is
-a partial (map-side) aggregate, and the join-back is keyed on key *and* time, so a
-hot key's rows still spread over many tasks.
+Neither moves a key's whole history: a single garage can hold a large share of all
+snapshots. Each task first drops the rows that are not the latest it has seen of
+their key, and only the rest is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_time(df: DataFrame, key: str, ts: str, alias: str | None = None) -> DataFrame:
-    """Greatest non-null time per key."""
-    return df.groupBy(key).agg(F.max(ts).alias(alias or ts))
-
-
 def latest_rows(df: DataFrame, key: str, ts: str) -> DataFrame:
     """Rows whose time equals the greatest non-null time of their key; ties and
     repeats stay. Rows with a NULL key or time never qualify."""
-    latest = latest_time(df.where(F.col(key).isNotNull()), key, ts)
-    return df.join(latest, on=[key, ts], how="inner").select(*df.columns)
+    newest_first = Window.partitionBy(key).orderBy(F.col(ts).desc())
+    # A filter on a rank is applied before the shuffle too, so few rows of each key move.
+    ranked = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn("_rank", F.rank().over(newest_first))
+    return ranked.where("_rank = 1").select(*df.columns)
 
 
 def latest_row(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:

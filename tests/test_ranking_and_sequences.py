@@ -79,3 +79,11 @@ def test_latest_rows_keep_ties_and_latest_row_is_total(spark):
     assert got == [("a", 3, 1), ("a", 3, 2), ("a", 3, 2), ("b", 2, None)]
     one = {r.k: (r.t, r.v) for r in latest_row(df, "k", [F.col("t"), F.col("v")]).collect()}
     assert one == {"a": (3, 2), "b": (2, None), None: (9, 9)}
+
+
+def test_only_the_latest_rows_of_each_task_are_shuffled(spark):
+    df = spark.createDataFrame([("a", 3, 1), ("a", 3, 2), ("a", 1, 3)], "k string, t long, v long")
+    latest = latest_rows(df, "k", "t")
+    before_shuffle = latest._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)[1]
+    assert "WindowGroupLimit" in before_shuffle
+    assert latest.count() == 2
