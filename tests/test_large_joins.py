@@ -24,7 +24,7 @@ def source(spark, tmp_path):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("job", [jobs.ranked_coverage_report, jobs.price_trend_coverage])
+@pytest.mark.parametrize("job", [jobs.ranked_coverage_report, jobs.reconcile_layers, jobs.price_trend_coverage])
 def test_snapshots_are_not_broadcast(spark, source, job):
     report = job(spark, source)
     # The left side of these joins holds every snapshot, the right side the garages.
