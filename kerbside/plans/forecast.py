@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.quantiles import exact_median
@@ -30,6 +30,7 @@ MODEL_LEVELS = [
     ["location_id", "parking_from_hour"],
     ["location_id"],
 ]
+FORECAST_COLUMNS = [*MODEL_LEVELS[0], "scrape_datetime_cet", "parking_from_cet", "utilization_rate"]
 BASELINE_LEVELS = [
     ["location_id", "parking_from_weekday", "parking_from_hour"],
     ["location_id"],
@@ -55,9 +56,10 @@ def fit_tables(train: DataFrame, levels: list[list[str]], statistic: str) -> tup
     tables = []
     for i, keys in enumerate(levels):
         if statistic == "median":
-            tables.append(exact_median(train, keys, "utilization_rate", f"_est{i}"))
+            table = exact_median(train, keys, "utilization_rate", f"_est{i}")
         else:
-            tables.append(train.groupBy(*keys).agg(F.avg("utilization_rate").alias(f"_est{i}")))
+            table = train.groupBy(*keys).agg(F.avg("utilization_rate").alias(f"_est{i}"))
+        tables.append(table.cache())
     if statistic == "median":
         overall = exact_median(train.withColumn("_all", F.lit(1)), ["_all"], "utilization_rate", "_o").select("_o").scalar()
     else:
@@ -66,18 +68,21 @@ def fit_tables(train: DataFrame, levels: list[list[str]], statistic: str) -> tup
 
 
 def apply_tables(rows: DataFrame, levels: list[list[str]], fitted: tuple[list[DataFrame], object], out: str) -> DataFrame:
-    """Attach the most specific available estimate, clamped to [0, 1]."""
+    """Attach the most specific available estimate, clamped to [0, 1].
+
+    It is looked up once for each distinct key of the first level, so the rows move for one join only.
+    """
     tables, overall = fitted
-    scored = rows
+    known = rows.select(*levels[0]).distinct()
     for keys, t in zip(levels, tables):
-        scored = scored.join(t, keys, "left")
+        known = known.join(t, keys, "left")
     est = F.coalesce(*[F.col(f"_est{i}") for i in range(len(levels))], overall)
     clamped = F.least(F.greatest(est, F.lit(0.0)), F.lit(1.0))
-    return scored.withColumn(out, clamped).drop(*[f"_est{i}" for i in range(len(levels))])
+    return rows.join(known.select(*levels[0], clamped.alias(out)), levels[0], "left")
 
 
-def _mae(df: DataFrame, col: str) -> float | None:
-    return df.select(F.avg(F.abs(F.col(col) - F.col("utilization_rate")))).first()[0]
+def _mae(col: str) -> Column:
+    return F.avg(F.abs(F.col(col) - F.col("utilization_rate")))
 
 
 def validate(train: DataFrame, cutoff: datetime) -> dict:
@@ -87,14 +92,15 @@ def validate(train: DataFrame, cutoff: datetime) -> dict:
     late = train.where(F.col("parking_from_cet") >= F.lit(valid_from))
     scored = apply_tables(late, MODEL_LEVELS, fit_tables(early, MODEL_LEVELS, "median"), "_m")
     scored = apply_tables(scored, BASELINE_LEVELS, fit_tables(early, BASELINE_LEVELS, "mean"), "_b")
-    return {"validation_mae_model": _mae(scored, "_m"), "validation_mae_baseline": _mae(scored, "_b")}
+    return scored.select(_mae("_m").alias("validation_mae_model"), _mae("_b").alias("validation_mae_baseline")).first().asDict()
 
 
 def utilization_forecast(stg: DataFrame, cutoff: datetime = TRAIN_CUTOFF) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Predictions for every test row, the learned model tables (stacked, with the
     cut-off) and a one-row report of model and reference test error."""
-    train, test = split(forecast_rows(stg), cutoff)
-    train = train.cache()
+    # Repeats are told by all columns, so they go first. What is left is narrow and used many times, mostly by garage and hour.
+    rows = forecast_rows(stg).select(*FORECAST_COLUMNS).repartition("location_id", "parking_from_hour").cache()
+    train, test = split(rows, cutoff)
     checked = validate(train, cutoff)
     m, b = checked["validation_mae_model"], checked["validation_mae_baseline"]
     use_model = m is None or b is None or m <= b
@@ -110,8 +116,8 @@ def utilization_forecast(stg: DataFrame, cutoff: datetime = TRAIN_CUTOFF) -> tup
     )
     report = predictions.agg(
         F.count(F.lit(1)).alias("test_rows"),
-        F.avg(F.abs(F.col("predicted_utilization") - F.col("utilization_rate"))).alias("mae_model"),
-        F.avg(F.abs(F.col("_baseline") - F.col("utilization_rate"))).alias("mae_baseline"),
+        _mae("predicted_utilization").alias("mae_model"),
+        _mae("_baseline").alias("mae_baseline"),
     ).select(
         "*",
         F.lit(cutoff).alias("train_cutoff"),
