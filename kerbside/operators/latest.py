@@ -3,9 +3,9 @@
 ``latest_rows`` keeps every row tied on the greatest time. ``latest_row`` keeps
 exactly one row per key, by a total order.
 
-Neither moves a key's whole history: a single garage can hold a large share of all
-snapshots. Each task first drops the rows that are not the latest it has seen of
-their key, and only the rest is shuffled.
+Neither sorts or moves a key's whole history: a single garage can hold a large share
+of all snapshots. Outdated rows are dropped first, as they are read; each task then drops
+the rows that are not the latest it has seen of their key, and only the rest is shuffled.
 """
 
 from __future__ import annotations
@@ -15,13 +15,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Keys share this many slots, so that the times every task needs to know stay within some 15 MB.
+SLOTS = 2**18
+
+
+def without_outdated(df: DataFrame, key: str, time: Column) -> DataFrame:
+    """``df`` without most of the rows that are older than the latest of their key.
+
+    Keys are hashed to slots. A slot remembers the time that all its keys have reached, and
+    rows before it go; with few keys to a slot hardly any outdated row is left. The latest rows
+    of every key stay, and so do all rows of a slot where a key has no time at all.
+    """
+    slot = F.xxhash64(key).bitwiseAND(F.lit(SLOTS - 1))
+    newest = df.groupBy(key).agg(F.max(time).alias("_newest"))
+    reached = newest.groupBy(slot.alias("_slot")).agg(
+        F.when(F.count("_newest") == F.count(F.lit(1)), F.min("_newest")).alias("_reached"))
+    timed = df.select("*", slot.alias("_slot"), time.alias("_time"))
+    return timed.join(F.broadcast(reached), "_slot").where("_reached is null or _time >= _reached").select(*df.columns)
+
 
 def latest_rows(df: DataFrame, key: str, ts: str) -> DataFrame:
     """Rows whose time equals the greatest non-null time of their key; ties and
     repeats stay. Rows with a NULL key or time never qualify."""
     newest_first = Window.partitionBy(key).orderBy(F.col(ts).desc())
     # A filter on a rank is applied before the shuffle too, so few rows of each key move.
-    ranked = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn("_rank", F.rank().over(newest_first))
+    known = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+    ranked = without_outdated(known, key, F.col(ts)).withColumn("_rank", F.rank().over(newest_first))
     return ranked.where("_rank = 1").select(*df.columns)
 
 
@@ -31,5 +50,5 @@ def latest_row(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     columns so the pick is deterministic. NULL keys form one group."""
     rest = [F.col(c) for c in df.columns if c != key]
     ranked = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], F.struct(*rest).alias("_row"))
-    best = df.groupBy(key).agg(F.max(ranked).alias("_best"))
+    best = without_outdated(df, key, order[0]).groupBy(key).agg(F.max(ranked).alias("_best"))
     return best.select(key, *[F.col(f"_best._row.{c}").alias(c) for c in df.columns if c != key]).select(*df.columns)

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kerbside.operators.latest import latest_row, latest_rows
+from kerbside.operators import latest as latest_operators
+from kerbside.operators.latest import latest_row, latest_rows, without_outdated
 from kerbside.operators.quantiles import exact_median, exact_quantiles
 from kerbside.operators.ranking import exact_ntile
 from kerbside.operators.sequence import with_previous
@@ -87,3 +88,25 @@ def test_only_the_latest_rows_of_each_task_are_shuffled(spark):
     before_shuffle = latest._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)[1]
     assert "WindowGroupLimit" in before_shuffle
     assert latest.count() == 2
+
+
+def test_outdated_rows_are_dropped_before_any_row_is_sorted(spark):
+    df = spark.range(1000).select(F.lit("a").alias("k"), F.col("id").alias("t"), F.lit("text").alias("v"))
+    assert without_outdated(df, "k", F.col("t")).count() == 1
+    for latest in (latest_rows(df, "k", "t"), latest_row(df, "k", [F.col("t")])):
+        plan = latest._jdf.queryExecution().optimizedPlan().toString()
+        assert "_reached" in plan
+        assert [r.t for r in latest.collect()] == [999]
+
+
+@pytest.mark.parametrize("slots", [1, 4])
+def test_keys_that_share_a_slot_keep_their_latest_rows(spark, monkeypatch, slots):
+    monkeypatch.setattr(latest_operators, "SLOTS", slots)
+    random_rows = random.Random(5)
+    rows = [(random_rows.choice([None, *"abcdefgh"]), random_rows.choice([None, *range(9)]), i) for i in range(200)] + [("never", None, 7), ("never", None, 8)]
+    df = spark.createDataFrame(rows, "k string, t long, v long")
+    newest = {k: max((t for k2, t, _ in rows if k2 == k and t is not None), default=None) for k, _, _ in rows}
+    want = sorted(r for r in rows if r[0] is not None and r[1] is not None and r[1] == newest[r[0]])
+    assert sorted(tuple(r) for r in latest_rows(df, "k", "t").collect()) == want
+    one = {r.k: (r.t, r.v) for r in latest_row(df, "k", [F.col("t")]).collect()}
+    assert one == {k: (newest[k], max(v for k2, t, v in rows if k2 == k and t == newest[k])) for k in newest}
