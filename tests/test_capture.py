@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import json
+import os
 import re
 
 import pytest
@@ -13,6 +15,7 @@ from kerbside.functions.jsontext import is_json_object
 from kerbside.plans import capture
 from kerbside.sources import schemas
 from kerbside.sources.readers import read_har_entries
+from kerbside.sources.sinks import write_ndjson
 
 
 def _session(spark, entries):
@@ -93,6 +96,16 @@ def test_odd_entries(spark):
     assert (audit.entries, audit.usable_entries, audit.listed_garages, audit.empty_ids, audit.repeated_ids, audit.kept_garages) == (4, 3, 3, 1, 1, 1)
 
 
+def test_exported_lines_are_compressed(spark, tmp_path):
+    rows = spark.range(2000).select(F.col("id").cast("string").alias("id"), F.lit(None).cast("string").alias("name"))
+    target, written = write_ndjson(rows, str(tmp_path))
+    files = [f for f in os.listdir(target) if f.startswith("part-")]
+    assert written == 2000 and files and all(f.endswith(".json.gz") for f in files)
+    lines = [line for f in files for line in gzip.open(f"{target}/{f}", "rt")]
+    assert sorted(json.loads(line)["id"] for line in lines) == sorted(map(str, range(2000)))
+    assert all(line.endswith('"name":null}\n') for line in lines)
+
+
 def test_export_round_trip(spark, data_dir, tmp_path):
     source = f"{data_dir}/sf0.001"
     back = jobs.export_garages_ndjson(spark, source, str(tmp_path))
