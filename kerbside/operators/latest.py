@@ -15,23 +15,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Keys share this many slots, so that the times every task needs to know stay within some 15 MB.
+# Keys share this many slots, so that the marks every task needs to know stay within some 20 MB.
 SLOTS = 2**18
 
 
+def _marks(key: str, time: Column) -> list[Column]:
+    """Two bits, each in a number of its own, that stand for a key at one time."""
+    hashed = F.xxhash64(key, time)
+    places = (F.shiftrightunsigned(hashed, shift).bitwiseAND(F.lit(63)).cast("int") for shift in (58, 52))
+    return [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+
+
 def without_outdated(df: DataFrame, key: str, time: Column) -> DataFrame:
     """``df`` without most of the rows that are older than the latest of their key.
 
-    Keys are hashed to slots. A slot remembers the time that all its keys have reached, and
-    rows before it go; with few keys to a slot hardly any outdated row is left. The latest rows
-    of every key stay, and so do all rows of a slot where a key has no time at all.
+    Keys are hashed to slots. A slot keeps two marks for the latest time of each of its keys, and
+    rows that would leave other marks go. Even with a dozen keys to a slot, few outdated rows are
+    left. The latest rows of every key stay; of a key without any time, all rows do.
     """
     slot = F.xxhash64(key).bitwiseAND(F.lit(SLOTS - 1))
     newest = df.groupBy(key).agg(F.max(time).alias("_newest"))
-    reached = newest.groupBy(slot.alias("_slot")).agg(
-        F.when(F.count("_newest") == F.count(F.lit(1)), F.min("_newest")).alias("_reached"))
-    timed = df.select("*", slot.alias("_slot"), time.alias("_time"))
-    return timed.join(F.broadcast(reached), "_slot").where("_reached is null or _time >= _reached").select(*df.columns)
+    reached = newest.select(slot.alias("_slot"), *(m.alias(f"_mark{i}") for i, m in enumerate(_marks(key, F.col("_newest"))))).groupBy("_slot").agg(
+        *(F.bit_or(f"_mark{i}").alias(f"_reached{i}") for i in range(2)))
+    marked = df.select("*", slot.alias("_slot"), *(m.alias(f"_mark{i}") for i, m in enumerate(_marks(key, time))))
+    return marked.join(F.broadcast(reached), "_slot").where(
+        " and ".join(f"_mark{i} & _reached{i} <> 0" for i in range(2))).select(*df.columns)
 
 
 def latest_rows(df: DataFrame, key: str, ts: str) -> DataFrame:

@@ -99,6 +99,15 @@ def test_outdated_rows_are_dropped_before_any_row_is_sorted(spark):
         assert [r.t for r in latest.collect()] == [999]
 
 
+def test_few_outdated_rows_are_left_where_many_keys_share_a_slot(spark, monkeypatch):
+    monkeypatch.setattr(latest_operators, "SLOTS", 16)
+    # Key k was last seen at time 10 * k + 9, so that every slot has a key that went long ago.
+    df = spark.range(1600).select((F.col("id") % 160).alias("k"), ((F.col("id") % 160) * 10 + F.floor(F.col("id") / 160)).alias("t"))
+    left = without_outdated(df, "k", F.col("t"))
+    assert left.count() < 160 + 1440 * 0.1
+    assert latest_rows(df, "k", "t").count() == 160
+
+
 @pytest.mark.parametrize("slots", [1, 4])
 def test_keys_that_share_a_slot_keep_their_latest_rows(spark, monkeypatch, slots):
     monkeypatch.setattr(latest_operators, "SLOTS", slots)
