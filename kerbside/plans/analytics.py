@@ -23,11 +23,18 @@ from kerbside.plans.model_set import (
 
 HIGH_DEMAND = ["High", "High - Recommended"]
 
+# Tasks that share the rows of one task that reads files, where whole rows are kept in memory.
+READ_SPREAD = 8
+
 
 def garage_hourly_utilization(stg: DataFrame) -> DataFrame:
     """Occupancy per garage, weekday and hour of the window start (exact repeats once)."""
-    rows = stg.where(F.col("parking_from_cet").isNotNull() & F.col("utilization_rate").between(0.0, 1.0)).distinct()
-    return rows.groupBy("location_id", "parking_from_weekday", "parking_from_hour").agg(
+    keys = ["location_id", "parking_from_weekday", "parking_from_hour"]
+    rows = stg.where(F.col("parking_from_cet").isNotNull() & F.col("utilization_rate").between(0.0, 1.0))
+    # Packed files hold millions of snapshots for each task that reads them. Spread over more tasks before
+    # repeats are looked for, they need less memory at once, and repeats share their group.
+    tasks = max(READ_SPREAD * stg.rdd.getNumPartitions(), int(stg.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys).distinct().groupBy(*keys).agg(
         F.count(F.lit(1)).alias("snapshots"),
         F.avg("utilization_rate").alias("avg_utilization"),
         F.max("utilization_rate").alias("max_utilization"),

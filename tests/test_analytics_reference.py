@@ -30,3 +30,9 @@ CASES = [
 def test_matches_reference_sql(spark, data_dir, name, job, sql):
     source = f"{data_dir}/sf0.01"
     assert_same_rows(job(spark, source), source, sql)
+
+
+def test_snapshots_are_spread_before_repeats_are_looked_for(spark, data_dir):
+    plan = jobs.garage_hourly_utilization(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    aggregated, read = plan.split("Exchange hashpartitioning")
+    assert "HashAggregate" in aggregated and "Aggregate" not in read
