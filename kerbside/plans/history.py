@@ -10,12 +10,14 @@ do not matter, and merging a batch twice changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.operators.sequence import with_previous
 from kerbside.plans.script_set import fact_garages
-from kerbside.sources.parts import PartedTable, day_part, key_part
+from kerbside.sources.parts import PART, SLICE, PartedTable, day_part, key_part
 from kerbside.sources.sinks import LayerStore
 
 FACT_KEY = ["location_id", "scrape_datetime_cet", "parking_from_cet", "parking_to_cet"]
@@ -39,9 +41,10 @@ def fact_batch(stg_v1_batch: DataFrame) -> DataFrame:
     return fact_garages(rows)
 
 
-def reduce_fact(rows: DataFrame) -> DataFrame:
+def reduce_fact(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per key: greatest available spaces, then cost, then total spaces
-    (NULL lowest), remaining columns breaking ties."""
+    (NULL lowest), remaining columns breaking ties. ``within`` names columns that are equal
+    in all rows of a key; they are kept."""
     rest = [c for c in FACT_COLUMNS if c not in FACT_KEY]
     order = F.struct(
         F.col("available_spaces").alias("_o1"),
@@ -49,27 +52,27 @@ def reduce_fact(rows: DataFrame) -> DataFrame:
         F.col("total_spaces").alias("_o3"),
         F.struct(*[F.col(c) for c in rest]).alias("row"),
     )
-    best = rows.groupBy(*FACT_KEY).agg(F.max(order).alias("_b"))
-    return best.select(*FACT_KEY, *[F.col(f"_b.row.{c}").alias(c) for c in rest]).select(*FACT_COLUMNS)
+    best = rows.groupBy(*within, *FACT_KEY).agg(F.max(order).alias("_b"))
+    return best.select(*within, *FACT_KEY, *[F.col(f"_b.row.{c}").alias(c) for c in rest]).select(*FACT_COLUMNS, *within)
 
 
 def merge_into_fact(store: LayerStore, batch: DataFrame, layer: str = "dwh", name: str = "merged_fact_garages") -> DataFrame:
     """Upsert a batch of fact rows: matching keys updated, new keys inserted. Other days stay as they are."""
-    return PartedTable(store, layer, name, day_part("scrape_datetime_cet")).merge(batch.select(*FACT_COLUMNS), reduce_fact)
+    return PartedTable(store, layer, name, day_part("scrape_datetime_cet")).merge(batch.select(*FACT_COLUMNS), lambda rows: reduce_fact(rows, [PART, SLICE]), "location_id")
 
 
 PLACE_COLUMNS = ["place_id", "name", "address", "lat", "lng", "types", "rating", "user_ratings_total", "google_maps_url", "fetched_at"]
 
 
-def reduce_places(rows: DataFrame) -> DataFrame:
+def reduce_places(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Current state per place: the newest fetch (then most reviews), and the first
-    fetch time ever seen."""
+    fetch time ever seen. ``within`` names columns that are equal in all rows of a place; they are kept."""
     attrs = [c for c in PLACE_COLUMNS if c not in ("place_id", "fetched_at", "user_ratings_total")]
     order = F.struct(F.col("fetched_at"), F.col("user_ratings_total"), *[F.col(c) for c in attrs])
-    best = rows.groupBy("place_id").agg(F.max(order).alias("_b"), F.min("first_fetched_at").alias("first_fetched_at"))
+    best = rows.groupBy(*within, "place_id").agg(F.max(order).alias("_b"), F.min("first_fetched_at").alias("first_fetched_at"))
     return best.select(
-        "place_id", *[F.col(f"_b.{c}").alias(c) for c in PLACE_COLUMNS if c != "place_id"], "first_fetched_at"
-    ).select(*PLACE_COLUMNS, "first_fetched_at")
+        "place_id", *[F.col(f"_b.{c}").alias(c) for c in PLACE_COLUMNS if c != "place_id"], "first_fetched_at", *within
+    ).select(*PLACE_COLUMNS, "first_fetched_at", *within)
 
 
 def upsert_place_dimension(
@@ -77,7 +80,7 @@ def upsert_place_dimension(
 ) -> DataFrame:
     """Merge a batch of raw fetches into the current-state place dimension."""
     rows = batch.select(*PLACE_COLUMNS, F.col("fetched_at").alias("first_fetched_at"))
-    return PartedTable(store, layer, name, key_part("place_id")).merge(rows, reduce_places)
+    return PartedTable(store, layer, name, key_part("place_id")).merge(rows, lambda found: reduce_places(found, [PART, SLICE]), "place_id")
 
 
 TUPLE = ["name", "city", "country", "latitude", "longitude"]

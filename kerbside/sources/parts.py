@@ -18,6 +18,9 @@ from kerbside.session import run_token
 from kerbside.sources.sinks import LayerStore, TableRef
 
 PART = "table_part"
+#: Number of a slice of a part. All rows of a key lie in one slice, and several tasks share a large part.
+SLICE = "_slice"
+SLICES = 4
 #: Parts of tables that are parted by key. Another number needs a new table.
 KEY_PARTS = 32
 _NO_DAY = "none"
@@ -67,17 +70,28 @@ class PartedTable:
             f"CREATE TABLE IF NOT EXISTS {self.qualified} ({columns}, {PART} string) USING parquet "
             f"PARTITIONED BY ({PART}) LOCATION '{self.store.table_dir(self.layer, self.name)}/_parts'")
 
+    def sliced(self, rows: DataFrame, key: str) -> DataFrame:
+        """``rows`` with their part and slice, moved so that each slice of a part lies in one task.
+
+        Work grouped by part, slice and ``key`` needs no further shuffle, and ``replace`` stores its
+        result as it lies.
+        """
+        return rows.withColumn(PART, self.part).withColumn(SLICE, F.pmod(F.xxhash64(key), F.lit(SLICES))).repartition(PART, SLICE)
+
     def replace(self, rows: DataFrame, parts: Iterable[str]) -> DataFrame:
         """Make ``rows`` the whole content of ``parts``, which must hold them all; returns the table's rows.
 
-        ``rows`` may be made from the table itself. A part left without rows goes.
+        ``rows`` may be made from the table itself, and may be ``sliced``. A part left without rows goes.
         """
         if not self.exists():
-            self._create(rows)
+            self._create(rows.drop(PART, SLICE))
         folder = f"{self.store.table_dir(self.layer, self.name)}/_v={run_token()}"
-        # Large parts are written by several tasks, small ones share a task.
-        placed = rows.withColumn(PART, self.part)
-        placed.hint("rebalance", PART).write.partitionBy(PART).parquet(folder)
+        if SLICE in rows.columns:
+            placed = rows.select(*(c for c in rows.columns if c not in (PART, SLICE)), PART)
+        else:
+            # Large parts are written by several tasks, small ones share a task.
+            placed = rows.withColumn(PART, self.part).hint("rebalance", PART)
+        placed.write.partitionBy(PART).parquet(folder)
         filled = {r[0] for r in self.spark.read.schema(placed.schema).parquet(folder).select(PART).distinct().collect()}
         known, place = self._known(), lambda p: f"PARTITION ({PART} = '{p}')"
         if added := sorted(filled - known):
@@ -89,9 +103,15 @@ class PartedTable:
         self.spark.catalog.refreshTable(f"{self.layer}.{self.name}")
         return self.rows()
 
-    def merge(self, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Bring ``batch`` into the table: ``reduce`` makes the new content of the parts it touches from their rows and the batch."""
-        if not self.exists():
-            return self.replace(reduce(batch), [])
-        parts = self.parts_of(batch)
-        return self.replace(reduce(self.rows(parts).unionByName(batch)), parts) if parts else self.rows()
+    def merge(self, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame], key: str | None = None) -> DataFrame:
+        """Bring ``batch`` into the table: ``reduce`` makes the new content of the parts it touches from their rows and the batch.
+
+        With a ``key``, ``reduce`` gets ``sliced`` rows and should group by part and slice too.
+        """
+        parts, rows = [], batch
+        if self.exists():
+            parts = self.parts_of(batch)
+            if not parts:
+                return self.rows()
+            rows = self.rows(parts).unionByName(batch)
+        return self.replace(reduce(self.sliced(rows, key) if key else rows), parts)
