@@ -156,6 +156,17 @@ def document_keys(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", utf8("text")).mapInArrow(run, f"key bigint, doc_id {docs.schema['doc_id'].dataType.simpleString()}")
 
 
+def shared_keys(keys: DataFrame) -> DataFrame:
+    """(doc_id, keys, first_ids, many): each document's keys that other documents have too, with the first document that has
+    them and whether more than two do. Most keys occur once, so all of them move one time only."""
+    same_key = Window.partitionBy("key")
+    known = keys.select(
+        "key", "doc_id", F.min("doc_id").over(same_key).alias("first_id"), F.max("doc_id").over(same_key).alias("last_id"),
+        (F.count("*").over(same_key) > 2).alias("many"))
+    return known.where("first_id < last_id").groupBy("doc_id").agg(F.collect_list(F.struct("key", "first_id", "many")).alias("pairs")).select(
+        "doc_id", F.col("pairs.key").alias("keys"), F.col("pairs.first_id").alias("first_ids"), F.col("pairs.many").alias("many"))
+
+
 def _sections(docs: DataFrame, shared: DataFrame) -> DataFrame:
     """Cut from each document the part around the keys that it shares with a first document.
 
@@ -356,11 +367,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     path = scratch_dir(docs.sparkSession, "passages")
     spark = docs.sparkSession
     document_keys(docs).where("doc_id is not null").write.parquet(f"{path}/keys")
-    keys = spark.read.parquet(f"{path}/keys")
-    firsts = keys.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), (F.count("*") > 2).alias("many")).where("first_id < last_id")
-    shared = keys.join(firsts.select("key", "first_id", "many"), "key").groupBy("doc_id").agg(
-        F.collect_list(F.struct("key", "first_id", "many")).alias("pairs")).select(
-        "doc_id", F.col("pairs.key").alias("keys"), F.col("pairs.first_id").alias("first_ids"), F.col("pairs.many").alias("many"))
+    shared = shared_keys(spark.read.parquet(f"{path}/keys"))
     _sections(docs, shared).write.parquet(f"{path}/sections")
     used = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/keys")  # written above; the sections hold all that is needed from here on
     used.getFileSystem(spark._jsc.hadoopConfiguration()).delete(used, True)

@@ -119,3 +119,11 @@ def test_texts_of_one_doc_id_share_passages_with_different_documents(spark):
     rows = [(1, " ".join(a)), (2, " ".join(b)), (7, " ".join(["x", *a])), (7, " ".join(["y", "z", *b])), (7, None), (7, "short")]
     found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.first_id, r.first_word, r.n_words) for r in found} == {(7, 1, 1, 80), (7, 2, 2, 80)}
+
+
+def test_keys_move_once(spark):
+    keys = spark.createDataFrame([(1, 10), (1, 11), (2, 10), (3, 10), (3, 11), (3, 12)], "key long, doc_id long")
+    shared = passages.shared_keys(keys)
+    assert shared._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(key") == 1
+    found = {r.doc_id: sorted(zip(r["keys"], r.first_ids, r.many)) for r in shared.collect()}
+    assert found == {10: [(1, 10, False), (3, 10, True)], 11: [(1, 10, False), (3, 10, True)], 12: [(3, 10, True)]}
